@@ -1,0 +1,35 @@
+"""Joining facts to a lookup table, broadcasting only a lookup proven small.
+
+The broadcast decision rests on a row count capped at ``max_rows + 1``, so the
+check itself reads a bounded amount of data. A lookup over the cap is joined
+with an ordinary shuffle join, where adaptive execution splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are broadcast; the zone lookup has a few hundred.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows; reads at most one more."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_side(lookup: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when proven small; check once, join many times."""
+    return F.broadcast(lookup) if has_at_most(lookup, max_broadcast_rows) else lookup
+
+
+def join_lookup(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Column | str | list[str],
+    how: str = "left",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``facts`` joined with ``lookup``; the lookup is broadcast when proven small."""
+    return facts.join(lookup_side(lookup, max_broadcast_rows), on, how)
