@@ -89,9 +89,15 @@ def apply_bag_changes(base: DataFrame, changes: DataFrame, change_col: str = "_c
     return replicate(checked, "_n")
 
 
-def bags_equal(left: DataFrame, right: DataFrame) -> DataFrame:
-    """One-row frame with column ``equal``: true when both hold the same rows equally often."""
+def compare_bags(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: ``equal`` (same rows, equally often), ``left_rows`` and ``right_rows``."""
     cols = left.columns
-    tagged = left.select(*cols, F.lit(1).alias("_d")).unionByName(right.select(*cols, F.lit(-1).alias("_d")))
-    diff = tagged.groupBy(*cols).agg(F.sum("_d").alias("_n")).where(F.col("_n") != 0)
-    return diff.agg((F.count(F.lit(1)) == 0).alias("equal"))
+    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    return per_row.agg(
+        (F.count_if(F.col("_l") != F.col("_r")) == 0).alias("equal"),
+        F.coalesce(F.sum("_l"), F.lit(0)).cast("bigint").alias("left_rows"),
+        F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("right_rows"),
+    )
