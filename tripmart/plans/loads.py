@@ -255,9 +255,9 @@ def _value_checks(raw: DataFrame, ff: FeedFile) -> list[tuple[str, object, objec
         if stored == declared:
             continue
         value = F.col(src)
-        converted = F.try_cast(value, declared)
+        converted = value.try_cast(declared)
         if isinstance(stored, T.StringType) and isinstance(declared, _NUMERIC):
-            as_number = F.try_cast(value, T.DoubleType())
+            as_number = value.try_cast(T.DoubleType())
             bad = value.isNotNull() & as_number.isNull()
             lossy = as_number.isNotNull() & (converted.isNull() | (converted.cast("double") != as_number))
         elif isinstance(stored, _NUMERIC) and isinstance(declared, _NUMERIC):
