@@ -51,11 +51,16 @@ def update_run_status(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Fold newly arrived event files into the per-run status, then stop."""
-    schema = spark.read.parquet(f"{events_folder.rstrip('/')}/{file_glob}").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    folder = events_folder.rstrip("/")
+    schema = spark.read.parquet(f"{folder}/{file_glob}").schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = reader.parquet(events_folder)
+    if any(c in file_glob for c in "*?["):
+        # a glob in the path also matches folders of part files named like the pattern
+        events = reader.parquet(f"{folder}/{file_glob}")
+    else:
+        events = reader.option("pathGlobFilter", file_glob).parquet(folder)
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result_path)
