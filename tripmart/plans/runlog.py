@@ -8,12 +8,13 @@ arg-max aggregate, never a sort of a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import first_line, seconds_between
 from tripmart.operators.lookup import lookup_side
 from tripmart.operators.ranking import max_by_struct
+from tripmart.operators.sequence import with_next
 from tripmart.sources.landed import read_events, read_runs
 
 RUN_COLUMNS = ("run_id", "flow_id", "started_at", "ended_at", "state", "full_refresh", "cause", "refresh_tables")
@@ -117,16 +118,18 @@ def open_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def retry_after_failure(runs: DataFrame) -> DataFrame:
-    """For every failed run, the next run of the same flow (by start time, then id) and how it ended."""
-    w = Window.partitionBy("flow_id").orderBy("started_at", "run_id")
-    nxt = runs.select(
-        "run_id",
-        "flow_id",
-        "started_at",
-        "state",
-        F.lead("run_id").over(w).alias("next_run_id"),
-        F.lead("state").over(w).alias("next_state"),
-        F.lead("started_at").over(w).alias("next_started_at"),
+    """For every failed run, the next run of the same flow (by start time, then id) and how it ended.
+
+    One flow holds most runs, so the successor is found per (flow, start day)
+    with a small per-day summary bridging the days (see
+    ``tripmart.operators.sequence``) instead of one window over the flow.
+    """
+    nxt = with_next(
+        runs.select("run_id", "flow_id", "started_at", "state"),
+        keys=["flow_id"],
+        order=["started_at", "run_id"],
+        carry=["run_id", "state", "started_at"],
+        bucket=F.date_trunc("day", F.col("started_at")),
     )
     return nxt.where(F.col("state") == "FAILED").select(
         "run_id",
