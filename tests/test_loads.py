@@ -245,3 +245,33 @@ def test_reconcile_detects_a_removed_row(spark, landing):
     bad = [(r.trip_category, r.source_month, r.bronze_rows, r.silver_rows)
            for r in loads.reconcile_counts(spark, db).collect() if not r.matches]
     assert bad == [("green", "2023-01", 6, 2)]
+
+
+def test_timestamps_round_trip_under_any_session_time_zone(spark, landing):
+    db = scratch_database(spark, "t_ntz")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        loads.build_unified_trips(spark, landing, db)
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        stored = _bag(spark.table(f"{db}.silver_unified_trips"))
+        raw = spark.table(f"{db}.bronze_yellow_2023_01").select("tpep_pickup_datetime").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert stored == _bag(_expected(spark, landing))
+    assert {r[0].hour for r in raw if r[0] is not None} == {i % 10 for i in range(5)}
+
+
+def test_export_rewrites_only_the_months_given(spark, landing, tmp_path):
+    from tripmart.sources.export import export_partitioned, read_export
+
+    out = str(tmp_path / "export")
+    trips = _expected(spark, landing)
+    export_partitioned(trips, out)
+    assert _bag(read_export(spark, out)) == _bag(trips)
+    others = {r[0] for r in read_export(spark, out).where("source_month <> '2023-02'")
+              .select(F.input_file_name()).collect()}
+    export_partitioned(trips.where("source_month = '2023-02'"), out)
+    assert _bag(read_export(spark, out)) == _bag(trips)
+    assert others == {r[0] for r in read_export(spark, out).where("source_month <> '2023-02'")
+                      .select(F.input_file_name()).collect()}

@@ -38,6 +38,11 @@ def set_table_metadata(
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({props})")
 
 
+def read_catalog_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
+    """A catalog table by bare (``t``) or qualified (``db.t``) name."""
+    return spark.table(qualified(database, name) if database else name)
+
+
 def table_exists(spark: SparkSession, database: str | None, name: str) -> bool:
     return spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
 
