@@ -64,6 +64,9 @@ CASES = {
     "open_runs": (runlog.open_runs_job, runlog.OPEN_RUNS_SQL, False),
     "retry_after_failure": (runlog.retry_after_failure_job, runlog.RETRY_AFTER_FAILURE_SQL, False),
     "error_rate_by_table": (runlog.error_rate_by_table_job, runlog.ERROR_RATE_BY_TABLE_SQL, False),
+    "hvfhv_wait_times": (hvfhv.hvfhv_wait_times_job, hvfhv.HVFHV_WAIT_TIMES_SQL, False),
+    "revenue_by_dropoff_borough": (zones.revenue_by_dropoff_borough_job, zones.REVENUE_BY_DROPOFF_BOROUGH_SQL, False),
+    "tip_share_by_payment_type": (revenue.tip_share_by_payment_type_job, revenue.TIP_SHARE_BY_PAYMENT_TYPE_SQL, False),
 }
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.feeds import HVFHV, SOURCE_FILE
-from tripmart.functions import file_month, normalised_code
+from tripmart.functions import file_month, minutes_between, normalised_code
 from tripmart.operators.ranking import top_n_per_group
 from tripmart.sources.landed import read_feed
 
@@ -40,10 +40,33 @@ def top_dispatch_bases(hvfhv: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def hvfhv_wait_times(hvfhv: DataFrame) -> DataFrame:
+    """Request-to-pickup waits in minutes per file month and licensee.
+
+    ``timed_trips`` counts rows with both times; waits are wall-clock
+    differences, negatives kept. ``on_scene_known`` counts rows that record
+    when the car arrived, which the smaller licensees mostly leave empty.
+    """
+    wait = minutes_between("request_datetime", "pickup_datetime")
+    return hvfhv.groupBy(
+        file_month(SOURCE_FILE).alias("source_month"), normalised_code("hvfhs_license_num").alias("licensee")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(wait).alias("timed_trips"),
+        F.avg(wait).alias("avg_wait_minutes"),
+        F.max(wait).alias("max_wait_minutes"),
+        F.count("on_scene_datetime").alias("on_scene_known"),
+    )
+
+
 def hvfhv_pay_by_licensee_job(spark: SparkSession, root: str) -> DataFrame:
     return hvfhv_pay_by_licensee(read_feed(spark, root, HVFHV))
 
 
+def hvfhv_wait_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return hvfhv_wait_times(read_feed(spark, root, HVFHV))
+
+
 def top_dispatch_bases_job(spark: SparkSession, root: str) -> DataFrame:
     return top_dispatch_bases(read_feed(spark, root, HVFHV))
 
@@ -70,3 +93,17 @@ WITH counts AS (
 )
 SELECT source_month, rank, base, trips, share FROM ranked WHERE rank <= 10
 """
+
+# Reference SQL: request-to-pickup waits per licensee and file month.
+HVFHV_WAIT_TIMES_SQL = r"""
+WITH w AS (
+  SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
+         upper(regexp_replace(hvfhs_license_num, '^\s+|\s+$', '', 'g')) AS licensee,
+         CAST(epoch_us(pickup_datetime) - epoch_us(request_datetime) AS DOUBLE) / 60000000.0 AS wait,
+         on_scene_datetime
+  FROM hvfhv_trips
+)
+SELECT source_month, licensee, COUNT(*) AS trips, COUNT(wait) AS timed_trips,
+       AVG(wait) AS avg_wait_minutes, MAX(wait) AS max_wait_minutes, COUNT(on_scene_datetime) AS on_scene_known
+FROM w GROUP BY 1, 2
+"""

@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions import previous_month
+from tripmart.feeds import SOURCE_FILE
+from tripmart.functions import file_month, previous_month
+from tripmart.operators.conform import union_all
+from tripmart.sources.landed import read_feeds
 from tripmart.plans.unified import UNIFIED_TRIPS_CTE, unified_trips
 
 
@@ -80,6 +83,40 @@ def amount_stats_by_vendor(trips: DataFrame) -> DataFrame:
     return _amount_stats(trips, ["trip_category", "source_month", "VendorID"]).drop("priced_trips")
 
 
+def tip_share_by_payment_type(tables: dict[str, DataFrame]) -> DataFrame:
+    """Cab trips, fares and tips per feed, file month and payment type, with tips as a share of fares.
+
+    Payment type is 0 unknown, 1 card, 2 cash, 3 no charge, 4 dispute; cash
+    tips are not recorded, which this report makes visible.
+    """
+    parts = []
+    for name in ("yellow", "green"):
+        if name in tables:
+            parts.append(
+                tables[name].select(
+                    F.lit(name).alias("trip_category"),
+                    file_month(SOURCE_FILE).alias("source_month"),
+                    F.col("payment_type").cast("bigint").alias("payment_type"),
+                    "fare_amount",
+                    "tip_amount",
+                )
+            )
+    return (
+        union_all(parts)
+        .groupBy("trip_category", "source_month", "payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("fare_amount").alias("fare_sum"),
+            F.sum("tip_amount").alias("tip_sum"),
+        )
+        .withColumn("tip_share", F.try_divide(F.col("tip_sum"), F.col("fare_sum")))
+    )
+
+
+def tip_share_by_payment_type_job(spark: SparkSession, root: str) -> DataFrame:
+    return tip_share_by_payment_type(read_feeds(spark, root, feeds=("yellow", "green")))
+
+
 def monthly_total_job(spark: SparkSession, root: str, category: str = "yellow") -> DataFrame:
     return monthly_total(unified_trips(spark, root), category)
 
@@ -157,3 +194,18 @@ SELECT trip_category, source_month, VendorID, COUNT(*) AS trips,
        MIN(total_amount) AS amount_min, MAX(total_amount) AS amount_max
 FROM unified_trips GROUP BY trip_category, source_month, VendorID
 """
+
+# Reference SQL: fares and tips per cab feed, file month and payment type.
+TIP_SHARE_BY_PAYMENT_TYPE_SQL = r"""
+WITH cab AS (
+  SELECT 'yellow' AS trip_category, regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
+         CAST(payment_type AS BIGINT) AS payment_type, fare_amount, tip_amount FROM yellow_trips
+  UNION ALL
+  SELECT 'green', regexp_extract(source_file, '(\d{4}-\d{2})', 1), CAST(payment_type AS BIGINT),
+         fare_amount, tip_amount FROM green_trips
+)
+SELECT trip_category, source_month, payment_type, COUNT(*) AS trips, SUM(fare_amount) AS fare_sum,
+       SUM(tip_amount) AS tip_sum,
+       CASE WHEN SUM(fare_amount) <> 0 THEN SUM(tip_amount) / SUM(fare_amount) END AS tip_share
+FROM cab GROUP BY 1, 2, 3
+"""

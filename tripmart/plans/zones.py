@@ -47,6 +47,29 @@ def amount_stats_by_pickup_borough(zoned: DataFrame, zones: DataFrame) -> DataFr
     )
 
 
+def revenue_by_dropoff_borough(zoned: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue per category, file month and drop-off borough (NULL borough is its own group)."""
+    per_zone = zoned.groupBy("trip_category", "source_month", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("amount_sum"),
+        F.count("total_amount").alias("priced"),
+    )
+    boroughs = lookup_side(_zone_attr(zones, "DOLocationID", dropoff_borough="Borough"))
+    return (
+        per_zone.join(boroughs, "DOLocationID", "left")
+        .groupBy("trip_category", "source_month", "dropoff_borough")
+        .agg(F.sum("trips").alias("trips"), F.sum("amount_sum").alias("amount_sum"), F.sum("priced").alias("priced"))
+        .select(
+            "trip_category",
+            "source_month",
+            "dropoff_borough",
+            F.col("trips").cast("bigint").alias("trips"),
+            "amount_sum",
+            F.try_divide(F.col("amount_sum"), F.col("priced")).alias("amount_avg"),
+        )
+    )
+
+
 def amount_stats_by_pickup_zone(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per category and pickup zone id over all months, with the zone's names."""
     per_zone = zoned.groupBy("trip_category", "PULocationID").agg(
@@ -114,6 +137,10 @@ def amount_stats_by_pickup_borough_job(spark: SparkSession, root: str) -> DataFr
     return amount_stats_by_pickup_borough(_zoned(spark, root), read_zones(spark, root))
 
 
+def revenue_by_dropoff_borough_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_by_dropoff_borough(_zoned(spark, root), read_zones(spark, root))
+
+
 def amount_stats_by_pickup_zone_job(spark: SparkSession, root: str) -> DataFrame:
     return amount_stats_by_pickup_zone(_zoned(spark, root), read_zones(spark, root))
 
@@ -183,3 +210,11 @@ SELECT trip_category, source_month,
        COUNT(*) FILTER (WHERE pu_unknown OR do_unknown) AS either
 FROM flagged GROUP BY 1, 2
 """
+
+# Reference SQL: trips and revenue per drop-off borough.
+REVENUE_BY_DROPOFF_BOROUGH_SQL = ZONED_TRIPS_CTE + """
+SELECT t.trip_category, t.source_month, z.Borough AS dropoff_borough, COUNT(*) AS trips,
+       SUM(t.total_amount) AS amount_sum, AVG(t.total_amount) AS amount_avg
+FROM zoned_trips t LEFT JOIN taxi_zones z ON z.LocationID = t.DOLocationID
+GROUP BY 1, 2, 3
+"""
