@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tripmart.feeds import UNIFIED_SCHEMA
-from tripmart.operators.bags import apply_bag_changes, bag_changes, compare_bags, count_copies, replicate
+from tripmart.operators.bags import apply_bag_changes, compare_bags, count_copies, replicate
 from tripmart.plans import changes
 from tripmart.sources import catalog
 from tripmart.sources.workspace import scratch_database

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tests.builders import feed_row, write_file
 from tripmart.feeds import GREEN, HVFHV, YELLOW, months_between

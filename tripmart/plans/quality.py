@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.feeds import FEEDS, GREEN, LANDED_TABLES, SOURCE_FILE, YELLOW, feed
+from tripmart.feeds import FEEDS, GREEN, SOURCE_FILE, YELLOW
 from tripmart.functions import file_month, year_month
 from tripmart.operators.bags import count_copies
-from tripmart.operators.conform import conform_landed, union_all
+from tripmart.operators.conform import union_all
 from tripmart.plans.unified import UNIFIED_TRIPS_CTE, ZONED_TRIPS_CTE, unified_trips
 from tripmart.sources.landed import read_feeds
 
