@@ -275,3 +275,14 @@ def test_export_rewrites_only_the_months_given(spark, landing, tmp_path):
     assert _bag(read_export(spark, out)) == _bag(trips)
     assert others == {r[0] for r in read_export(spark, out).where("source_month <> '2023-02'")
                       .select(F.input_file_name()).collect()}
+
+
+def test_add_month_after_a_stop_half_way(spark, landing):
+    db = scratch_database(spark, "t_resume")
+    loads.full_refresh(spark, landing, db, months=MONTHS[:2])
+    table = catalog.ensure_unified_table(spark, db)
+    # a first attempt that stopped after loading one feed's file of the month
+    (first,) = [ff for ff in files.discover(spark, landing, [GREEN]) if ff.month == MONTHS[2]]
+    loads.load_file(spark, first, db, table)
+    done = loads.add_month(spark, landing, db, MONTHS[2])
+    assert _bag(done) == _bag(_expected(spark, landing))
