@@ -98,13 +98,22 @@ def conformed_raw(spark: SparkSession, database: str | None, ff: FeedFile) -> Da
 def build_unified(
     spark: SparkSession, database: str | None, files: Iterable[FeedFile], name: str = UNIFIED_TABLE
 ) -> str:
-    """Replace the unified table with the conformed union of the raw tables of ``files``."""
+    """Make the unified table hold exactly the conformed raw tables of ``files``.
+
+    Every monthly file belongs to exactly one (category, month) partition, so
+    each raw table is written into its own partition with a static overwrite:
+    scan tasks write their rows straight into that partition and nothing is
+    shuffled. Partitions of files not in ``files`` are dropped afterwards.
+    Each step is an overwrite, so a rerun after a failure converges to the
+    same table.
+    """
     files = list(files)
     table = catalog.ensure_unified_table(spark, database, name)
-    if files:
-        catalog.overwrite_unified(union_all(conformed_raw(spark, database, ff) for ff in files), table)
-    else:
-        catalog.overwrite_unified(spark.createDataFrame([], UNIFIED_SCHEMA), table)
+    for ff in files:
+        catalog.overwrite_partition(conformed_raw(spark, database, ff), table, ff.feed.name, ff.month)
+    keep = {(ff.feed.name, ff.month) for ff in files}
+    for category, month in sorted(catalog.partitions(spark, table) - keep):
+        catalog.drop_partition(spark, table, category, month)
     catalog.set_table_metadata(spark, table, catalog.UNIFIED_COMMENT)
     return table
 

@@ -110,7 +110,11 @@ def overwrite_unified(df: DataFrame, table: str) -> None:
 
 
 def overwrite_partition(df: DataFrame, table: str, category: str, month: str) -> None:
-    """Replace one (category, month) partition of the unified table with ``df``'s mapped columns."""
+    """Replace one (category, month) partition of the unified table with ``df``'s mapped columns.
+
+    No shuffle is added: each task of ``df`` writes its rows into the one
+    target partition, so files come out about as large as the input splits.
+    """
     spark = df.sparkSession
     view = _temp_view(df)
     cols = ", ".join(f"`{c}`" for c in MAPPED_COLUMNS)
@@ -118,12 +122,20 @@ def overwrite_partition(df: DataFrame, table: str, category: str, month: str) ->
         spark.sql(
             f"INSERT OVERWRITE TABLE {table} "
             f"PARTITION (trip_category = {_quote(category)}, source_month = {_quote(month)}) "
-            f"SELECT /*+ REBALANCE */ {cols} FROM {view}"
+            f"SELECT {cols} FROM {view}"
         )
     finally:
         spark.catalog.dropTempView(view)
 
 
+def drop_partition(spark: SparkSession, table: str, category: str, month: str) -> None:
+    """Remove one (category, month) partition of a unified table this library writes."""
+    spark.sql(
+        f"ALTER TABLE {table} DROP IF EXISTS "
+        f"PARTITION (trip_category = {_quote(category)}, source_month = {_quote(month)})"
+    )
+
+
 def partitions(spark: SparkSession, table: str) -> set[tuple[str, str]]:
     """(category, month) partitions registered for the unified table (catalog metadata only)."""
     out = set()
