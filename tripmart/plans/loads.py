@@ -3,10 +3,9 @@
 The shape of every load is the same: each monthly file becomes its own raw
 table, read with its own inferred schema so that a file with a defective
 layout can still be explored; the raw tables are conformed and written into
-the unified table, partitioned by (category, month). Whole rebuilds replace
-the table in one statement; incremental loads replace only the partitions
-of the files they load, so they can be repeated or resumed after a stop
-without doubling rows.
+the unified table, partitioned by (category, month). Every write replaces
+whole partitions (one per monthly file) and never appends, so any load can
+be repeated or resumed after a stop without doubling rows.
 """
 
 from __future__ import annotations
@@ -109,8 +108,11 @@ def build_unified(
     """
     files = list(files)
     table = catalog.ensure_unified_table(spark, database, name)
-    for ff in files:
-        catalog.overwrite_partition(conformed_raw(spark, database, ff), table, ff.feed.name, ff.month)
+    # Conforming resolves every mapped column from the schemas alone, so a file
+    # lacking one fails the load here, before any partition is rewritten.
+    conformed = [(ff, conformed_raw(spark, database, ff)) for ff in files]
+    for ff, df in conformed:
+        catalog.overwrite_partition(df, table, ff.feed.name, ff.month)
     keep = {(ff.feed.name, ff.month) for ff in files}
     for category, month in sorted(catalog.partitions(spark, table) - keep):
         catalog.drop_partition(spark, table, category, month)
@@ -141,8 +143,9 @@ def full_refresh(
 ) -> DataFrame:
     """Rebuild raw and unified tables for exactly the chosen feeds and months.
 
-    Raw tables of files no longer selected are dropped; the unified table is
-    replaced as a whole, so nothing from an earlier load survives or doubles.
+    Raw tables of files no longer selected are dropped; every selected
+    partition of the unified table is overwritten and every other one dropped,
+    so nothing from an earlier load survives or doubles.
     """
     files = select_files(spark, root, feeds, months)
     keep = {ff.table_name for ff in files}
