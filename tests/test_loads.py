@@ -77,11 +77,14 @@ def test_unified_table_equals_conformed_files(spark, landing):
 
 
 def test_file_lacking_a_mapped_column_fails_the_load(spark, landing):
+    db = scratch_database(spark, "t_lack")
+    before = _bag(loads.build_unified_trips(spark, landing, db))
     bad = [r[:4] + r[5:] for r in _rows("green", "2023-02", 3)]
     schema = T.StructType([f for f in LAYOUTS["green"].fields if f.name != "total_amount"])
     write_file(spark, landing, GREEN, "2023-02", bad, schema)
     with pytest.raises(Exception):
-        loads.build_unified_trips(spark, landing, scratch_database(spark, "t_lack"))
+        loads.build_unified_trips(spark, landing, db)
+    assert _bag(spark.table(f"{db}.silver_unified_trips")) == before
 
 
 def test_full_refresh_keeps_exactly_the_selection(spark, landing):
