@@ -81,16 +81,19 @@ def apply_change_feed(
     target_table = catalog.qualified(database, target)
     stage_name = "staged_" + re.sub(r"\W", "_", f"{target}_{change_set}").lower()
     if not catalog.table_exists(spark, database, stage_name):
-        touched = changes.select(*LAYOUT_COLUMNS).distinct()
-        base = spark.table(target_table).join(touched, list(LAYOUT_COLUMNS), "left_semi").select(
-            *UNIFIED_SCHEMA.names
-        )
+        # The partitions a change set touches: bounded by the partition count.
+        parts = sorted(tuple(r) for r in changes.select(*LAYOUT_COLUMNS).distinct().collect())
+        in_parts = F.lit(False)
+        for cat, month in parts:
+            in_parts = in_parts | ((F.col("trip_category") == cat) & (F.col("source_month") == month))
+        base = spark.table(target_table).where(in_parts).select(*UNIFIED_SCHEMA.names)
         merged = apply_bag_changes(base, changes.select(*UNIFIED_SCHEMA.names, CHANGE_TYPE), CHANGE_TYPE)
-        snapshot(merged, database, stage_name)
-        parts = sorted(tuple(r) for r in touched.collect())  # bounded by the partition count
+        # The partition list first, the staged rows last: the staged table's
+        # existence then means both are complete.
         spark.createDataFrame(parts, "trip_category string, source_month string").write.mode("overwrite").format(
             "parquet"
         ).saveAsTable(catalog.qualified(database, stage_name + "_parts"))
+        snapshot(merged, database, stage_name)
     staged = spark.table(catalog.qualified(database, stage_name))
     for cat, month in spark.table(catalog.qualified(database, stage_name + "_parts")).collect():
         part = staged.where((F.col("trip_category") == cat) & (F.col("source_month") == month))
