@@ -289,3 +289,14 @@ def test_add_month_after_a_stop_half_way(spark, landing):
     loads.load_file(spark, first, db, table)
     done = loads.add_month(spark, landing, db, MONTHS[2])
     assert _bag(done) == _bag(_expected(spark, landing))
+
+
+def test_fingerprints_change_only_for_rewritten_partitions(spark, landing):
+    db = scratch_database(spark, "t_fp")
+    loads.build_unified_trips(spark, landing, db)
+    table = f"`{db}`.`silver_unified_trips`"
+    before = loads.partition_fingerprints(spark, table)
+    loads.add_month(spark, landing, db, "2023-02", [GREEN])
+    after = loads.partition_fingerprints(spark, table)
+    changed = {k for k in before if before[k] != after[k]}
+    assert changed == {("green", "2023-02")}

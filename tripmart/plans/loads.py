@@ -380,23 +380,55 @@ STEP_SCHEMA = T.StructType(
 )
 
 
+def partition_fingerprints(spark: SparkSession, table: str) -> dict[tuple[str, str], tuple[int, int]]:
+    """Per (category, month) partition: its file count and an order-free hash of file paths and times.
+
+    Only the ``_metadata`` of the files is selected, so no data column is read;
+    the result has one row per partition.
+    """
+    files = (
+        spark.table(table)
+        .select("trip_category", "source_month", "_metadata.file_path", "_metadata.file_modification_time")
+        .distinct()
+    )
+    rows = files.groupBy("trip_category", "source_month").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.bit_xor(F.xxhash64("file_path", "file_modification_time")).alias("hash"),
+    )
+    return {(r[0], r[1]): (r[2], r[3]) for r in rows.collect()}
+
+
 def sequential_month_backfill(
     spark: SparkSession, root: str, database: str | None, feeds: Iterable[Feed | str] = FEEDS
 ) -> DataFrame:
-    """Fill an empty unified table month by month, checking each step against a full build so far."""
+    """Fill an empty unified table month by month, checking after each step that it equals a full build so far.
+
+    Each step is checked in time proportional to the month it loads, not to
+    the table: the new month's partitions must equal its files as bags, the
+    partitions of earlier months must be the very same files as before the
+    step (fingerprints from file metadata), and the row count must grow by
+    exactly the month's rows. By induction the table then equals a full
+    build of all months so far.
+    """
     feeds = [feed(f) for f in feeds]
     files = discover(spark, root, feeds)
     table = catalog.ensure_unified_table(spark, database)
-    catalog.overwrite_unified(spark.createDataFrame([], UNIFIED_SCHEMA), table)
-    steps = []
+    for category, month in sorted(catalog.partitions(spark, table)):
+        catalog.drop_partition(spark, table, category, month)
+    steps, rows_so_far, consistent = [], 0, True
     for i, month in enumerate(sorted({ff.month for ff in files}), start=1):
-        for ff in files:
-            if ff.month == month:
-                load_file(spark, ff, database, table)
-        so_far = union_widen_types(spark, [ff for ff in files if ff.month <= month])
-        stored = spark.table(table).select(*UNIFIED_SCHEMA.names)
-        check = compare_bags(stored, so_far).first()
-        steps.append((i, month, check["left_rows"], check["equal"]))
+        month_files = [ff for ff in files if ff.month == month]
+        before = partition_fingerprints(spark, table)
+        for ff in month_files:
+            load_file(spark, ff, database, table)
+        after = partition_fingerprints(spark, table)
+        untouched = {k: v for k, v in after.items() if k[1] != month} == before
+        stored = spark.table(table).where(F.col("source_month") == month).select(*UNIFIED_SCHEMA.names)
+        check = compare_bags(stored, union_widen_types(spark, month_files)).first()
+        silver_rows = spark.table(table).count()
+        rows_so_far += check["right_rows"]
+        consistent = consistent and untouched and check["equal"] and silver_rows == rows_so_far
+        steps.append((i, month, silver_rows, consistent))
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 
