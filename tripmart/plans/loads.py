@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +54,21 @@ def land_raw(spark: SparkSession, ff: FeedFile, database: str | None) -> str:
     return catalog.write_raw_table(read_file(spark, ff), database, ff.table_name, comment)
 
 
+# Raw tables landed at the same time. Each landing is its own Spark job writing
+# its own table folder, so they can share the cluster; writes into the unified
+# table stay one at a time, because commits into one folder must not overlap.
+LANDING_THREADS = 4
+
+
+def land_all(spark: SparkSession, files: Iterable[FeedFile], database: str | None) -> list[str]:
+    """Land several files as raw tables, a few at a time; the first failure is raised."""
+    files = list(files)
+    if len(files) <= 1:
+        return [land_raw(spark, ff, database) for ff in files]
+    with ThreadPoolExecutor(max_workers=min(LANDING_THREADS, len(files))) as pool:
+        return list(pool.map(lambda ff: land_raw(spark, ff, database), files))
+
+
 def raw_summary(spark: SparkSession, database: str | None, files: Iterable[FeedFile]) -> DataFrame:
     """Row and column counts of the raw tables of ``files`` (one small job over all of them)."""
     parts = []
@@ -84,8 +100,7 @@ def bronze_ingest(
     A missing or non-Parquet expected file makes the job fail.
     """
     files = select_files(spark, root, feeds, months)
-    for ff in files:
-        land_raw(spark, ff, database)
+    land_all(spark, files, database)
     return raw_summary(spark, database, files)
 
 
@@ -129,8 +144,7 @@ def build_unified_trips(
 ) -> DataFrame:
     """Files to raw tables to the unified table; returns the stored unified table."""
     files = select_files(spark, root, feeds, months)
-    for ff in files:
-        land_raw(spark, ff, database)
+    land_all(spark, files, database)
     return spark.table(build_unified(spark, database, files))
 
 
@@ -149,8 +163,7 @@ def full_refresh(
     """
     files = select_files(spark, root, feeds, months)
     keep = {ff.table_name for ff in files}
-    for ff in files:
-        land_raw(spark, ff, database)
+    land_all(spark, files, database)
     for name, _, _ in catalog.raw_tables(spark, database):
         if name not in keep:
             catalog.drop_table(spark, database, name)
@@ -327,8 +340,7 @@ def isolate_bad_layout(
     included, is written and stays readable for exploration.
     """
     files = select_files(spark, root, feeds, months)
-    for ff in files:
-        land_raw(spark, ff, database)
+    land_all(spark, files, database)
     report = layout_problems(spark, database, files)
     rows = report.collect()  # one row per problem: bounded by files x mapped columns
     held_back = {r.table_name for r in rows}
