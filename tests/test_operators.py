@@ -43,3 +43,11 @@ def test_lookup_join_with_and_without_broadcast(spark):
     large = sorted(map(tuple, join_lookup(facts, lookup, "id", max_broadcast_rows=1).collect()), key=repr)
     assert small == large
     assert len(small) == 4
+
+
+def test_codes_are_trimmed_of_any_white_space_and_upper_cased(spark):
+    from tripmart.functions import normalised_code
+
+    df = spark.createDataFrame([(" b02510 ",), ("\tB02510\n",), ("hv0003",), (None,), ("  ",)], "c string")
+    got = [r[0] for r in df.select(normalised_code("c")).collect()]
+    assert got == ["B02510", "B02510", "HV0003", None, ""]

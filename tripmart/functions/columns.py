@@ -62,9 +62,13 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
 
 
+# White space removed around codes: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def normalised_code(code: ColumnOrName) -> Column:
     """A licensee or base code with surrounding white space removed, upper-cased."""
-    return F.upper(F.regexp_replace(_col(code), r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(_col(code), F.lit(WHITE_SPACE)))
 
 
 def first_line(text: ColumnOrName) -> Column:

@@ -74,7 +74,7 @@ def top_dispatch_bases_job(spark: SparkSession, root: str) -> DataFrame:
 # Reference SQL: pay per licensee and file month.
 HVFHV_PAY_BY_LICENSEE_SQL = r"""
 SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
-       upper(regexp_replace(hvfhs_license_num, '^\s+|\s+$', '', 'g')) AS licensee,
+       upper(trim(hvfhs_license_num, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS licensee,
        COUNT(*) AS trips, SUM(base_passenger_fare) AS fare_sum, SUM(tips) AS tips_sum,
        SUM(driver_pay) AS driver_pay_sum
 FROM hvfhv_trips GROUP BY 1, 2
@@ -84,7 +84,7 @@ FROM hvfhv_trips GROUP BY 1, 2
 TOP_DISPATCH_BASES_SQL = r"""
 WITH counts AS (
   SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
-         upper(regexp_replace(dispatching_base_num, '^\s+|\s+$', '', 'g')) AS base, COUNT(*) AS trips
+         upper(trim(dispatching_base_num, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS base, COUNT(*) AS trips
   FROM hvfhv_trips GROUP BY 1, 2
 ), ranked AS (
   SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY source_month ORDER BY trips DESC, base ASC) AS INTEGER) AS rank,
@@ -98,7 +98,7 @@ SELECT source_month, rank, base, trips, share FROM ranked WHERE rank <= 10
 HVFHV_WAIT_TIMES_SQL = r"""
 WITH w AS (
   SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
-         upper(regexp_replace(hvfhs_license_num, '^\s+|\s+$', '', 'g')) AS licensee,
+         upper(trim(hvfhs_license_num, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS licensee,
          CAST(epoch_us(pickup_datetime) - epoch_us(request_datetime) AS DOUBLE) / 60000000.0 AS wait,
          on_scene_datetime
   FROM hvfhv_trips
