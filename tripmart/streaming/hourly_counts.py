@@ -3,8 +3,9 @@
 No watermark is set: late and out-of-month rows must be counted, never
 dropped, so every window stays open. The state is one row per (category,
 hour) ever seen, which grows with the time span covered, not with the
-number of trips. Each trigger writes the complete result over the previous
-one, so a rerun after a failure rewrites the same answer.
+number of trips. Each trigger writes the complete result to its own batch
+folder (see ``tripmart.streaming.results``), so a rerun after a failure
+rewrites the same answer and earlier answers are never removed.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, Feed
+from tripmart.streaming.results import read_latest, write_batch
 from tripmart.streaming.sources import stream_feeds
 
 
@@ -38,8 +40,8 @@ def update_hourly_counts(
 ) -> None:
     """Fold every newly landed file into the running counts, then stop."""
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, result_path)
 
     query = (
         hourly_counts(stream_feeds(spark, landing, feeds, max_files_per_trigger))
@@ -53,4 +55,5 @@ def update_hourly_counts(
 
 
 def read_hourly_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+    """The newest complete result of the stream."""
+    return read_latest(spark, result_path)

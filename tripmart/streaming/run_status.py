@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.sources.workspace import new_work_dir
+from tripmart.streaming.results import read_latest, write_batch
 
 
 def run_status(events: DataFrame) -> DataFrame:
@@ -62,8 +63,8 @@ def update_run_status(
     else:
         events = reader.option("pathGlobFilter", file_glob).parquet(folder)
 
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id, result_path)
 
     query = (
         run_status(events)
@@ -77,7 +78,8 @@ def update_run_status(
 
 
 def read_run_status(spark: SparkSession, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path)
+    """The newest complete result of the stream."""
+    return read_latest(spark, result_path)
 
 
 def run_status_stream_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
