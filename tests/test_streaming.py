@@ -28,16 +28,19 @@ def _bag(df):
 
 
 def test_ingest_resumes_without_loss_or_doubling(spark, tmp_path):
-    landing, table, ck = str(tmp_path / "in"), str(tmp_path / "silver"), str(tmp_path / "ck")
+    from tripmart.sources.workspace import scratch_database
+
+    landing, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    database = scratch_database(spark, "t_ingest")
     _land(spark, landing, MONTHS[:1])
-    ingest_available(spark, landing, table, ck)
-    ingest_available(spark, landing, table, ck)  # nothing new: no change
+    ingest_available(spark, landing, database, ck)
+    ingest_available(spark, landing, database, ck)  # nothing new: no change
     _land(spark, str(tmp_path / "later"), MONTHS[1:])
     for f in (YELLOW, GREEN, HVFHV):
         for m in MONTHS[1:]:
             spark.read.parquet(f.file_path(str(tmp_path / "later"), m)).write.parquet(f.file_path(landing, m))
-    ingest_available(spark, landing, table, ck)
-    got = read_ingested(spark, table)
+    ingest_available(spark, landing, database, ck)
+    got = read_ingested(spark, database)
     assert _bag(got) == _bag(union_widen_types(spark, discover(spark, landing)))
 
 

@@ -1,9 +1,10 @@
 """Restartable ingestion of monthly files into the partitioned unified table.
 
-The sink is Spark's file sink, which commits each micro-batch to a metadata
-log inside the table folder; together with the checkpoint this appends every
-landed file's rows exactly once across stops and restarts. Readers of the
-folder path see only committed batches.
+The stream appends to the catalog table ``silver_unified_trips`` through
+Spark's file sink, which commits each micro-batch to a log inside the table
+folder; together with the checkpoint this appends every landed file's rows
+exactly once across stops and restarts, and readers of the table see only
+committed batches.
 """
 
 from __future__ import annotations
@@ -12,29 +13,33 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.feeds import FEEDS, LAYOUT_COLUMNS, UNIFIED_SCHEMA, Feed
+from tripmart.feeds import FEEDS, LAYOUT_COLUMNS, UNIFIED_SCHEMA, UNIFIED_TABLE, Feed
+from tripmart.sources import catalog
 from tripmart.streaming.sources import stream_feeds
 
 
 def ingest_available(
     spark: SparkSession,
     landing: str,
-    table_path: str,
+    database: str | None,
     checkpoint: str,
     feeds: Iterable[Feed | str] = FEEDS,
+    name: str = UNIFIED_TABLE,
 ) -> None:
     """Append the conformed rows of every file landed since the last run, then stop."""
+    table = catalog.qualified(database, name)
     query = (
         stream_feeds(spark, landing, feeds)
         .writeStream.format("parquet")
         .partitionBy(*LAYOUT_COLUMNS)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(table_path)
+        .toTable(table)
     )
     query.awaitTermination()
+    catalog.set_table_metadata(spark, table, catalog.UNIFIED_COMMENT)
 
 
-def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+def read_ingested(spark: SparkSession, database: str | None, name: str = UNIFIED_TABLE) -> DataFrame:
     """The ingested unified table (committed batches only), in the unified column order."""
-    return spark.read.parquet(table_path).select(*UNIFIED_SCHEMA.names)
+    return spark.table(catalog.qualified(database, name)).select(*UNIFIED_SCHEMA.names)
