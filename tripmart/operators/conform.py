@@ -8,13 +8,13 @@ whatever consumes it, and Catalyst prunes columns and whole feeds from it.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.feeds import FEEDS, SOURCE_FILE, UNIFIED_SCHEMA, Feed, feed
+from tripmart.feeds import SOURCE_FILE, UNIFIED_SCHEMA, Feed, feed
 from tripmart.functions import file_month, typed_null
 
 
@@ -53,7 +53,3 @@ def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
         raise ValueError("nothing to union")
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
-
-def unify_landed(tables: Mapping[str, DataFrame], feeds: Iterable[Feed | str] = FEEDS) -> DataFrame:
-    """The unified trips of landed feed tables keyed by feed name."""
-    return union_all(conform_landed(tables[feed(f).name], f) for f in feeds if feed(f).name in tables)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -144,6 +144,3 @@ def partitions(spark: SparkSession, table: str) -> set[tuple[str, str]]:
         out.add((spec["trip_category"], spec["source_month"]))
     return out
 
-
-def table_names(tables: Iterable[tuple[str, str, str]]) -> list[str]:
-    return [t[0] for t in tables]
