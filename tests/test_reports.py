@@ -67,6 +67,7 @@ CASES = {
     "hvfhv_wait_times": (hvfhv.hvfhv_wait_times_job, hvfhv.HVFHV_WAIT_TIMES_SQL, False),
     "revenue_by_dropoff_borough": (zones.revenue_by_dropoff_borough_job, zones.REVENUE_BY_DROPOFF_BOROUGH_SQL, False),
     "tip_share_by_payment_type": (revenue.tip_share_by_payment_type_job, revenue.TIP_SHARE_BY_PAYMENT_TYPE_SQL, False),
+    "trip_distance_stats": (ridership.trip_distance_stats_job, ridership.TRIP_DISTANCE_STATS_SQL, False),
 }
 
 

@@ -33,6 +33,7 @@ REPORTS = {
     "trips_by_pickup_date": ridership.trips_by_pickup_date_job,
     "trips_by_weekday_hour": ridership.trips_by_weekday_hour_job,
     "trip_duration_stats": ridership.trip_duration_stats_job,
+    "trip_distance_stats": ridership.trip_distance_stats_job,
     "quality_profile": quality.quality_profile_job,
     "out_of_month_pickups": quality.out_of_month_pickups_job,
     "count_by_month_category": quality.count_by_month_category_job,

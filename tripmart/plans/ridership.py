@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions import hour_of_day, iso_weekday, minutes_between
+from tripmart.feeds import SOURCE_FILE
+from tripmart.functions import file_month, hour_of_day, iso_weekday, minutes_between
+from tripmart.operators.conform import union_all
 from tripmart.operators.ranking import max_by_struct
+from tripmart.sources.landed import read_feeds
 from tripmart.plans.unified import UNIFIED_TRIPS_CTE, unified_trips
 
 PICKUP = "tpep_pickup_datetime"
@@ -97,6 +100,46 @@ def trip_duration_stats(trips: DataFrame) -> DataFrame:
     )
 
 
+# Distance column of each feed's own layout, in miles.
+DISTANCE_COLUMNS = {"yellow": "trip_distance", "green": "trip_distance", "hvfhv": "trip_miles"}
+
+
+def trip_distance_stats(tables: dict[str, DataFrame], outlier_miles: float = 100.0) -> DataFrame:
+    """Trip distance statistics in miles per feed and file month, with zero and outlier counts.
+
+    ``measured`` counts rows with a distance; mean, minimum and maximum are
+    over those; ``zero_distance`` counts distances of exactly 0 and
+    ``over_outlier`` those above ``outlier_miles``. Repeats count.
+    """
+    parts = []
+    for name, column in DISTANCE_COLUMNS.items():
+        if name in tables:
+            parts.append(
+                tables[name].select(
+                    F.lit(name).alias("trip_category"),
+                    file_month(SOURCE_FILE).alias("source_month"),
+                    F.col(column).cast("double").alias("miles"),
+                )
+            )
+    return (
+        union_all(parts)
+        .groupBy("trip_category", "source_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count("miles").alias("measured"),
+            F.avg("miles").alias("avg_miles"),
+            F.min("miles").alias("min_miles"),
+            F.max("miles").alias("max_miles"),
+            F.count_if(F.col("miles") == 0).alias("zero_distance"),
+            F.count_if(F.col("miles") > outlier_miles).alias("over_outlier"),
+        )
+    )
+
+
+def trip_distance_stats_job(spark: SparkSession, root: str) -> DataFrame:
+    return trip_distance_stats(read_feeds(spark, root))
+
+
 def avg_passengers_by_hour_job(spark: SparkSession, root: str, month: str = "2023-05") -> DataFrame:
     return avg_passengers_by_hour(unified_trips(spark, root, months=[month]), month)
 
@@ -179,3 +222,19 @@ SELECT trip_category, source_month, COUNT(*) AS timed_trips, AVG(minutes) AS avg
        COUNT(*) FILTER (WHERE minutes > 1440) AS over_day
 FROM timed GROUP BY 1, 2
 """
+
+# Reference SQL: trip distance statistics per feed and file month.
+TRIP_DISTANCE_STATS_SQL = r"""
+WITH d AS (
+  SELECT 'yellow' AS trip_category, regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
+         CAST(trip_distance AS DOUBLE) AS miles FROM yellow_trips
+  UNION ALL
+  SELECT 'green', regexp_extract(source_file, '(\d{4}-\d{2})', 1), CAST(trip_distance AS DOUBLE) FROM green_trips
+  UNION ALL
+  SELECT 'hvfhv', regexp_extract(source_file, '(\d{4}-\d{2})', 1), CAST(trip_miles AS DOUBLE) FROM hvfhv_trips
+)
+SELECT trip_category, source_month, COUNT(*) AS trips, COUNT(miles) AS measured, AVG(miles) AS avg_miles,
+       MIN(miles) AS min_miles, MAX(miles) AS max_miles,
+       COUNT(*) FILTER (WHERE miles = 0) AS zero_distance, COUNT(*) FILTER (WHERE miles > 100) AS over_outlier
+FROM d GROUP BY 1, 2
+"""
