@@ -68,6 +68,7 @@ CASES = {
     "revenue_by_dropoff_borough": (zones.revenue_by_dropoff_borough_job, zones.REVENUE_BY_DROPOFF_BOROUGH_SQL, False),
     "tip_share_by_payment_type": (revenue.tip_share_by_payment_type_job, revenue.TIP_SHARE_BY_PAYMENT_TYPE_SQL, False),
     "trip_distance_stats": (ridership.trip_distance_stats_job, ridership.TRIP_DISTANCE_STATS_SQL, False),
+    "load_events_by_table": (runlog.load_events_by_table_job, runlog.LOAD_EVENTS_BY_TABLE_SQL, False),
 }
 
 

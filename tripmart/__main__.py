@@ -55,6 +55,7 @@ REPORTS = {
     "latest_run": runlog.latest_run_job,
     "run_durations": runlog.run_durations_job,
     "event_log_dedup": runlog.event_log_dedup_job,
+    "load_events_by_table": runlog.load_events_by_table_job,
     "failed_run_errors": runlog.failed_run_errors_job,
     "table_refresh_history": runlog.table_refresh_history_job,
     "open_runs": runlog.open_runs_job,

@@ -164,6 +164,17 @@ def error_rate_by_table(events: DataFrame) -> DataFrame:
     )
 
 
+def load_events_by_table(events: DataFrame, table_name: str = "silver_unified_trips") -> DataFrame:
+    """Every event of one table across all runs, each once, with all columns."""
+    return dedup_events(events).where(F.col("table_name") == table_name)
+
+
+def load_events_by_table_job(
+    spark: SparkSession, root: str, table_name: str = "silver_unified_trips"
+) -> DataFrame:
+    return load_events_by_table(read_events(spark, root), table_name)
+
+
 def run_status_lookup_job(spark: SparkSession, root: str, flow_id: str | None = None) -> DataFrame:
     return run_status_lookup(read_runs(spark, root), flow_id)
 
@@ -283,3 +294,6 @@ SELECT table_name,
 FROM events WHERE table_name IS NOT NULL AND event_type = 'flow_progress'
 GROUP BY table_name HAVING COUNT(*) FILTER (WHERE ends_with(message, 'is RUNNING.')) > 0
 """
+
+# Reference SQL: the unified table's events across runs.
+LOAD_EVENTS_BY_TABLE_SQL = "SELECT DISTINCT * FROM load_events WHERE table_name = 'silver_unified_trips'"
