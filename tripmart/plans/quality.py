@@ -64,41 +64,49 @@ def count_by_month_category(trips: DataFrame) -> DataFrame:
 
 
 def duplicate_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Exact repeats per landed feed file, judged on all of the feed's columns."""
-    parts = []
-    for f in FEEDS:
-        if f.name not in tables:
-            continue
-        copies = count_copies(tables[f.name])
-        parts.append(
-            copies.groupBy(F.lit(f.name).alias("trip_category"), file_month(SOURCE_FILE).alias("source_month")).agg(
-                F.sum("copies").cast("bigint").alias("rows"),
-                F.count(F.lit(1)).alias("distinct_rows"),
-                F.count_if(F.col("copies") > 1).alias("repeated_groups"),
-            )
+    """Exact repeats per landed feed file, judged on all of the feed's columns.
+
+    Each feed's rows are counted by whole row (its own columns), then the
+    per-row counts of all feeds meet in one final aggregation per file.
+    """
+    copies = union_all(
+        count_copies(tables[f.name]).select(
+            F.lit(f.name).alias("trip_category"), file_month(SOURCE_FILE).alias("source_month"), "copies"
+        )
+        for f in FEEDS
+        if f.name in tables
+    )
+    return (
+        copies.groupBy("trip_category", "source_month")
+        .agg(
+            F.sum("copies").cast("bigint").alias("rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
+            F.count_if(F.col("copies") > 1).alias("repeated_groups"),
+        )
+        .select(
+            "trip_category",
+            "source_month",
+            "rows",
+            "distinct_rows",
+            (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"),
+            "repeated_groups",
         )
-    report = union_all(parts)
-    return report.select(
-        "trip_category",
-        "source_month",
-        "rows",
-        "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"),
-        "repeated_groups",
     )
 
 
 def count_bronze_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count of every raw feed-month table, named as the raw table would be."""
-    parts = []
-    for f in FEEDS:
-        if f.name in tables:
-            month = file_month(SOURCE_FILE)
-            name = F.concat(
+    month = file_month(SOURCE_FILE)
+    names = union_all(
+        tables[f.name].select(
+            F.concat(
                 F.lit(f"bronze_{f.name}_"), F.substring(month, 1, 4), F.lit("_"), F.substring(month, 6, 2)
-            )
-            parts.append(tables[f.name].groupBy(name.alias("table_name")).agg(F.count(F.lit(1)).alias("row_count")))
-    return union_all(parts)
+            ).alias("table_name")
+        )
+        for f in FEEDS
+        if f.name in tables
+    )
+    return names.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 # Charge columns that should add up to total_amount, per cab feed.
@@ -120,14 +128,18 @@ def amount_component_mismatch(tables: dict[str, DataFrame], tolerance: float = 0
         total = charges[0]
         for c in charges[1:]:
             total = total + c
-        mismatch = F.abs(F.col("total_amount") - total) > tolerance
         parts.append(
             tables[f.name]
             .where(F.col("total_amount").isNotNull())
-            .groupBy(F.lit(f.name).alias("trip_category"), file_month(SOURCE_FILE).alias("source_month"))
-            .agg(F.count(F.lit(1)).alias("checked"), F.count_if(mismatch).alias("mismatched"))
+            .select(
+                F.lit(f.name).alias("trip_category"),
+                file_month(SOURCE_FILE).alias("source_month"),
+                (F.abs(F.col("total_amount") - total) > tolerance).alias("mismatch"),
+            )
         )
-    return union_all(parts)
+    return union_all(parts).groupBy("trip_category", "source_month").agg(
+        F.count(F.lit(1)).alias("checked"), F.count_if("mismatch").alias("mismatched")
+    )
 
 
 def approx_amount_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:

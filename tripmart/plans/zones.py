@@ -112,7 +112,7 @@ def borough_flow_matrix(zoned: DataFrame, zones: DataFrame) -> DataFrame:
 def unknown_zone_trips(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips whose pickup or drop-off id is NULL or missing from the lookup, per category and file month."""
     pairs = zoned.groupBy("trip_category", "source_month", *ZONE_IDS).agg(F.count(F.lit(1)).alias("trips"))
-    known = lookup_side(zones.select("LocationID").distinct())
+    known = lookup_side(zones.select("LocationID"))  # ids are unique in the lookup
     pu = known.select(F.col("LocationID").alias("PULocationID"), F.lit(True).alias("pu_known"))
     do = known.select(F.col("LocationID").alias("DOLocationID"), F.lit(True).alias("do_known"))
     flagged = pairs.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")
