@@ -176,6 +176,19 @@ def load_file(spark: SparkSession, ff: FeedFile, database: str | None, table: st
     catalog.overwrite_partition(conformed_raw(spark, database, ff), table, ff.feed.name, ff.month)
 
 
+def load_files(spark: SparkSession, files: Iterable[FeedFile], database: str | None, table: str) -> None:
+    """Raw tables of all ``files`` (landed concurrently), then their unified partitions one by one.
+
+    A file's partition is written only after its raw table, so a stop at any
+    point leaves every file either loaded or to be redone by overwrites.
+    """
+    files = list(files)
+    land_all(spark, files, database)
+    conformed = [(ff, conformed_raw(spark, database, ff)) for ff in files]
+    for ff, df in conformed:
+        catalog.overwrite_partition(df, table, ff.feed.name, ff.month)
+
+
 def add_month(
     spark: SparkSession,
     root: str,
@@ -188,9 +201,7 @@ def add_month(
     Running it again, or after a stop half-way, gives the same table.
     """
     table = catalog.ensure_unified_table(spark, database)
-    for ff in discover(spark, root, feeds):
-        if ff.month == month:
-            load_file(spark, ff, database, table)
+    load_files(spark, [ff for ff in discover(spark, root, feeds) if ff.month == month], database, table)
     return spark.table(table)
 
 
@@ -203,8 +214,7 @@ def add_feed(
 ) -> DataFrame:
     """Bring a further feed (described as data) into the unified table, leaving other feeds untouched."""
     table = catalog.ensure_unified_table(spark, database)
-    for ff in select_files(spark, root, [new_feed], months):
-        load_file(spark, ff, database, table)
+    load_files(spark, select_files(spark, root, [new_feed], months), database, table)
     return spark.table(table)
 
 
@@ -232,22 +242,27 @@ def incremental_update(
     A file counts as loaded when its raw table exists and its partition is
     registered in the unified table. The raw table is written first and the
     partition last, so a stop in between leaves the file unloaded and the
-    next run redoes it with overwrites, never appends. Each run is recorded
-    in the ``load_log`` table.
+    next run redoes it with overwrites, never appends. Each run, completed or
+    failed, is recorded in the ``load_log`` table.
     """
     started = dt.datetime.now(dt.timezone.utc)
+    run = run_id or f"update-{started:%Y%m%dT%H%M%S%f}"
     table = catalog.ensure_unified_table(spark, database)
     done = catalog.partitions(spark, table)
-    loaded = []
-    for ff in discover(spark, root, feeds):
-        if (ff.feed.name, ff.month) in done and catalog.table_exists(spark, database, ff.table_name):
-            continue
-        load_file(spark, ff, database, table)
-        loaded.append(ff.table_name)
-    ended = dt.datetime.now(dt.timezone.utc)
-    run = run_id or f"update-{started:%Y%m%dT%H%M%S%f}"
-    log = spark.createDataFrame([(run, started, ended, "COMPLETED", loaded)], LOAD_LOG_SCHEMA)
-    log.write.mode("append").format("parquet").saveAsTable(catalog.qualified(database, LOAD_LOG))
+    todo = [
+        ff
+        for ff in discover(spark, root, feeds)
+        if not ((ff.feed.name, ff.month) in done and catalog.table_exists(spark, database, ff.table_name))
+    ]
+    state = "FAILED"
+    try:
+        load_files(spark, todo, database, table)
+        state = "COMPLETED"
+    finally:
+        ended = dt.datetime.now(dt.timezone.utc)
+        loaded = [ff.table_name for ff in todo] if state == "COMPLETED" else []
+        log = spark.createDataFrame([(run, started, ended, state, loaded)], LOAD_LOG_SCHEMA)
+        log.write.mode("append").format("parquet").saveAsTable(catalog.qualified(database, LOAD_LOG))
     return spark.table(table)
 
 
@@ -431,8 +446,7 @@ def sequential_month_backfill(
     for i, month in enumerate(sorted({ff.month for ff in files}), start=1):
         month_files = [ff for ff in files if ff.month == month]
         before = partition_fingerprints(spark, table)
-        for ff in month_files:
-            load_file(spark, ff, database, table)
+        load_files(spark, month_files, database, table)
         after = partition_fingerprints(spark, table)
         untouched = {k: v for k, v in after.items() if k[1] != month} == before
         stored = spark.table(table).where(F.col("source_month") == month).select(*UNIFIED_SCHEMA.names)
