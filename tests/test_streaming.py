@@ -79,3 +79,26 @@ def test_run_status_ignores_redelivery_and_order(spark, tmp_path):
     batch = {r.run_id: (r.events, r.errors, r.final_state)
              for r in run_status(spark.read.schema(schema).parquet(f"{folder}/*.parquet")).collect()}
     assert batch == got
+
+
+def test_run_status_keeps_state_across_restarts(spark, tmp_path):
+    t = dt.datetime(2023, 7, 1, 9, 0, tzinfo=dt.timezone.utc)
+    schema = ("event_id long, run_id long, flow_id string, ts timestamp, level string, event_type string, "
+              "table_name string, message string, rows_written long")
+    # made-up log events arriving in two deliveries, the second repeating one event of the first
+    first = [
+        (10, 7, "f", t, "INFO", "create_update", None, "Update 7 started by schedule", None),
+        (11, 7, "f", t + dt.timedelta(minutes=3), "ERROR", "flow_progress", "bronze_y", "bad\nstack", None),
+    ]
+    second = [
+        (11, 7, "f", t + dt.timedelta(minutes=3), "ERROR", "flow_progress", "bronze_y", "bad\nstack", None),
+        (12, 7, "f", t + dt.timedelta(minutes=4), "INFO", "update_progress", None, "Update 7 is FAILED.", None),
+    ]
+    folder, out, ck = str(tmp_path / "events"), str(tmp_path / "status"), str(tmp_path / "ck")
+    spark.createDataFrame(first, schema).write.parquet(f"{folder}/part1.parquet")
+    update_run_status(spark, folder, out, ck)
+    assert [(r.events, r.errors, r.final_state) for r in read_run_status(spark, out).collect()] == [(2, 1, None)]
+    spark.createDataFrame(second, schema).write.parquet(f"{folder}/part2.parquet")
+    update_run_status(spark, folder, out, ck)
+    got = [(r.run_id, r.events, r.errors, r.final_state) for r in read_run_status(spark, out).collect()]
+    assert got == [(7, 3, 1, "FAILED")]
