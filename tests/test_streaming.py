@@ -102,3 +102,20 @@ def test_run_status_keeps_state_across_restarts(spark, tmp_path):
     update_run_status(spark, folder, out, ck)
     got = [(r.run_id, r.events, r.errors, r.final_state) for r in read_run_status(spark, out).collect()]
     assert got == [(7, 3, 1, "FAILED")]
+
+
+def test_run_status_counts_a_hot_event_once(spark, tmp_path):
+    t = dt.datetime(2023, 8, 1, 6, 0, tzinfo=dt.timezone.utc)
+    schema = ("event_id long, run_id long, flow_id string, ts timestamp, level string, event_type string, "
+              "table_name string, message string, rows_written long")
+    # made-up log: one event re-delivered hundreds of times across three files
+    hot = (20, 9, "f", t, "ERROR", "flow_progress", "silver_unified_trips", "made-up failure", None)
+    done = (21, 9, "f", t + dt.timedelta(minutes=1), "INFO", "update_progress", None, "Update 9 is FAILED.", None)
+    folder, out, ck = str(tmp_path / "events"), str(tmp_path / "status"), str(tmp_path / "ck")
+    for i in range(3):
+        spark.createDataFrame([hot] * 300 + ([done] if i == 2 else []), schema).write.parquet(
+            f"{folder}/f{i}.parquet"
+        )
+        update_run_status(spark, folder, out, ck)
+    got = [(r.run_id, r.events, r.errors, r.final_state) for r in read_run_status(spark, out).collect()]
+    assert got == [(9, 2, 1, "FAILED")]

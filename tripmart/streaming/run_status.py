@@ -1,10 +1,16 @@
 """Each load run's current status, maintained from the event log read as a stream.
 
-Re-delivered events are dropped by ``event_id`` in streaming state; all
-other figures (first and last event time, latest update state) are
-order-insensitive aggregates, so events arriving out of time order change
-nothing. The latest state is an arg-max on (ts, event_id), not arrival order.
-No watermark is set, so no event is ever dropped for lateness.
+Re-delivered events are recognised by ``event_id``. The stream groups events
+by (run id, event id) in update mode: a streaming aggregation combines
+copies map-side before its shuffle, so even an event delivered a vast number
+of times costs one row per task. Each updated key carries the first and the
+latest micro-batch time at which it was seen; it is new exactly when the two
+are equal, and only new events enter the per-run figures. Each micro-batch
+writes its per-run partial figures to its own folder; reading folds all
+partials together. First and last event time and the latest state are
+order-insensitive (the latest state is an arg-max on (ts, event_id)), so
+arrival order changes nothing, and no watermark is set, so no event is ever
+dropped for lateness.
 """
 
 from __future__ import annotations
@@ -13,33 +19,53 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.sources.workspace import new_work_dir
-from tripmart.streaming.results import read_latest, write_batch
+from tripmart.streaming.results import write_batch
 
+def _reported_state():
+    """STATE from a message reading 'Update <run_id> is <STATE>.'; empty when it reads otherwise."""
+    return F.regexp_extract("message", r"^Update \S+ is ([A-Z_]+)\.$", 1)
 
-def run_status(events: DataFrame) -> DataFrame:
-    """Per run: distinct events, errors, first and last event time, latest reported state."""
-    once = events.dropDuplicates(["event_id"])
-    state = F.regexp_extract("message", r"^Update \S+ is ([A-Z_]+)\.$", 1)
+
+def _per_run(events: DataFrame) -> DataFrame:
+    """Per-run figures of events that are each counted once."""
     update = F.when(
-        F.col("event_type") == "update_progress", F.struct(F.col("ts"), F.col("event_id"), state.alias("state"))
+        F.col("event_type") == "update_progress", F.struct(F.col("ts"), F.col("event_id"), _reported_state().alias("state"))
+    )
+    return events.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("level") == "ERROR").alias("errors"),
+        F.min("ts").alias("first_event_at"),
+        F.max("ts").alias("last_event_at"),
+        F.max(update).alias("latest_update"),
+    )
+
+
+def _finish(per_run: DataFrame) -> DataFrame:
+    return per_run.select(
+        "run_id",
+        "events",
+        "errors",
+        "first_event_at",
+        "last_event_at",
+        F.nullif(F.col("latest_update.state"), F.lit("")).alias("final_state"),
     )
-    return (
-        once.groupBy("run_id")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if(F.col("level") == "ERROR").alias("errors"),
-            F.min("ts").alias("first_event_at"),
-            F.max("ts").alias("last_event_at"),
-            F.max(update).alias("latest_update"),
-        )
-        .select(
-            "run_id",
-            "events",
-            "errors",
-            "first_event_at",
-            "last_event_at",
-            F.nullif(F.col("latest_update.state"), F.lit("")).alias("final_state"),
-        )
+
+
+def run_status(events: DataFrame) -> DataFrame:
+    """Per run: distinct events, errors, first and last event time, latest reported state (batch)."""
+    return _finish(_per_run(events.dropDuplicates(["event_id"])))
+
+
+def _keyed_events(events: DataFrame) -> DataFrame:
+    """One row per (run, event) seen in a micro-batch, with the first and latest batch time it was seen."""
+    stamped = events.withColumn("_seen", F.current_timestamp())  # the micro-batch's time
+    return stamped.groupBy("run_id", "event_id").agg(
+        F.first("ts").alias("ts"),
+        F.first("level").alias("level"),
+        F.first("event_type").alias("event_type"),
+        F.first("message").alias("message"),
+        F.min("_seen").alias("_first_seen"),
+        F.max("_seen").alias("_last_seen"),
     )
 
 
@@ -64,11 +90,12 @@ def update_run_status(
         events = reader.option("pathGlobFilter", file_glob).parquet(folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, result_path)
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
+        write_batch(_per_run(new), batch_id, result_path)
 
     query = (
-        run_status(events)
-        .writeStream.outputMode("complete")
+        _keyed_events(events)
+        .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -78,8 +105,16 @@ def update_run_status(
 
 
 def read_run_status(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest complete result of the stream."""
-    return read_latest(spark, result_path)
+    """The current status of every run: all micro-batches' partial figures folded together."""
+    partials = spark.read.parquet(result_path)
+    folded = partials.groupBy("run_id").agg(
+        F.sum("events").cast("bigint").alias("events"),
+        F.sum("errors").cast("bigint").alias("errors"),
+        F.min("first_event_at").alias("first_event_at"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.max("latest_update").alias("latest_update"),
+    )
+    return _finish(folded)
 
 
 def run_status_stream_job(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
