@@ -44,7 +44,7 @@ def read_catalog_table(spark: SparkSession, name: str, database: str | None = No
 
 
 def table_exists(spark: SparkSession, database: str | None, name: str) -> bool:
-    return spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
+    return spark.catalog.tableExists(f"{database}.{name}" if database else name)
 
 
 def write_raw_table(df: DataFrame, database: str | None, name: str, comment: str) -> str:
