@@ -51,3 +51,17 @@ def test_codes_are_trimmed_of_any_white_space_and_upper_cased(spark):
     df = spark.createDataFrame([(" b02510 ",), ("\tB02510\n",), ("hv0003",), (None,), ("  ",)], "c string")
     got = [r[0] for r in df.select(normalised_code("c")).collect()]
     assert got == ["B02510", "B02510", "HV0003", None, ""]
+
+
+def test_records_of_one_key_and_the_newest(spark):
+    import datetime as dt
+
+    from tripmart.operators.records import latest_records, rows_with_key
+
+    t = dt.datetime(2023, 6, 1)
+    df = spark.createDataFrame(
+        [(7, t, 1), (7, t, 2), (7, t - dt.timedelta(days=1), 3), (8, t, 4), (None, t, 5)], "k long, ts timestamp, id long"
+    )
+    assert sorted(r.id for r in rows_with_key(df, "k", 7).collect()) == [1, 2, 3]
+    assert [r.id for r in latest_records(rows_with_key(df, "k", 7), "ts", "id", 2).collect()] == [2, 1]
+    assert rows_with_key(df, "k", 9).count() == 0

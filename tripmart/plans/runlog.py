@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.functions import first_line, seconds_between
 from tripmart.operators.lookup import lookup_side
 from tripmart.operators.ranking import max_by_struct
+from tripmart.operators.records import latest_records, rows_with_key
 from tripmart.operators.sequence import with_next
 from tripmart.sources.landed import read_events, read_runs
 
@@ -38,7 +39,7 @@ def busiest_flow(runs: DataFrame) -> DataFrame:
 
 def _runs_of(runs: DataFrame, flow_id: str | None) -> DataFrame:
     if flow_id is not None:
-        return runs.where(F.col("flow_id") == flow_id)
+        return rows_with_key(runs, "flow_id", flow_id)
     # A one-row frame is safe to broadcast; the semi join keeps the run log's columns.
     return runs.join(F.broadcast(busiest_flow(runs)), "flow_id", "left_semi")
 
@@ -50,12 +51,7 @@ def run_status_lookup(runs: DataFrame, flow_id: str | None = None) -> DataFrame:
 
 def latest_run(runs: DataFrame, flow_id: str | None = None, n: int = 1) -> DataFrame:
     """The ``n`` newest runs of a flow by start time; equal start times put the larger run id first."""
-    return (
-        _runs_of(runs, flow_id)
-        .select(*RUN_COLUMNS)
-        .orderBy(F.col("started_at").desc(), F.col("run_id").desc())
-        .limit(n)
-    )
+    return latest_records(_runs_of(runs, flow_id).select(*RUN_COLUMNS), "started_at", "run_id", n)
 
 
 def run_durations(runs: DataFrame) -> DataFrame:
