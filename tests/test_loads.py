@@ -300,3 +300,11 @@ def test_fingerprints_change_only_for_rewritten_partitions(spark, landing):
     after = loads.partition_fingerprints(spark, table)
     changed = {k for k in before if before[k] != after[k]}
     assert changed == {("green", "2023-02")}
+
+
+def test_count_table_rows_in_one_result(spark, landing):
+    db = scratch_database(spark, "t_counts")
+    loads.bronze_ingest(spark, landing, db, [YELLOW], MONTHS[:2])
+    got = {r.table_name: r.row_count for r in catalog.count_table_rows(
+        spark, ["bronze_yellow_2023_01", "bronze_yellow_2023_02"], db).collect()}
+    assert got == {"bronze_yellow_2023_01": 6, "bronze_yellow_2023_02": 7}

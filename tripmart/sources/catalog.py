@@ -12,8 +12,10 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.feeds import LAYOUT_COLUMNS, MAPPED_COLUMNS, TABLE_PROPERTIES, UNIFIED_SCHEMA, UNIFIED_TABLE
 
@@ -43,6 +45,19 @@ def read_catalog_table(spark: SparkSession, name: str, database: str | None = No
     return spark.table(qualified(database, name) if database else name)
 
 
+def count_table_rows(spark: SparkSession, names: list[str], database: str | None = None) -> DataFrame:
+    """``COUNT(*)`` of each named table in one result (one job, one small aggregate per table)."""
+    parts = [
+        read_catalog_table(spark, n, database).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(n).alias("table_name"), "row_count"
+        )
+        for n in names
+    ]
+    if not parts:
+        return spark.createDataFrame([], "table_name string, row_count bigint")
+    return reduce(lambda a, b: a.unionByName(b), parts)
+
+
 def table_exists(spark: SparkSession, database: str | None, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}" if database else name)
 
