@@ -76,10 +76,13 @@ def apply_change_feed(
     rerun after a stop reuses the staged result, so no change is applied
     twice.
     """
-    if _applied(spark, database, target, change_set):
-        return spark.table(catalog.qualified(database, target))
     target_table = catalog.qualified(database, target)
     stage_name = "staged_" + re.sub(r"\W", "_", f"{target}_{change_set}").lower()
+    if _applied(spark, database, target, change_set):
+        # A stop between logging and clean-up may have left this change set's staging behind.
+        catalog.drop_table(spark, database, stage_name)
+        catalog.drop_table(spark, database, stage_name + "_parts")
+        return spark.table(target_table)
     if not catalog.table_exists(spark, database, stage_name):
         # The partitions a change set touches: bounded by the partition count.
         parts = sorted(tuple(r) for r in changes.select(*LAYOUT_COLUMNS).distinct().collect())
