@@ -70,9 +70,9 @@ CASES = {
     "tip_share_by_payment_type": (revenue.tip_share_by_payment_type_job, revenue.TIP_SHARE_BY_PAYMENT_TYPE_SQL, False),
     "trip_distance_stats": (ridership.trip_distance_stats_job, ridership.TRIP_DISTANCE_STATS_SQL, False),
     "load_events_by_table": (runlog.load_events_by_table_job, runlog.LOAD_EVENTS_BY_TABLE_SQL, False),
-    "cluster_layout": (layout.cluster_layout_job, layout.EXPORT_BY_YEAR_MONTH_SQL, False),
+    "cluster_layout": (layout.cluster_layout_job, unified.UNIFIED_TRIPS_SQL, False),
     "read_category_month": (layout.read_category_month_job, layout.READ_CATEGORY_MONTH_SQL, False),
-    "export_by_year_month": (layout.export_by_year_month_job, layout.EXPORT_BY_YEAR_MONTH_SQL, False),
+    "export_by_year_month": (layout.export_by_year_month_job, unified.UNIFIED_TRIPS_SQL, False),
     "run_status_stream": (run_status.run_status_stream_job, run_status.RUN_STATUS_SQL, False),
 }
 

@@ -55,6 +55,3 @@ def export_by_year_month_job(spark: SparkSession, root: str, out: str | None = N
 READ_CATEGORY_MONTH_SQL = UNIFIED_TRIPS_CTE + """
 SELECT * FROM unified_trips WHERE trip_category = 'yellow' AND source_month = '2023-05'
 """
-
-# Reference SQL: every unified trip (the export read back, or the laid-out table).
-EXPORT_BY_YEAR_MONTH_SQL = UNIFIED_TRIPS_CTE + "SELECT * FROM unified_trips"
