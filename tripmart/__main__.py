@@ -47,6 +47,7 @@ REPORTS = {
     "amount_stats_by_pickup_zone": zones.amount_stats_by_pickup_zone_job,
     "top_pickup_zones": zones.top_pickup_zones_job,
     "borough_flow_matrix": zones.borough_flow_matrix_job,
+    "top_zone_pairs": zones.top_zone_pairs_job,
     "unknown_zone_trips": zones.unknown_zone_trips_job,
     "hvfhv_pay_by_licensee": hvfhv.hvfhv_pay_by_licensee_job,
     "hvfhv_wait_times": hvfhv.hvfhv_wait_times_job,

@@ -95,6 +95,35 @@ def top_pickup_zones(zoned: DataFrame, zones: DataFrame, n: int = 10) -> DataFra
     )
 
 
+def top_zone_pairs(zoned: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` busiest (pickup, drop-off) zone pairs per category and file month, with revenue.
+
+    Ties go to the smaller pickup id, then the smaller drop-off id. Pair
+    counts are bounded by the number of zone pairs, and only the top rows
+    meet the lookup.
+    """
+    pairs = zoned.groupBy("trip_category", "source_month", *ZONE_IDS).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount_sum")
+    )
+    top = top_n_per_group(
+        pairs,
+        ["trip_category", "source_month"],
+        [F.col("trips").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()],
+        n,
+    )
+    names = lookup_side(zones.select("LocationID", "Zone"))
+    pu = names.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("pickup_zone"))
+    do = names.select(F.col("LocationID").alias("DOLocationID"), F.col("Zone").alias("dropoff_zone"))
+    return (
+        top.join(pu, "PULocationID", "left")
+        .join(do, "DOLocationID", "left")
+        .select(
+            "trip_category", "source_month", "rank", "PULocationID", "DOLocationID", "pickup_zone",
+            "dropoff_zone", "trips", "amount_sum",
+        )
+    )
+
+
 def borough_flow_matrix(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips between pickup and drop-off boroughs per category."""
     pairs = zoned.groupBy("trip_category", *ZONE_IDS).agg(F.count(F.lit(1)).alias("trips"))
@@ -149,6 +178,10 @@ def top_pickup_zones_job(spark: SparkSession, root: str) -> DataFrame:
     return top_pickup_zones(_zoned(spark, root), read_zones(spark, root))
 
 
+def top_zone_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    return top_zone_pairs(_zoned(spark, root), read_zones(spark, root))
+
+
 def borough_flow_matrix_job(spark: SparkSession, root: str) -> DataFrame:
     return borough_flow_matrix(_zoned(spark, root), read_zones(spark, root))
 
@@ -218,3 +251,22 @@ SELECT t.trip_category, t.source_month, z.Borough AS dropoff_borough, COUNT(*) A
 FROM zoned_trips t LEFT JOIN taxi_zones z ON z.LocationID = t.DOLocationID
 GROUP BY 1, 2, 3
 """
+
+# Reference SQL: ten busiest zone pairs per category and file month.
+TOP_ZONE_PAIRS_SQL = ZONED_TRIPS_CTE + """
+, pairs AS (
+  SELECT trip_category, source_month, PULocationID, DOLocationID, COUNT(*) AS trips,
+         SUM(total_amount) AS amount_sum
+  FROM zoned_trips GROUP BY 1, 2, 3, 4
+), ranked AS (
+  SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY trip_category, source_month
+                                    ORDER BY trips DESC, PULocationID ASC, DOLocationID ASC) AS INTEGER) AS rank
+  FROM pairs
+)
+SELECT r.trip_category, r.source_month, r.rank, r.PULocationID, r.DOLocationID,
+       p.Zone AS pickup_zone, d.Zone AS dropoff_zone, r.trips, r.amount_sum
+FROM ranked r
+LEFT JOIN taxi_zones p ON p.LocationID = r.PULocationID
+LEFT JOIN taxi_zones d ON d.LocationID = r.DOLocationID
+WHERE r.rank <= 10
+"""
