@@ -71,6 +71,7 @@ CASES = {
     "trip_distance_stats": (ridership.trip_distance_stats_job, ridership.TRIP_DISTANCE_STATS_SQL, False),
     "load_events_by_table": (runlog.load_events_by_table_job, runlog.LOAD_EVENTS_BY_TABLE_SQL, False),
     "top_zone_pairs": (zones.top_zone_pairs_job, zones.TOP_ZONE_PAIRS_SQL, False),
+    "fare_per_mile_by_borough": (zones.fare_per_mile_by_borough_job, zones.FARE_PER_MILE_BY_BOROUGH_SQL, False),
     "cluster_layout": (layout.cluster_layout_job, unified.UNIFIED_TRIPS_SQL, False),
     "read_category_month": (layout.read_category_month_job, layout.READ_CATEGORY_MONTH_SQL, False),
     "export_by_year_month": (layout.export_by_year_month_job, unified.UNIFIED_TRIPS_SQL, False),

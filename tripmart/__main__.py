@@ -48,6 +48,7 @@ REPORTS = {
     "top_pickup_zones": zones.top_pickup_zones_job,
     "borough_flow_matrix": zones.borough_flow_matrix_job,
     "top_zone_pairs": zones.top_zone_pairs_job,
+    "fare_per_mile_by_borough": zones.fare_per_mile_by_borough_job,
     "unknown_zone_trips": zones.unknown_zone_trips_job,
     "hvfhv_pay_by_licensee": hvfhv.hvfhv_pay_by_licensee_job,
     "hvfhv_wait_times": hvfhv.hvfhv_wait_times_job,

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.feeds import feed
+from tripmart.operators.conform import conform_landed, union_all
 from tripmart.operators.lookup import lookup_side
 from tripmart.operators.ranking import top_n_per_group
 from tripmart.plans.unified import ZONED_TRIPS_CTE, unified_trips
-from tripmart.sources.landed import read_zones
+from tripmart.plans.ridership import DISTANCE_COLUMNS
+from tripmart.sources.landed import read_feeds, read_zones
 
 ZONE_IDS = ("PULocationID", "DOLocationID")
 
@@ -70,6 +73,40 @@ def revenue_by_dropoff_borough(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def fare_per_mile_by_borough(tables: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """Revenue per mile by pickup borough, per category and file month.
+
+    Only trips with a positive distance and a non-NULL amount count; the
+    amount is the unified one (base fare for high-volume for-hire trips) and
+    the distance is the feed's own (trip_distance, or trip_miles).
+    """
+    parts = []
+    for name, column in DISTANCE_COLUMNS.items():
+        if name in tables:
+            f = feed(name)
+            parts.append(
+                conform_landed(tables[name], f, keep=("PULocationID", column)).select(
+                    "trip_category",
+                    "source_month",
+                    "PULocationID",
+                    "total_amount",
+                    F.col(column).cast("double").alias("miles"),
+                )
+            )
+    measured = union_all(parts).where((F.col("miles") > 0) & F.col("total_amount").isNotNull())
+    per_zone = measured.groupBy("trip_category", "source_month", "PULocationID").agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount_sum"), F.sum("miles").alias("miles")
+    )
+    boroughs = lookup_side(_zone_attr(zones, "PULocationID", pickup_borough="Borough"))
+    return (
+        per_zone.join(boroughs, "PULocationID", "left")
+        .groupBy("trip_category", "source_month", "pickup_borough")
+        .agg(F.sum("trips").cast("bigint").alias("trips"), F.sum("amount_sum").alias("amount_sum"),
+             F.sum("miles").alias("miles"))
+        .withColumn("fare_per_mile", F.col("amount_sum") / F.col("miles"))
+    )
+
+
 def amount_stats_by_pickup_zone(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per category and pickup zone id over all months, with the zone's names."""
     per_zone = zoned.groupBy("trip_category", "PULocationID").agg(
@@ -170,6 +207,10 @@ def revenue_by_dropoff_borough_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_by_dropoff_borough(_zoned(spark, root), read_zones(spark, root))
 
 
+def fare_per_mile_by_borough_job(spark: SparkSession, root: str) -> DataFrame:
+    return fare_per_mile_by_borough(read_feeds(spark, root), read_zones(spark, root))
+
+
 def amount_stats_by_pickup_zone_job(spark: SparkSession, root: str) -> DataFrame:
     return amount_stats_by_pickup_zone(_zoned(spark, root), read_zones(spark, root))
 
@@ -270,3 +311,23 @@ LEFT JOIN taxi_zones p ON p.LocationID = r.PULocationID
 LEFT JOIN taxi_zones d ON d.LocationID = r.DOLocationID
 WHERE r.rank <= 10
 """
+
+# Reference SQL: revenue per mile by pickup borough.
+FARE_PER_MILE_BY_BOROUGH_SQL = r"""
+WITH m AS (
+  SELECT 'yellow' AS trip_category, regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
+         PULocationID, CAST(total_amount AS DOUBLE) AS amount, CAST(trip_distance AS DOUBLE) AS miles
+  FROM yellow_trips
+  UNION ALL
+  SELECT 'green', regexp_extract(source_file, '(\d{4}-\d{2})', 1), PULocationID,
+         CAST(total_amount AS DOUBLE), CAST(trip_distance AS DOUBLE) FROM green_trips
+  UNION ALL
+  SELECT 'hvfhv', regexp_extract(source_file, '(\d{4}-\d{2})', 1), PULocationID,
+         CAST(base_passenger_fare AS DOUBLE), CAST(trip_miles AS DOUBLE) FROM hvfhv_trips
+)
+SELECT m.trip_category, m.source_month, z.Borough AS pickup_borough, COUNT(*) AS trips,
+       SUM(m.amount) AS amount_sum, SUM(m.miles) AS miles, SUM(m.amount) / SUM(m.miles) AS fare_per_mile
+FROM m LEFT JOIN taxi_zones z ON z.LocationID = m.PULocationID
+WHERE m.miles > 0 AND m.amount IS NOT NULL
+GROUP BY 1, 2, 3
+"""
