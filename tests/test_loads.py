@@ -308,3 +308,10 @@ def test_count_table_rows_in_one_result(spark, landing):
     got = {r.table_name: r.row_count for r in catalog.count_table_rows(
         spark, ["bronze_yellow_2023_01", "bronze_yellow_2023_02"], db).collect()}
     assert got == {"bronze_yellow_2023_01": 6, "bronze_yellow_2023_02": 7}
+
+
+def test_discovery_under_a_root_that_repeats_a_feed_folder_name(spark, tmp_path):
+    root = str(tmp_path / "yellow" / "landing")
+    write_file(spark, root, YELLOW, "2023-01", _rows("yellow", "2023-01", 3))
+    write_file(spark, root, YELLOW, "2023-02", _rows("yellow", "2023-02", 3))
+    assert [ff.month for ff in files.discover(spark, root, [YELLOW])] == ["2023-01", "2023-02"]

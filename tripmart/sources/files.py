@@ -8,6 +8,7 @@ reading any data.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -36,8 +37,9 @@ def landed_names(spark: SparkSession, folder: str) -> set[str]:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     except AnalysisException:
         return set()
-    base = folder.rstrip("/").split("/")[-1]
-    first = F.regexp_extract("path", rf"/{base}/([^/]+)", 1)
+    base = re.escape(folder.rstrip("/").split("/")[-1])
+    # A monthly file is either a file right under the folder or a folder of part files.
+    first = F.regexp_extract("path", rf"/{base}/([^/]+)(?:/[^/]+)?$", 1)
     return {r[0] for r in listing.select(first.alias("name")).distinct().collect() if r[0]}
 
 
