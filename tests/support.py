@@ -34,15 +34,16 @@ def _norm(v):
 
 
 def _key(row):
-    out = []
+    """Sort key pairing rows of the two engines: exact columns first, floats (rounded) last."""
+    exact, approx = [], []
     for v in row:
         if v is None:
-            out.append((0, ""))
+            exact.append((0, ""))
         elif isinstance(v, float):
-            out.append((1, round(v, 6)))
+            approx.append(round(v, 6))
         else:
-            out.append((2, str(v)))
-    return out
+            exact.append((2, str(v)))
+    return exact, approx
 
 
 def _same(a, b, rel=1e-9, abs_=1e-6) -> bool:
