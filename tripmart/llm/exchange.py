@@ -104,8 +104,8 @@ def repeated_places(
     apart (``"mark"``: every place comes doubled, plus one for one place of
     each key). One place met twice, as in repeated rows, is one place.
 
-    With ``hot``, keys met at more places than that come as rows of their own:
-    the key in ``doc_id``, and null places.
+    With ``hot``, keys met at more places than that also come as rows of their
+    own: the key in ``doc_id``, null places, and the first document in ``hot``.
     """
     buckets = bucket_count(df.sparkSession)
 
@@ -144,16 +144,18 @@ def repeated_places(
             if hot is not None:
                 many = np.add.reduceat(count.astype(np.int64), heads) > hot
                 if many.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(key[heads][many].view(np.int64)), pa.nulls(int(many.sum()), pa.list_(pa.int64()))], ["doc_id", "places"])
+                    none = pa.nulls(int(many.sum()), pa.list_(pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array(key[heads][many].view(np.int64)), none, pa.array(doc[heads][many])], ["doc_id", "places", "hot"])
         doc = np.concatenate([doc[hit], x["doc"][known]])
         place = np.concatenate([place[hit], x["place"][known]]).astype(np.int64)
         if first == "mark":
             place = place * 2 + np.concatenate([lead, np.zeros(int(known.sum()), bool)])
         if len(doc):
-            yield by_document(doc, place)
+            found = by_document(doc, place)
+            yield found.append_column("hot", pa.nulls(len(found), pa.int64()))
 
     sent = df.mapInArrow(send, "bucket int, key binary, doc binary, place binary, count binary")
-    return sent.repartitionById(buckets, "bucket").mapInArrow(answer, "doc_id long, places array<long>")
+    return sent.repartitionById(buckets, "bucket").mapInArrow(answer, "doc_id long, places array<long>, hot long")
 
 
 def per_document(places: DataFrame) -> DataFrame:
