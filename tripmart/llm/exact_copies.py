@@ -8,6 +8,8 @@ are met too rarely to burden a task and take the ordinary way.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,26 +74,22 @@ def group_exact_copies(docs: DataFrame, sketch_size: int = SKETCH_SIZE, broadcas
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of every group of equal texts, columns unchanged.
 
-    Which row stays is as in :func:`group_exact_copies`. An id that stands for
-    several rows keeps the first of each of its texts that stay.
+    Which row stays is as in :func:`group_exact_copies`.
     """
     rows = group_exact_copies(docs)
-    per_id = rows.groupBy("doc_id").agg(F.count("*").alias("_rows"), F.sum(F.col("kept").cast("int")).alias("_kept"))
-    per_id = per_id.withColumnRenamed("doc_id", "_id")
-    marked = docs.join(per_id.where("_kept < _rows or _rows > 1"), docs.doc_id.eqNullSafe(F.col("_id")), "left")
-    simple = marked.where("_rows is null").select(docs.columns)
-    shared = marked.where("_kept > 0").select(docs.columns)  # ids given to several rows
-    kept = rows.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
-    digest = F.sha2(without_white_space(F.coalesce("text", F.lit(""))), 256)
-    order = Window.partitionBy("doc_id", "_digest").orderBy(F.desc(F.char_length("text")))
-    shared = (
-        shared.withColumn("_digest", digest)
-        .join(kept.withColumnRenamed("_digest", "_kept_digest"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_kept_digest")), "left_semi")
-        .withColumn("_nth", F.row_number().over(order))
-        .where("_nth = 1")
-        .select(docs.columns)
-    )
-    return simple.unionByName(shared)
+    ids = rows.groupBy(F.col("doc_id").alias("id")).agg(F.max("kept").alias("stays"), F.count("*").alias("rows"))
+    gone, shared = ids.where("not stays"), ids.where("stays and rows > 1")
+    if shared.isEmpty():
+        return docs.join(gone, docs.doc_id.eqNullSafe(gone.id), "left_anti")
+    # Some ids stand for several rows, so theirs are told apart by text.
+    single = ids.where("stays and rows = 1")
+    out = docs.join(single, docs.doc_id.eqNullSafe(single.id), "left_semi")
+    digest = f"digest_{uuid.uuid4().hex}"
+    several = docs.join(shared, docs.doc_id.eqNullSafe(shared.id), "left_semi")
+    several = several.withColumn(digest, F.sha2(without_white_space(F.coalesce("text", F.lit(""))), 256))
+    kept = rows.where("kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("kept_digest"))
+    several = several.join(kept, several.doc_id.eqNullSafe(kept.id) & (several[digest] == kept.kept_digest), "left_semi")
+    return out.unionByName(several.dropDuplicates(["doc_id", digest]).drop(digest))
 
 
 def exact_copies_job(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ TRAINING_ROWS = 5_000
 
 FEATURES = 1 << 16
 UNKNOWN = "und"
+_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _features(column: pa.Array):
@@ -75,6 +76,28 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[list[str], np
     return langs, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
+def _score(texts: pa.Array, langs: list[str], columns: list[np.ndarray]) -> tuple[list[str], list[float]]:
+    best: list[str] = []
+    probability: list[float] = []
+    for first, hashes, begins in _features(texts):
+        filled = np.flatnonzero(np.diff(begins))
+        likely = np.zeros((len(begins) - 1, max(1, len(langs))))
+        for i, column in enumerate(columns):
+            if len(filled):
+                likely[filled, i] = np.add.reduceat(sum(column[h] for h in hashes), begins[filled], dtype=np.float64)
+        top = likely.argmax(axis=1)
+        sure = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
+        for row in range(len(begins) - 1):
+            known = bool(langs) and _LETTER.search(texts[first + row].as_py()) is not None
+            best.append(langs[top[row]] if known else UNKNOWN)
+            probability.append(float(sure[row]) if known else 0.0)
+    return best, probability
+
+
+def _share(spark: SparkSession, table: np.ndarray):
+    return spark.sparkContext.broadcast([np.ascontiguousarray(column) for column in table.T])
+
+
 def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     """Per row: (doc_id, lang_pred, score); ``score`` is the probability of the predicted language.
 
@@ -82,31 +105,29 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
     with score 0, as is every text if the model knows no language.
     """
     langs, table = model
-    shared = docs.sparkSession.sparkContext.broadcast([np.ascontiguousarray(column) for column in table.T])
-    letter = re.compile(r"[^\W\d_]")
+    shared = _share(docs.sparkSession, table)
 
     def score(batches):
         for batch in batches:
-            best, probability = [], []
-            texts = batch.column("text")
-            for first, hashes, begins in _features(texts):
-                filled = np.flatnonzero(np.diff(begins))
-                likely = np.zeros((len(begins) - 1, len(langs)))
-                for i, column in enumerate(shared.value):
-                    if len(filled):
-                        likely[filled, i] = np.add.reduceat(sum(column[h] for h in hashes), begins[filled], dtype=np.float64)
-                if langs:
-                    top = likely.argmax(axis=1)
-                    sure = 1 / np.exp(likely - likely.max(axis=1, keepdims=True)).sum(axis=1)
-                for row in range(len(begins) - 1):
-                    known = bool(langs) and letter.search(texts[first + row].as_py()) is not None
-                    best.append(langs[top[row]] if known else UNKNOWN)
-                    probability.append(float(sure[row]) if known else 0.0)
+            best, probability = _score(batch.column("text"), langs, shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(best, pa.string()), pa.array(probability, pa.float64())], ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(score, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: tuple[list[str], np.ndarray], least: float = 0.5) -> DataFrame:
+    """``docs`` whose language is known with at least that probability, columns unchanged."""
+    langs, table = model
+    shared = _share(docs.sparkSession, table)
+
+    def keep(batches):
+        for batch in batches:
+            best, probability = _score(batch.column("text").fill_null(""), langs, shared.value)
+            yield batch.filter(pa.array([b != UNKNOWN and p >= least for b, p in zip(best, probability)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def is_held_out(doc_id: Column) -> Column:
     """A fixed quarter of all ids, never learnt from."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
