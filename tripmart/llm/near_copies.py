@@ -26,7 +26,7 @@ SHINGLE = 5
 SIMILARITY = 75
 """Per cent of the shingles of either text that both have."""
 
-SPARE = 5
+SPARE = 15
 """Per cent of a text's shingles compared beyond those needed; texts that match in less than that are no candidates."""
 
 GROUP_LIMIT = 200_000
@@ -171,7 +171,7 @@ def group_links(elements: np.ndarray, begins: np.ndarray, similarity: int = SIMI
 
 
 def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[int, int]) -> DataFrame:
-    """(doc_id, places): for every candidate the first documents of the shingles it shares."""
+    """(doc_id, places): for every candidate the first document of each shingle it shares."""
     buckets = exchange.bucket_count(marked.sparkSession)
     hot_keys = np.array(sorted(hot), np.uint64)
     hot_first = np.array([hot[k] for k in sorted(hot)], np.int64)
@@ -202,22 +202,32 @@ def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[
     def answer(batches):
         x = exchange.unpack(batches, key="u8", doc="i8", known="?", first="i8")
         order = np.lexsort((x["doc"], x["key"], x["known"]))
+        order = order[exchange.changed(x["doc"][order], x["key"][order])]  # repeated rows count once
         key, doc, known, first = (x[n][order] for n in ("key", "doc", "known", "first"))
         if len(key):
             heads = np.flatnonzero(exchange.changed(key, known))
             sizes = np.diff(np.append(heads, len(key)))
             first = np.where(known, first, np.repeat(doc[heads], sizes))
             met = known | np.repeat(sizes > 1, sizes)
-            doc, first = doc[met], first[met]
-            order = np.lexsort((first, doc))
-            order = order[exchange.changed(doc[order], first[order])]
-            if len(order):
-                yield exchange.by_document(doc[order], first[order])
+            if met.any():
+                yield exchange.by_document(doc[met], first[met])
 
     fields = "bucket int, key binary, doc binary, known binary, first binary"
     return marked.mapInArrow(send, fields).repartitionById(buckets, "bucket").mapInArrow(answer, "doc_id long, places array<long>")
 
 
+def _needed(points: np.ndarray, spare: int) -> list[int]:
+    """The meeting points a document must go to.
+
+    Similar documents share at least ``spare`` of these shingles. If each of
+    two leaves out points that stand for less than half as many, one they
+    share is left.
+    """
+    point, count = np.unique(points, return_counts=True)
+    order = np.argsort(count, kind="stable")
+    return point[order[2 * np.cumsum(count[order]) >= spare]].tolist()
+
+
 def _links(marked: DataFrame, shingle: int, similarity: int) -> DataFrame:
     """(a, b): enough links to connect whatever similar documents meet at a common first document."""
     buckets = exchange.bucket_count(marked.sparkSession)
@@ -230,7 +240,7 @@ def _links(marked: DataFrame, shingle: int, similarity: int) -> DataFrame:
             for first, gram, begins in _shingle_sets(batch.column("text"), shingle):
                 for i in range(len(begins) - 1):
                     content = gram[begins[i] : begins[i + 1]].tobytes()
-                    for point in set(points[edges[first + i] : edges[first + i + 1]].tolist()):
+                    for point in _needed(points[edges[first + i] : edges[first + i + 1]], int(_spare(len(content) // 8 * similarity // 100))):
                         out.append((int(exchange.spread(np.array([point]))[0] % np.uint64(buckets)), point, int(ids[first + i]), content))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["bucket", "point", "doc", "content"])
