@@ -117,12 +117,12 @@ def _agreeing_windows(left: np.ndarray, span: np.ndarray, before: np.ndarray, af
 
 
 def repeated_runs(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, group_limit: int = GROUP_LIMIT) -> DataFrame:
-    """(doc_id, places): runs of starts of windows that also start elsewhere, packed."""
+    """(doc_id, places): runs of starts of windows that also start elsewhere, each as one number."""
     texts = exchange.text_column(docs)
     buckets = exchange.bucket_count(docs.sparkSession)
     marks = exchange.stored(exchange.repeated_places(texts, _anchors_and_surroundings(window, anchor), first="mark", hot=group_limit))
     # Each of these stands for more than group_limit places, so there are few.
-    hot = np.array(sorted(r[0] for r in marks.where(F.col("places").isNull()).select("doc_id").distinct().collect()), np.int64).view(np.uint64)
+    hot = np.array(sorted(r[0] for r in marks.where("hot_key is not null").select("hot_key").distinct().collect()), np.int64).view(np.uint64)
     marked = texts.join(exchange.per_document(marks), "doc_id")
     reach = window - anchor
 
@@ -160,7 +160,7 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, g
             settled.append(batch.filter(pa.compute.invert(compared)))
         x = exchange.unpack(settled, doc="i8", run="i8")
         if len(x["doc"]):
-            yield exchange.by_document(x["doc"], x["run"])
+            yield exchange.for_documents(x["doc"], x["run"], buckets)
         x = exchange.unpack(opened, doc="i8", run="i8", key="u8", left="i4", again="?", bytes="u1")
         low, span = x["run"] >> _BITS, x["run"] & ((1 << _BITS) - 1)
         begin = np.concatenate([[0], np.cumsum(span + window)])[:-1].astype(np.int64)
@@ -183,10 +183,10 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, g
         row, near = np.nonzero(edge == 1)
         far = np.nonzero(edge == -1)[1]  # one past the farthest distance
         if len(row):
-            yield exchange.by_document(doc[row], _packed_runs(low[row] + left[row] - far + 1, far - near))
+            yield exchange.for_documents(doc[row], _packed_runs(low[row] + left[row] - far + 1, far - near), buckets)
 
     fields = "bucket int, doc binary, run binary, key binary, left binary, again binary, bytes binary"
-    runs = marked.mapInArrow(send, fields).repartitionById(buckets, "bucket").mapInArrow(compare, "doc_id long, places array<long>")
+    runs = marked.mapInArrow(send, fields).repartitionById(buckets, "bucket").mapInArrow(compare, exchange.PLACES)
     if len(hot):
 
         def hot_windows(batch: pa.RecordBatch):
@@ -199,8 +199,8 @@ def repeated_runs(docs: DataFrame, window: int = WINDOW, anchor: int = ANCHOR, g
                 found.append((run["whole"][start], ids[first + row], start - offsets[row]))
             return exchange.joined(found)
 
-        single = exchange.repeated_places(marked, hot_windows)
-        runs = runs.unionByName(single.select("doc_id", F.transform("places", lambda p: F.shiftleft(p, _BITS)).alias("places")))
+        single = exchange.repeated_places(marked, hot_windows, shift=_BITS)  # runs of one window
+        runs = runs.unionByName(single.select("bucket", "doc", "place"))
     return exchange.per_document(runs)
 
 

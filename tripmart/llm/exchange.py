@@ -90,13 +90,25 @@ def spread(doc: np.ndarray) -> np.ndarray:
     return (doc.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)
 
 
+PLACES = "bucket int, doc binary, place binary"
+_ANSWER = ["bucket", "doc", "place", "hot_key", "hot_doc"]
+
+
+def for_documents(doc: np.ndarray, place: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Places packed by document, for :func:`per_document`."""
+    order = np.lexsort((place, doc))
+    doc, place = doc[order], place[order]
+    return pack((spread(doc) % np.uint64(buckets)).astype(np.int32), buckets, doc=doc, place=place.astype(np.int64))
+
+
 def repeated_places(
     df: DataFrame,
     occurrences: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]],
     first: str = "keep",
     hot: int | None = None,
+    shift: int = 0,
 ) -> DataFrame:
-    """Places whose key occurs at more than one place: (doc_id, places), several rows per document.
+    """Places whose key occurs at more than one place, packed; :func:`per_document` unpacks them.
 
     ``occurrences`` gives the keys, document ids and places in a batch of
     ``df``. The earliest place of a key (smallest document id, then smallest
@@ -104,8 +116,9 @@ def repeated_places(
     apart (``"mark"``: every place comes doubled, plus one for one place of
     each key). One place met twice, as in repeated rows, is one place.
 
-    With ``hot``, keys met at more places than that also come as rows of their
-    own: the key in ``doc_id``, null places, and the first document in ``hot``.
+    Places are shifted left by ``shift`` bits. With ``hot``, keys met at more
+    places than that also come as rows of their own: (hot_key, hot_doc), the
+    latter being the first document.
     """
     buckets = bucket_count(df.sparkSession)
 
@@ -144,23 +157,31 @@ def repeated_places(
             if hot is not None:
                 many = np.add.reduceat(count.astype(np.int64), heads) > hot
                 if many.any():
-                    none = pa.nulls(int(many.sum()), pa.list_(pa.int64()))
-                    yield pa.RecordBatch.from_arrays([pa.array(key[heads][many].view(np.int64)), none, pa.array(doc[heads][many])], ["doc_id", "places", "hot"])
+                    none = [pa.nulls(int(many.sum()), kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
+                    yield pa.RecordBatch.from_arrays([*none, pa.array(key[heads][many].view(np.int64)), pa.array(doc[heads][many])], _ANSWER)
         doc = np.concatenate([doc[hit], x["doc"][known]])
         place = np.concatenate([place[hit], x["place"][known]]).astype(np.int64)
         if first == "mark":
             place = place * 2 + np.concatenate([lead, np.zeros(int(known.sum()), bool)])
         if len(doc):
-            found = by_document(doc, place)
-            yield found.append_column("hot", pa.nulls(len(found), pa.int64()))
+            found = for_documents(doc, place << shift, buckets)
+            none = pa.nulls(len(found), pa.int64())
+            yield pa.RecordBatch.from_arrays([*found.columns, none, none], _ANSWER)
 
     sent = df.mapInArrow(send, "bucket int, key binary, doc binary, place binary, count binary")
-    return sent.repartitionById(buckets, "bucket").mapInArrow(answer, "doc_id long, places array<long>, hot long")
+    return sent.repartitionById(buckets, "bucket").mapInArrow(answer, f"{PLACES}, hot_key long, hot_doc long")
 
 
 def per_document(places: DataFrame) -> DataFrame:
-    """All places of a document in one row; their number is bounded by the document's length."""
-    return places.where(F.col("places").isNotNull()).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    """(doc_id, places): all places of a document in one row, bounded by its length."""
+
+    def collect(batches):
+        x = unpack(batches, doc="i8", place="i8")
+        if len(x["doc"]):
+            yield by_document(x["doc"], x["place"])
+
+    packed = places.where("bucket is not null").select("bucket", "doc", "place")
+    return packed.repartitionById(bucket_count(places.sparkSession), "bucket").mapInArrow(collect, "doc_id long, places array<long>")
 
 
 def stored(df: DataFrame) -> DataFrame:

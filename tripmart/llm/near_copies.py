@@ -171,7 +171,7 @@ def group_links(elements: np.ndarray, begins: np.ndarray, similarity: int = SIMI
 
 
 def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[int, int]) -> DataFrame:
-    """(doc_id, places): for every candidate the first document of each shingle it shares."""
+    """For every candidate the first document of each shingle it shares, packed as places."""
     buckets = exchange.bucket_count(marked.sparkSession)
     hot_keys = np.array(sorted(hot), np.uint64)
     hot_first = np.array([hot[k] for k in sorted(hot)], np.int64)
@@ -210,10 +210,10 @@ def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[
             first = np.where(known, first, np.repeat(doc[heads], sizes))
             met = known | np.repeat(sizes > 1, sizes)
             if met.any():
-                yield exchange.by_document(doc[met], first[met])
+                yield exchange.for_documents(doc[met], first[met], buckets)
 
     fields = "bucket int, key binary, doc binary, known binary, first binary"
-    return marked.mapInArrow(send, fields).repartitionById(buckets, "bucket").mapInArrow(answer, "doc_id long, places array<long>")
+    return marked.mapInArrow(send, fields).repartitionById(buckets, "bucket").mapInArrow(answer, exchange.PLACES)
 
 
 def _needed(points: np.ndarray, spare: int) -> list[int]:
@@ -285,7 +285,7 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
     single = texts.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     shared = exchange.stored(exchange.repeated_places(single, _least_shingles(shingle, similarity), hot=GROUP_LIMIT))
     # Each stands for more than GROUP_LIMIT documents, so there are few.
-    hot = {r["doc_id"] % 2**64: r["hot"] for r in shared.where("hot is not null").collect()}
+    hot = {r["hot_key"] % 2**64: r["hot_doc"] for r in shared.where("hot_key is not null").collect()}
     points = _meeting_points(single.join(exchange.per_document(shared), "doc_id"), shingle, similarity, hot)
     links = _links(single.join(exchange.per_document(points), "doc_id"), shingle, similarity)
     component = connected_components(links)
