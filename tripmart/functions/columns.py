@@ -51,10 +51,14 @@ def previous_month(month: ColumnOrName) -> Column:
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in minutes with fractions, on wall-clock values.
 
-    ``timestamp_diff`` on zone-less timestamps ignores the session time zone,
-    so a daylight-saving change never adds or removes an hour.
+    The difference of zone-less timestamps is taken apart into its fields,
+    which no session time zone affects, so a daylight-saving change never adds
+    or removes an hour.
     """
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    passed = _col(end) - _col(start)
+    day, hour, minute, second = (F.extract(F.lit(field), passed) for field in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    micros = ((day.cast("long") * 24 + hour) * 60 + minute) * 60_000_000 + (second * 1_000_000).cast("long")
+    return micros / F.lit(60_000_000.0)
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
