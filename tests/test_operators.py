@@ -6,7 +6,6 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tripmart.operators.lookup import has_at_most, join_lookup
 from tripmart.operators.ranking import top_n_per_group
 from tripmart.operators.sequence import with_next
 
@@ -35,14 +34,39 @@ def test_top_n_breaks_ties_and_keeps_small_groups(spark):
     assert sorted((r.grp, r.rank, r.id) for r in got.collect()) == [("g", 1, 3), ("g", 2, 1), ("h", 1, 9)]
 
 
-def test_lookup_join_with_and_without_broadcast(spark):
-    facts = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z"), (7, "w")], "id int, v string")
-    lookup = spark.createDataFrame([(1, "one"), (2, "two"), (3, "three")], "id int, name string")
-    assert has_at_most(lookup, 3) and not has_at_most(lookup, 2)
-    small = sorted(map(tuple, join_lookup(facts, lookup, "id", max_broadcast_rows=10).collect()), key=repr)
-    large = sorted(map(tuple, join_lookup(facts, lookup, "id", max_broadcast_rows=1).collect()), key=repr)
-    assert small == large
-    assert len(small) == 4
+def test_minutes_do_not_depend_on_the_session_time_zone(spark):
+    from tripmart.functions import minutes_between
+
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2023-03-12 02:30:00' AS a, TIMESTAMP_NTZ'2023-03-12 03:10:00.5' AS b")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            there, back = df.select(minutes_between("a", "b"), minutes_between("b", "a")).first()
+            assert abs(there - 40 - 0.5 / 60) < 1e-9 and there == -back
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_table_landed_again_shows_its_new_column(spark, tmp_path):
+    from tripmart.sources.landed import read_table
+
+    path = str(tmp_path / "t.parquet")
+    spark.range(3).write.parquet(path)
+    assert read_table(spark, str(tmp_path), "t").columns == ["id"]
+    spark.range(3).selectExpr("id", "id AS more").write.mode("overwrite").parquet(path)
+    assert read_table(spark, str(tmp_path), "t").columns == ["id", "more"]
+
+
+def test_event_filters_reach_the_files(spark, data_dir):
+    import os
+
+    from tripmart.plans import runlog
+
+    root = os.path.join(data_dir, "sf0.001")
+    for job in (runlog.table_refresh_history_job, runlog.error_rate_by_table_job, runlog.load_events_by_table_job):
+        plan = job(spark, root)._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [IsNotNull(" in plan
 
 
 def test_codes_are_trimmed_of_any_white_space_and_upper_cased(spark):

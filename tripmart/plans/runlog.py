@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import first_line, seconds_between
-from tripmart.operators.lookup import lookup_side
 from tripmart.operators.ranking import max_by_struct
 from tripmart.operators.records import latest_records, rows_with_key
 from tripmart.operators.sequence import with_next
@@ -69,16 +68,22 @@ def run_durations(runs: DataFrame) -> DataFrame:
 def failed_run_errors(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Error events with a table name from failed runs, with the message's first line."""
     failed = runs.where(F.col("state") == "FAILED").select("run_id", "started_at")
-    errors = dedup_events(events).where((F.col("level") == "ERROR") & F.col("table_name").isNotNull())
-    return errors.join(lookup_side(failed), "run_id", "inner").select(
-        "event_id", "run_id", "flow_id", "table_name", "started_at", "ts", first_line("message").alias("error_line")
+    errors = (
+        events.where((F.col("level") == "ERROR") & F.col("table_name").isNotNull())
+        .select("event_id", "run_id", "flow_id", "table_name", "ts", first_line("message").alias("error_line"))
+        .distinct()  # re-deliveries are identical rows
+    )
+    return errors.join(failed, "run_id", "inner").select(
+        "event_id", "run_id", "flow_id", "table_name", "started_at", "ts", "error_line"
     )
 
 
 def table_refresh_history(events: DataFrame) -> DataFrame:
     """Per written table: writes, last write time, rows of that write, rows over all writes."""
-    writes = dedup_events(events).where(
-        (F.col("level") == "METRICS") & F.col("table_name").isNotNull() & F.col("rows_written").isNotNull()
+    writes = (
+        events.where((F.col("level") == "METRICS") & F.col("table_name").isNotNull() & F.col("rows_written").isNotNull())
+        .select("event_id", "table_name", "ts", "rows_written")
+        .distinct()  # re-deliveries are identical rows
     )
     return (
         writes.groupBy("table_name")
@@ -99,10 +104,9 @@ def table_refresh_history(events: DataFrame) -> DataFrame:
 
 def open_runs(runs: DataFrame, events: DataFrame) -> DataFrame:
     """Runs never closed, with how many events they logged and when the last one was."""
-    per_run = dedup_events(events).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_event_at")
-    )
     still_open = runs.where(F.col("ended_at").isNull()).select("run_id", "flow_id", "started_at", "state")
+    theirs = events.select("run_id", "event_id", "ts").join(still_open.select("run_id"), "run_id", "left_semi")
+    per_run = theirs.distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("events"), F.max("ts").alias("last_event_at"))
     return still_open.join(per_run, "run_id", "left").select(
         "run_id",
         "flow_id",
@@ -146,13 +150,15 @@ def _is_attempt(message: Column) -> Column:
 
 def error_rate_by_table(events: DataFrame) -> DataFrame:
     """Load attempts, failures and failure rate per table over all runs."""
-    progress = dedup_events(events).where(
-        F.col("table_name").isNotNull() & (F.col("event_type") == "flow_progress")
+    progress = (
+        events.where(F.col("table_name").isNotNull() & (F.col("event_type") == "flow_progress"))
+        .select("event_id", "table_name", "level", _is_attempt(F.col("message")).alias("attempt"))
+        .distinct()  # re-deliveries are identical rows
     )
     return (
         progress.groupBy("table_name")
         .agg(
-            F.count_if(_is_attempt(F.col("message"))).alias("attempts"),
+            F.count_if("attempt").alias("attempts"),
             F.count_if(F.col("level") == "ERROR").alias("failures"),
         )
         .where(F.col("attempts") > 0)
@@ -162,7 +168,7 @@ def error_rate_by_table(events: DataFrame) -> DataFrame:
 
 def load_events_by_table(events: DataFrame, table_name: str = "silver_unified_trips") -> DataFrame:
     """Every event of one table across all runs, each once, with all columns."""
-    return dedup_events(events).where(F.col("table_name") == table_name)
+    return events.where(F.col("table_name") == table_name).distinct()
 
 
 def load_events_by_table_job(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tripmart.feeds import feed
 from tripmart.operators.conform import conform_landed, union_all
-from tripmart.operators.lookup import lookup_side
 from tripmart.operators.ranking import top_n_per_group
 from tripmart.plans.unified import ZONED_TRIPS_CTE, unified_trips
 from tripmart.plans.ridership import DISTANCE_COLUMNS
@@ -34,7 +33,7 @@ def amount_stats_by_pickup_borough(zoned: DataFrame, zones: DataFrame) -> DataFr
         F.sum("total_amount").alias("amount_sum"),
         F.count("total_amount").alias("priced"),
     )
-    boroughs = lookup_side(_zone_attr(zones, "PULocationID", pickup_borough="Borough"))
+    boroughs = _zone_attr(zones, "PULocationID", pickup_borough="Borough")
     return (
         per_zone.join(boroughs, "PULocationID", "left")
         .groupBy("trip_category", "source_month", "pickup_borough")
@@ -57,7 +56,7 @@ def revenue_by_dropoff_borough(zoned: DataFrame, zones: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("amount_sum"),
         F.count("total_amount").alias("priced"),
     )
-    boroughs = lookup_side(_zone_attr(zones, "DOLocationID", dropoff_borough="Borough"))
+    boroughs = _zone_attr(zones, "DOLocationID", dropoff_borough="Borough")
     return (
         per_zone.join(boroughs, "DOLocationID", "left")
         .groupBy("trip_category", "source_month", "dropoff_borough")
@@ -97,7 +96,7 @@ def fare_per_mile_by_borough(tables: dict[str, DataFrame], zones: DataFrame) ->
     per_zone = measured.groupBy("trip_category", "source_month", "PULocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("amount_sum"), F.sum("miles").alias("miles")
     )
-    boroughs = lookup_side(_zone_attr(zones, "PULocationID", pickup_borough="Borough"))
+    boroughs = _zone_attr(zones, "PULocationID", pickup_borough="Borough")
     return (
         per_zone.join(boroughs, "PULocationID", "left")
         .groupBy("trip_category", "source_month", "pickup_borough")
@@ -114,7 +113,7 @@ def amount_stats_by_pickup_zone(zoned: DataFrame, zones: DataFrame) -> DataFrame
         F.sum("total_amount").alias("amount_sum"),
         F.avg("total_amount").alias("amount_avg"),
     )
-    names = lookup_side(_zone_attr(zones, "PULocationID", zone="Zone", borough="Borough"))
+    names = _zone_attr(zones, "PULocationID", zone="Zone", borough="Borough")
     return per_zone.join(names, "PULocationID", "left").select(
         "trip_category", "PULocationID", "zone", "borough", "trips", "amount_sum", "amount_avg"
     )
@@ -126,7 +125,7 @@ def top_pickup_zones(zoned: DataFrame, zones: DataFrame, n: int = 10) -> DataFra
     top = top_n_per_group(
         counts, ["trip_category", "source_month"], [F.col("trips").desc(), F.col("PULocationID").asc()], n
     )
-    names = lookup_side(_zone_attr(zones, "PULocationID", zone="Zone"))
+    names = _zone_attr(zones, "PULocationID", zone="Zone")
     return top.join(names, "PULocationID", "left").select(
         "trip_category", "source_month", "rank", "PULocationID", "zone", "trips"
     )
@@ -148,7 +147,7 @@ def top_zone_pairs(zoned: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame
         [F.col("trips").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()],
         n,
     )
-    names = lookup_side(zones.select("LocationID", "Zone"))
+    names = zones.select("LocationID", "Zone")
     pu = names.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("pickup_zone"))
     do = names.select(F.col("LocationID").alias("DOLocationID"), F.col("Zone").alias("dropoff_zone"))
     return (
@@ -164,7 +163,7 @@ def top_zone_pairs(zoned: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame
 def borough_flow_matrix(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips between pickup and drop-off boroughs per category."""
     pairs = zoned.groupBy("trip_category", *ZONE_IDS).agg(F.count(F.lit(1)).alias("trips"))
-    small = lookup_side(zones.select("LocationID", "Borough"))
+    small = zones.select("LocationID", "Borough")
     pu = small.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pickup_borough"))
     do = small.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("dropoff_borough"))
     return (
@@ -178,7 +177,7 @@ def borough_flow_matrix(zoned: DataFrame, zones: DataFrame) -> DataFrame:
 def unknown_zone_trips(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips whose pickup or drop-off id is NULL or missing from the lookup, per category and file month."""
     pairs = zoned.groupBy("trip_category", "source_month", *ZONE_IDS).agg(F.count(F.lit(1)).alias("trips"))
-    known = lookup_side(zones.select("LocationID"))  # ids are unique in the lookup
+    known = zones.select("LocationID")  # ids are unique in the lookup
     pu = known.select(F.col("LocationID").alias("PULocationID"), F.lit(True).alias("pu_known"))
     do = known.select(F.col("LocationID").alias("DOLocationID"), F.lit(True).alias("do_known"))
     flagged = pairs.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")

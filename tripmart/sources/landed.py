@@ -11,29 +11,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripmart.feeds import FEEDS, LANDED_TABLES, SOURCE_FILE, Feed, feed
 
 
-_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One landed table by name.
-
-    A landed table does not change once it has landed, so its schema is
-    inferred once per session and path and then declared on later reads;
-    inference costs a Spark job per read, declaring costs nothing.
-    """
-    path = f"{root.rstrip('/')}/{name}.parquet"
-    key = (spark.sparkContext.applicationId, path)
-    schema = _SCHEMAS.get(key)
-    if schema is None:
-        df = spark.read.parquet(path)
-        _SCHEMAS[key] = df.schema
-        return df
-    return spark.read.schema(schema).parquet(path)
+    """One landed table by name, in the layout it has now."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
 def read_feed(
