@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.builders import LAYOUTS, feed_row, write_file
-from tripmart.feeds import GREEN, HVFHV, YELLOW, months_between
+from tripmart.feeds import GREEN, HVFHV, YELLOW, Feed, months_between
 from tripmart.plans import loads
 from tripmart.sources import catalog, files
 from tripmart.sources.workspace import scratch_database
@@ -286,18 +286,18 @@ def test_add_month_after_a_stop_half_way(spark, landing):
     table = catalog.ensure_unified_table(spark, db)
     # a first attempt that stopped after loading one feed's file of the month
     (first,) = [ff for ff in files.discover(spark, landing, [GREEN]) if ff.month == MONTHS[2]]
-    loads.load_file(spark, first, db, table)
+    loads.load_files(spark, [first], db, table)
     done = loads.add_month(spark, landing, db, MONTHS[2])
     assert _bag(done) == _bag(_expected(spark, landing))
 
 
-def test_fingerprints_change_only_for_rewritten_partitions(spark, landing):
+def test_only_rewritten_partitions_move(spark, landing):
     db = scratch_database(spark, "t_fp")
     loads.build_unified_trips(spark, landing, db)
     table = f"`{db}`.`silver_unified_trips`"
-    before = loads.partition_fingerprints(spark, table)
+    before = catalog.partition_folders(spark, table)
     loads.add_month(spark, landing, db, "2023-02", [GREEN])
-    after = loads.partition_fingerprints(spark, table)
+    after = catalog.partition_folders(spark, table)
     changed = {k for k in before if before[k] != after[k]}
     assert changed == {("green", "2023-02")}
 
@@ -315,3 +315,38 @@ def test_discovery_under_a_root_that_repeats_a_feed_folder_name(spark, tmp_path)
     write_file(spark, root, YELLOW, "2023-01", _rows("yellow", "2023-01", 3))
     write_file(spark, root, YELLOW, "2023-02", _rows("yellow", "2023-02", 3))
     assert [ff.month for ff in files.discover(spark, root, [YELLOW])] == ["2023-01", "2023-02"]
+
+
+def test_column_names_match_regardless_of_case(spark, tmp_path):
+    root, db = str(tmp_path / "landing"), scratch_database(spark, "t_case")
+    write_file(spark, root, YELLOW, "2023-01", _rows("yellow", "2023-01", 3))
+    other_case = spark.read.parquet(YELLOW.file_path(root, "2023-01")).withColumnRenamed("VendorID", "vendorid")
+    other_case.write.parquet(YELLOW.file_path(root, "2023-02"))
+    problems, table = loads.isolate_bad_layout(spark, root, db, [YELLOW])
+    assert problems.count() == 0
+    assert {r.source_month: r["count"] for r in table.groupBy("source_month").count().collect()} == {
+        "2023-01": 4, "2023-02": 4}
+
+
+def test_feed_names_with_underscores_reconcile_and_refresh(spark, tmp_path):
+    root, db = str(tmp_path / "landing"), scratch_database(spark, "t_for_hire")
+    for_hire = Feed("for_hire", "for_hire", "for_hire", YELLOW.mapping)
+    write_file(spark, root, for_hire, "2023-01", _rows("yellow", "2023-01", 3), LAYOUTS["yellow"])
+    write_file(spark, root, YELLOW, "2023-01", _rows("yellow", "2023-01", 2))
+    loads.add_feed(spark, root, db, for_hire)
+    assert [tuple(r) for r in loads.reconcile_counts(spark, db).collect()] == [("for_hire", "2023-01", 4, 4, True)]
+    loads.full_refresh(spark, root, db, [YELLOW])
+    assert [name for name, _, _ in catalog.raw_tables(spark, db)] == ["bronze_yellow_2023_01"]
+
+
+def test_replacing_the_unified_table_ignores_the_overwrite_mode_of_the_session(spark, landing):
+    db = scratch_database(spark, "t_mode")
+    stored = loads.build_unified_trips(spark, landing, db)
+    table = catalog.qualified(db, "silver_unified_trips")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        catalog.overwrite_unified(stored.where("source_month = '2023-02'"), table)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+    assert _bag(spark.table(table)) == _bag(_expected(spark, landing).where("source_month = '2023-02'"))

@@ -24,9 +24,7 @@ CHANGE_TYPE = "_change_type"
 
 def snapshot(df: DataFrame, database: str | None, name: str) -> DataFrame:
     """Write ``df`` as a table and return the stored copy; cuts lineage and survives executor loss."""
-    table = catalog.qualified(database, name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-    return df.sparkSession.table(table)
+    return df.sparkSession.table(catalog.store_table(df, database, name))
 
 
 def change_feed(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -43,6 +41,8 @@ def write_change_feed(
     return snapshot(change_feed(kept, after), database, name)
 
 
+STAGED_SCHEMA = "trip_category string, source_month string, folder string"
+
 APPLIED_LOG = "applied_change_sets"
 APPLIED_SCHEMA = T.StructType(
     [
@@ -70,18 +70,17 @@ def apply_change_feed(
     """Merge a change set into a partitioned downstream copy of the unified table, in place.
 
     Only partitions the change set touches are rewritten. The merged
-    partitions are first staged as a table named after the change set, then
-    copied over the target partition by partition, then the change set is
-    logged. A second application of a logged change set changes nothing; a
-    rerun after a stop reuses the staged result, so no change is applied
-    twice.
+    partitions are written beside the current ones, and where they are is
+    stored in a small table named after the change set. Then each partition is
+    pointed at its new rows and the change set is logged. A second application
+    of a logged change set changes nothing; a rerun after a stop goes on from
+    the stored list, so no change is applied twice.
     """
     target_table = catalog.qualified(database, target)
     stage_name = "staged_" + re.sub(r"\W", "_", f"{target}_{change_set}").lower()
     if _applied(spark, database, target, change_set):
-        # A stop between logging and clean-up may have left this change set's staging behind.
+        # A stop between logging and clean-up may have left this change set's list behind.
         catalog.drop_table(spark, database, stage_name)
-        catalog.drop_table(spark, database, stage_name + "_parts")
         return spark.table(target_table)
     if not catalog.table_exists(spark, database, stage_name):
         # The partitions a change set touches: bounded by the partition count.
@@ -91,20 +90,17 @@ def apply_change_feed(
             in_parts = in_parts | ((F.col("trip_category") == cat) & (F.col("source_month") == month))
         base = spark.table(target_table).where(in_parts).select(*UNIFIED_SCHEMA.names)
         merged = apply_bag_changes(base, changes.select(*UNIFIED_SCHEMA.names, CHANGE_TYPE), CHANGE_TYPE)
-        # The partition list first, the staged rows last: the staged table's
-        # existence then means both are complete.
-        spark.createDataFrame(parts, "trip_category string, source_month string").write.mode("overwrite").format(
-            "parquet"
-        ).saveAsTable(catalog.qualified(database, stage_name + "_parts"))
-        snapshot(merged, database, stage_name)
-    staged = spark.table(catalog.qualified(database, stage_name))
-    for cat, month in spark.table(catalog.qualified(database, stage_name + "_parts")).collect():
-        part = staged.where((F.col("trip_category") == cat) & (F.col("source_month") == month))
-        catalog.overwrite_partition(part, target_table, cat, month)
+        folders = {(cat, month): folder for cat, month, folder in catalog.write_partitions(merged, target_table)}
+        staged = [(*part, folders.get(part)) for part in parts]
+        snapshot(spark.createDataFrame(staged, STAGED_SCHEMA), database, stage_name)
+    for cat, month, folder in spark.table(catalog.qualified(database, stage_name)).collect():
+        if folder:
+            catalog.point_partition(spark, target_table, cat, month, folder)
+        else:  # all its rows were deleted
+            catalog.drop_partition(spark, target_table, cat, month)
     now = dt.datetime.now(dt.timezone.utc)
     spark.createDataFrame([(target, change_set, now)], APPLIED_SCHEMA).write.mode("append").format(
         "parquet"
     ).saveAsTable(catalog.qualified(database, APPLIED_LOG))
     catalog.drop_table(spark, database, stage_name)
-    catalog.drop_table(spark, database, stage_name + "_parts")
     return spark.table(target_table)

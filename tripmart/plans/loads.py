@@ -54,21 +54,28 @@ def land_raw(spark: SparkSession, ff: FeedFile, database: str | None) -> str:
     return catalog.write_raw_table(read_file(spark, ff), database, ff.table_name, comment)
 
 
-# Raw tables landed at the same time. Each landing is its own Spark job writing
-# its own table folder, so they can share the cluster; writes into the unified
-# table stay one at a time, because commits into one folder must not overlap.
+# Files loaded at the same time. Each write is its own Spark job with its own
+# folder, so they can share the cluster.
 LANDING_THREADS = 4
 
 
 def land_all(spark: SparkSession, files: Iterable[FeedFile], database: str | None) -> list[str]:
     """Land several files as raw tables, a few at a time; the first failure is raised."""
-    files = list(files)
-    if len(files) <= 1:
-        return [land_raw(spark, ff, database) for ff in files]
-    with ThreadPoolExecutor(max_workers=min(LANDING_THREADS, len(files))) as pool:
+    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
         return list(pool.map(lambda ff: land_raw(spark, ff, database), files))
 
 
+def write_months(spark: SparkSession, files: Iterable[FeedFile], database: str | None, table: str) -> None:
+    """Write the landed raw tables of ``files`` into their unified partitions, a few at a time.
+
+    Conforming resolves every mapped column from the schemas alone, so a file
+    lacking one fails the load here, before any partition is replaced.
+    """
+    conformed = [(ff, conformed_raw(spark, database, ff)) for ff in files]
+    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
+        list(pool.map(lambda x: catalog.overwrite_partition(x[1], table, x[0].feed.name, x[0].month), conformed))
+
+
 def raw_summary(spark: SparkSession, database: str | None, files: Iterable[FeedFile]) -> DataFrame:
     """Row and column counts of the raw tables of ``files`` (one small job over all of them)."""
     parts = []
@@ -115,19 +122,14 @@ def build_unified(
     """Make the unified table hold exactly the conformed raw tables of ``files``.
 
     Every monthly file belongs to exactly one (category, month) partition, so
-    each raw table is written into its own partition with a static overwrite:
-    scan tasks write their rows straight into that partition and nothing is
+    each raw table is written into its own partition: scan tasks write their rows straight into that partition and nothing is
     shuffled. Partitions of files not in ``files`` are dropped afterwards.
     Each step is an overwrite, so a rerun after a failure converges to the
     same table.
     """
     files = list(files)
     table = catalog.ensure_unified_table(spark, database, name)
-    # Conforming resolves every mapped column from the schemas alone, so a file
-    # lacking one fails the load here, before any partition is rewritten.
-    conformed = [(ff, conformed_raw(spark, database, ff)) for ff in files]
-    for ff, df in conformed:
-        catalog.overwrite_partition(df, table, ff.feed.name, ff.month)
+    write_months(spark, files, database, table)
     keep = {(ff.feed.name, ff.month) for ff in files}
     for category, month in sorted(catalog.partitions(spark, table) - keep):
         catalog.drop_partition(spark, table, category, month)
@@ -170,23 +172,15 @@ def full_refresh(
     return spark.table(build_unified(spark, database, files))
 
 
-def load_file(spark: SparkSession, ff: FeedFile, database: str | None, table: str) -> None:
-    """Raw table, then the file's own unified partition; repeatable."""
-    land_raw(spark, ff, database)
-    catalog.overwrite_partition(conformed_raw(spark, database, ff), table, ff.feed.name, ff.month)
-
-
 def load_files(spark: SparkSession, files: Iterable[FeedFile], database: str | None, table: str) -> None:
-    """Raw tables of all ``files`` (landed concurrently), then their unified partitions one by one.
+    """Raw tables of all ``files``, then their unified partitions, a few at a time.
 
     A file's partition is written only after its raw table, so a stop at any
     point leaves every file either loaded or to be redone by overwrites.
     """
     files = list(files)
     land_all(spark, files, database)
-    conformed = [(ff, conformed_raw(spark, database, ff)) for ff in files]
-    for ff, df in conformed:
-        catalog.overwrite_partition(df, table, ff.feed.name, ff.month)
+    write_months(spark, files, database, table)
 
 
 def add_month(
@@ -240,9 +234,9 @@ def incremental_update(
     """Load only the landed files not loaded yet; loaded partitions are not rewritten.
 
     A file counts as loaded when its raw table exists and its partition is
-    registered in the unified table. The raw table is written first and the
-    partition last, so a stop in between leaves the file unloaded and the
-    next run redoes it with overwrites, never appends. Each run, completed or
+    registered in the unified table; both appear only once all their rows are
+    written. A stop leaves a file loaded or not, and the next run redoes those
+    that are not, replacing and never appending. Each run, completed or
     failed, is recorded in the ``load_log`` table.
     """
     started = dt.datetime.now(dt.timezone.utc)
@@ -285,13 +279,13 @@ _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.D
 
 def _value_checks(raw: DataFrame, ff: FeedFile) -> list[tuple[str, object, object]]:
     """(column, unconvertible count expr, lossy count expr) for mapped columns present in ``raw``."""
-    types = {f.name: f.dataType for f in raw.schema.fields}
+    stored_columns = {f.name.lower(): f for f in raw.schema.fields}
     checks = []
-    for silver_col, src in ff.feed.mapping:
-        if src is None or src not in types:
+    for silver_col, mapped in ff.feed.mapping:
+        if mapped is None or mapped.lower() not in stored_columns:
             continue
         declared = UNIFIED_SCHEMA[silver_col].dataType
-        stored = types[src]
+        src, stored = stored_columns[mapped.lower()].name, stored_columns[mapped.lower()].dataType
         if stored == declared:
             continue
         value = F.col(src)
@@ -313,31 +307,30 @@ def _value_checks(raw: DataFrame, ff: FeedFile) -> list[tuple[str, object, objec
 def layout_problems(spark: SparkSession, database: str | None, files: Iterable[FeedFile]) -> DataFrame:
     """Per raw table and mapped column: missing columns, unconvertible values, lossy values.
 
-    Missing columns come from the schema alone; value checks are counted in
-    one aggregation per raw table whose mapped columns are not already of
-    the declared type.
+    Column names match regardless of case, as everywhere in Spark. Missing
+    columns come from the schema alone; a raw table whose mapped columns are
+    not all of the declared type is read once to count its values.
     """
     parts = []
     missing_rows = []
     for ff in files:
         raw = spark.table(catalog.qualified(database, ff.table_name))
-        present = set(raw.columns)
-        missing_rows += [(ff.table_name, c, MISSING, 0) for c in ff.feed.required_columns if c not in present]
+        present = {c.lower() for c in raw.columns}
+        missing_rows += [(ff.table_name, c, MISSING, 0) for c in ff.feed.required_columns if c.lower() not in present]
         checks = _value_checks(raw, ff)
         if not checks:
             continue
-        counts = raw.agg(*[e.alias(f"u{i}") for i, (_, e, _) in enumerate(checks)],
-                         *[e.alias(f"l{i}") for i, (_, _, e) in enumerate(checks)])
-        for i, (col, _, _) in enumerate(checks):
-            for kind, prefix in ((UNCONVERTIBLE, "u"), (LOSSY, "l")):
-                parts.append(
-                    counts.select(
-                        F.lit(ff.table_name).alias("table_name"),
-                        F.lit(col).alias("column_name"),
-                        F.lit(kind).alias("problem"),
-                        F.col(f"{prefix}{i}").cast("bigint").alias("bad_values"),
-                    ).where(F.col("bad_values") > 0)
-                )
+        counts = [
+            F.struct(
+                F.lit(ff.table_name).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(kind).alias("problem"),
+                count.cast("bigint").alias("bad_values"),
+            )
+            for column, unconvertible, lossy in checks
+            for kind, count in ((UNCONVERTIBLE, unconvertible), (LOSSY, lossy))
+        ]
+        parts.append(raw.agg(F.array(*counts).alias("problems")).select(F.inline("problems")).where("bad_values > 0"))
     parts.append(spark.createDataFrame(missing_rows, PROBLEM_SCHEMA))
     return union_all(parts)
 
@@ -378,13 +371,12 @@ def layout_drift_report(spark: SparkSession, files: Iterable[FeedFile]) -> DataF
     """Mapped columns whose stored type differs from the declared unified type (footers only)."""
     rows = []
     for ff in files:
-        types = {f.name: f.dataType for f in read_file(spark, ff).schema.fields}
+        types = {f.name.lower(): f.dataType for f in read_file(spark, ff).schema.fields}
         for silver_col, src in ff.feed.mapping:
-            if src is None or src not in types:
-                continue
+            stored = types.get(src.lower()) if src else None
             declared = UNIFIED_SCHEMA[silver_col].dataType
-            if types[src] != declared:
-                rows.append((ff.table_name, silver_col, types[src].simpleString(), declared.simpleString()))
+            if stored is not None and stored != declared:
+                rows.append((ff.table_name, silver_col, stored.simpleString(), declared.simpleString()))
     return spark.createDataFrame(rows, DRIFT_SCHEMA)
 
 
@@ -407,54 +399,34 @@ STEP_SCHEMA = T.StructType(
 )
 
 
-def partition_fingerprints(spark: SparkSession, table: str) -> dict[tuple[str, str], tuple[int, int]]:
-    """Per (category, month) partition: its file count and an order-free hash of file paths and times.
-
-    Only the ``_metadata`` of the files is selected, so no data column is read;
-    the result has one row per partition.
-    """
-    files = (
-        spark.table(table)
-        .select("trip_category", "source_month", "_metadata.file_path", "_metadata.file_modification_time")
-        .distinct()
-    )
-    rows = files.groupBy("trip_category", "source_month").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.bit_xor(F.xxhash64("file_path", "file_modification_time")).alias("hash"),
-    )
-    return {(r[0], r[1]): (r[2], r[3]) for r in rows.collect()}
-
-
 def sequential_month_backfill(
     spark: SparkSession, root: str, database: str | None, feeds: Iterable[Feed | str] = FEEDS
 ) -> DataFrame:
     """Fill an empty unified table month by month, checking after each step that it equals a full build so far.
 
     Each step is checked in time proportional to the month it loads, not to
-    the table: the new month's partitions must equal its files as bags, the
-    partitions of earlier months must be the very same files as before the
-    step (fingerprints from file metadata), and the row count must grow by
-    exactly the month's rows. By induction the table then equals a full
-    build of all months so far.
+    the table: the new month's partitions must equal its files as bags, and
+    the partitions of earlier months must still be the folders they were
+    before the step. By induction the table then equals a full build of all
+    months so far.
     """
     feeds = [feed(f) for f in feeds]
     files = discover(spark, root, feeds)
     table = catalog.ensure_unified_table(spark, database)
     for category, month in sorted(catalog.partitions(spark, table)):
         catalog.drop_partition(spark, table, category, month)
-    steps, rows_so_far, consistent = [], 0, True
+    steps, rows_so_far, consistent, before = [], 0, True, {}
     for i, month in enumerate(sorted({ff.month for ff in files}), start=1):
         month_files = [ff for ff in files if ff.month == month]
-        before = partition_fingerprints(spark, table)
         load_files(spark, month_files, database, table)
-        after = partition_fingerprints(spark, table)
+        after = catalog.partition_folders(spark, table)
         untouched = {k: v for k, v in after.items() if k[1] != month} == before
         stored = spark.table(table).where(F.col("source_month") == month).select(*UNIFIED_SCHEMA.names)
         check = compare_bags(stored, union_widen_types(spark, month_files)).first()
-        silver_rows = spark.table(table).count()
-        rows_so_far += check["right_rows"]
-        consistent = consistent and untouched and check["equal"] and silver_rows == rows_so_far
-        steps.append((i, month, silver_rows, consistent))
+        rows_so_far += check["left_rows"]
+        consistent = consistent and untouched and check["equal"]
+        steps.append((i, month, rows_so_far, consistent))
+        before = after
     return spark.createDataFrame(steps, STEP_SCHEMA)
 
 

@@ -1,10 +1,15 @@
 """Catalog sinks: raw tables, the partitioned unified table, and their metadata.
 
-Writes go through the session catalog with SQL a Spark user would write.
+Every write goes to a new folder first. Only when it has finished is the table
+or partition pointed at it, so a write that is stopped changes nothing that
+readers see, and its leftover files are never in the way of the next one. The
+folders that a write supersedes stay until their owner removes them; readers
+that began before the switch can finish on them.
+
 The unified table is a Parquet table partitioned by ``trip_category`` and
-``source_month``: a filter on either prunes whole folders, and a month can be
-replaced with a static ``INSERT OVERWRITE ... PARTITION`` that touches no
-other partition (an empty replacement empties just that partition).
+``source_month``: a filter on either prunes whole folders, and a month is
+replaced without touching any other partition. A partition in the catalog
+stands for a finished write.
 """
 
 from __future__ import annotations
@@ -13,13 +18,14 @@ import re
 import uuid
 from collections.abc import Mapping
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import LAYOUT_COLUMNS, MAPPED_COLUMNS, TABLE_PROPERTIES, UNIFIED_SCHEMA, UNIFIED_TABLE
 
-_RAW_NAME = re.compile(r"bronze_([a-z0-9]+)_(\d{4})_(\d{2})")
+_RAW_NAME = re.compile(r"bronze_(.+)_(\d{4})_(\d{2})")
 
 
 def qualified(database: str | None, name: str) -> str:
@@ -62,10 +68,20 @@ def table_exists(spark: SparkSession, database: str | None, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}" if database else name)
 
 
+def store_table(df: DataFrame, database: str | None, name: str) -> str:
+    """Store ``df`` as table ``name``; a table of that name is replaced once all rows are written."""
+    spark, table = df.sparkSession, qualified(database, name)
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    drop_table(spark, database, name)
+    spark.catalog.createTable(table, path=folder, source="parquet")
+    return table
+
+
 def write_raw_table(df: DataFrame, database: str | None, name: str, comment: str) -> str:
     """Store ``df`` unchanged (its own columns and types) as table ``name``, replacing it."""
-    table = qualified(database, name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    table = store_table(df, database, name)
     set_table_metadata(df.sparkSession, table, comment)
     return table
 
@@ -99,29 +115,49 @@ def ensure_unified_table(spark: SparkSession, database: str | None, name: str =
     return table
 
 
-def _temp_view(df: DataFrame) -> str:
-    name = f"tripmart_src_{uuid.uuid4().hex[:12]}"
-    df.createOrReplaceTempView(name)
-    return name
+def _partition(category: str, month: str) -> str:
+    return f"PARTITION (trip_category = {_quote(category)}, source_month = {_quote(month)})"
 
 
-def overwrite_unified(df: DataFrame, table: str) -> None:
-    """Replace the whole unified table with ``df`` (seven unified columns).
+def _new_folder(spark: SparkSession, table: str) -> str:
+    """A fresh folder under a table's own, which Spark removes with the table."""
+    home = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+    return f"{home.rstrip('/')}/write-{uuid.uuid4().hex}"
+
+
+def point_partition(spark: SparkSession, table: str, category: str, month: str, folder: str) -> None:
+    """Let one (category, month) partition of the unified table hold the rows written to ``folder``."""
+    part = _partition(category, month)
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {part} LOCATION {_quote(folder)}")
+    spark.sql(f"ALTER TABLE {table} {part} SET LOCATION {_quote(folder)}")
+
+
+def write_partitions(df: DataFrame, table: str) -> list[tuple[str, str, str]]:
+    """Write unified rows beside the table's partitions; returns (category, month, folder) of each written.
 
-    The ``REBALANCE`` hint lets adaptive execution cut each (category, month)
-    into evenly sized write tasks instead of one task per partition or a
-    small file per task and partition.
+    Readers of the table see the rows only after ``point_partition``. The
+    rebalance hint lets adaptive execution cut each (category, month) into
+    evenly sized write tasks instead of one task per partition or a small
+    file per task and partition.
     """
     spark = df.sparkSession
-    view = _temp_view(df)
-    cols = ", ".join(f"`{c}`" for c in UNIFIED_SCHEMA.names)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} PARTITION ({', '.join(LAYOUT_COLUMNS)}) "
-            f"SELECT /*+ REBALANCE({', '.join(LAYOUT_COLUMNS)}) */ {cols} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    folder = _new_folder(spark, table)
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in UNIFIED_SCHEMA.fields])
+    rows.hint("rebalance", *[F.col(c) for c in LAYOUT_COLUMNS]).write.partitionBy(*LAYOUT_COLUMNS).parquet(folder)
+    written = spark.read.schema(UNIFIED_SCHEMA).parquet(folder)
+    path = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
+    # One row per partition.
+    return [(c, m, unquote(p)) for c, m, p in written.select(*LAYOUT_COLUMNS, path).distinct().collect()]
+
+
+def overwrite_unified(df: DataFrame, table: str) -> None:
+    """Replace the whole unified table with ``df`` (seven unified columns)."""
+    spark = df.sparkSession
+    written = write_partitions(df, table)
+    for category, month, folder in written:
+        point_partition(spark, table, category, month, folder)
+    for category, month in sorted(partitions(spark, table) - {w[:2] for w in written}):
+        drop_partition(spark, table, category, month)
 
 
 def overwrite_partition(df: DataFrame, table: str, category: str, month: str) -> None:
@@ -129,26 +165,17 @@ def overwrite_partition(df: DataFrame, table: str, category: str, month: str) ->
 
     No shuffle is added: each task of ``df`` writes its rows into the one
     target partition, so files come out about as large as the input splits.
+    Different partitions can be written at the same time.
     """
     spark = df.sparkSession
-    view = _temp_view(df)
-    cols = ", ".join(f"`{c}`" for c in MAPPED_COLUMNS)
-    try:
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {table} "
-            f"PARTITION (trip_category = {_quote(category)}, source_month = {_quote(month)}) "
-            f"SELECT {cols} FROM {view}"
-        )
-    finally:
-        spark.catalog.dropTempView(view)
+    folder = f"{_new_folder(spark, table)}/trip_category={category}/source_month={month}"
+    df.select(*[F.col(c).cast(UNIFIED_SCHEMA[c].dataType) for c in MAPPED_COLUMNS]).write.parquet(folder)
+    point_partition(spark, table, category, month, folder)
 
 
 def drop_partition(spark: SparkSession, table: str, category: str, month: str) -> None:
     """Remove one (category, month) partition of a unified table this library writes."""
-    spark.sql(
-        f"ALTER TABLE {table} DROP IF EXISTS "
-        f"PARTITION (trip_category = {_quote(category)}, source_month = {_quote(month)})"
-    )
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition(category, month)}")
 
 
 def partitions(spark: SparkSession, table: str) -> set[tuple[str, str]]:
@@ -159,3 +186,11 @@ def partitions(spark: SparkSession, table: str) -> set[tuple[str, str]]:
         out.add((spec["trip_category"], spec["source_month"]))
     return out
 
+
+def partition_folders(spark: SparkSession, table: str) -> dict[tuple[str, str], str]:
+    """Where each partition's rows are. Every write has its own folder, so an equal folder means equal rows."""
+    out = {}
+    for part in partitions(spark, table):
+        about = spark.sql(f"DESCRIBE FORMATTED {table} {_partition(*part)}").where("col_name = 'Location'")
+        out[part] = about.first()["data_type"]
+    return out

@@ -1,10 +1,9 @@
 """Restartable ingestion of monthly files into the partitioned unified table.
 
-The stream appends to the catalog table ``silver_unified_trips`` through
-Spark's file sink, which commits each micro-batch to a log inside the table
-folder; together with the checkpoint this appends every landed file's rows
-exactly once across stops and restarts, and readers of the table see only
-committed batches.
+The stream only watches which monthly files arrive. Each batch loads those
+files as any other load does, replacing their partitions, so a batch that is
+repeated after a stop doubles nothing, column types may differ between files,
+and streamed and batch-loaded months share one table.
 """
 
 from __future__ import annotations
@@ -13,9 +12,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.feeds import FEEDS, LAYOUT_COLUMNS, UNIFIED_SCHEMA, UNIFIED_TABLE, Feed
+from tripmart.feeds import FEEDS, UNIFIED_SCHEMA, UNIFIED_TABLE, Feed, feed
+from tripmart.plans.loads import load_files
 from tripmart.sources import catalog
-from tripmart.streaming.sources import stream_feeds
+from tripmart.sources.files import expected
+from tripmart.streaming.sources import stream_arrivals
 
 
 def ingest_available(
@@ -26,20 +27,26 @@ def ingest_available(
     feeds: Iterable[Feed | str] = FEEDS,
     name: str = UNIFIED_TABLE,
 ) -> None:
-    """Append the conformed rows of every file landed since the last run, then stop."""
-    table = catalog.qualified(database, name)
+    """Load every monthly file that arrived or grew since the last run, then stop."""
+    table = catalog.ensure_unified_table(spark, database, name)
+    by_name = {f.name: f for f in map(feed, feeds)}
+
+    def load(arrived: DataFrame, _: int) -> None:
+        # One row per monthly file.
+        months = sorted(tuple(r) for r in arrived.distinct().collect())
+        files = [ff for category, month in months for ff in expected(landing, [by_name[category]], [month])]
+        load_files(spark, files, database, table)
+
     query = (
-        stream_feeds(spark, landing, feeds)
-        .writeStream.format("parquet")
-        .partitionBy(*LAYOUT_COLUMNS)
+        stream_arrivals(spark, landing, by_name.values())
+        .writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .toTable(table)
+        .start()
     )
     query.awaitTermination()
-    catalog.set_table_metadata(spark, table, catalog.UNIFIED_COMMENT)
 
 
 def read_ingested(spark: SparkSession, database: str | None, name: str = UNIFIED_TABLE) -> DataFrame:
-    """The ingested unified table (committed batches only), in the unified column order."""
+    """The unified table, in the unified column order."""
     return spark.table(catalog.qualified(database, name)).select(*UNIFIED_SCHEMA.names)

@@ -41,3 +41,17 @@ def stream_feeds(
 ) -> DataFrame:
     """All feeds' landing folders as one stream of unified trips."""
     return union_all(stream_feed(spark, root, feed(f), max_files_per_trigger) for f in feeds)
+
+
+def stream_arrivals(spark: SparkSession, root: str, feeds: Iterable[Feed]) -> DataFrame:
+    """(feed name, file month) of every data file that arrives; the files are listed, not read."""
+    parts = []
+    for f in feeds:
+        files = (
+            spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length long, content binary")
+            .load(f"{root.rstrip('/')}/{f.folder}/{f.prefix}_tripdata_*.parquet")
+        )
+        month = F.regexp_extract("path", rf"{f.prefix}_tripdata_(\d{{4}}-\d{{2}})\.parquet", 1)
+        parts.append(files.select(F.lit(f.name).alias("trip_category"), month.alias("source_month")))
+    return union_all(parts)
