@@ -21,16 +21,15 @@ from pyspark.sql import functions as F
 from tripmart.sources.workspace import new_work_dir
 from tripmart.streaming.results import write_batch
 
+
 def _reported_state():
     """STATE from a message reading 'Update <run_id> is <STATE>.'; empty when it reads otherwise."""
     return F.regexp_extract("message", r"^Update \S+ is ([A-Z_]+)\.$", 1)
 
 
 def _per_run(events: DataFrame) -> DataFrame:
-    """Per-run figures of events that are each counted once."""
-    update = F.when(
-        F.col("event_type") == "update_progress", F.struct(F.col("ts"), F.col("event_id"), _reported_state().alias("state"))
-    )
+    """Per-run figures of events that are each counted once and carry the state they report."""
+    update = F.when(F.col("event_type") == "update_progress", F.struct("ts", "event_id", "state"))
     return events.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if(F.col("level") == "ERROR").alias("errors"),
@@ -53,17 +52,24 @@ def _finish(per_run: DataFrame) -> DataFrame:
 
 def run_status(events: DataFrame) -> DataFrame:
     """Per run: distinct events, errors, first and last event time, latest reported state (batch)."""
-    return _finish(_per_run(events.dropDuplicates(["event_id"])))
+    return _finish(_per_run(events.withColumn("state", _reported_state()).dropDuplicates(["event_id"])))
 
 
 def _keyed_events(events: DataFrame) -> DataFrame:
-    """One row per (run, event) seen in a micro-batch, with the first and latest batch time it was seen."""
-    stamped = events.withColumn("_seen", F.current_timestamp())  # the micro-batch's time
+    """One row per (run, event) seen in a micro-batch, with the first and latest batch time it was seen.
+
+    Of an event's message only the state it reports is kept.
+    """
+    stamped = events.select(
+        "run_id", "event_id", "ts", "level", "event_type",
+        _reported_state().alias("state"),
+        F.current_timestamp().alias("_seen"),  # the micro-batch's time
+    )
     return stamped.groupBy("run_id", "event_id").agg(
         F.first("ts").alias("ts"),
         F.first("level").alias("level"),
         F.first("event_type").alias("event_type"),
-        F.first("message").alias("message"),
+        F.first("state").alias("state"),
         F.min("_seen").alias("_first_seen"),
         F.max("_seen").alias("_last_seen"),
     )
