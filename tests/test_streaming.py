@@ -10,7 +10,7 @@ from tripmart.sources.files import discover
 from tripmart.sources.workspace import scratch_database
 from tripmart.streaming.file_ingest import ingest_available, read_ingested
 from tripmart.streaming.hourly_counts import hourly_counts, read_hourly_counts, update_hourly_counts
-from tripmart.streaming.run_status import read_run_status, run_status, update_run_status
+from tripmart.streaming.run_status import _keyed_events, read_run_status, run_status, update_run_status
 
 MONTHS = months_between("2023-01", "2023-03")
 
@@ -44,15 +44,16 @@ def test_ingest_resumes_without_loss_or_doubling(spark, tmp_path):
 
 
 def test_hourly_counts_match_batch(spark, tmp_path):
-    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    landing, db, ck = str(tmp_path / "in"), scratch_database(spark, "t_hourly"), str(tmp_path / "ck")
     _land(spark, landing, MONTHS[:2])
-    update_hourly_counts(spark, landing, out, ck, max_files_per_trigger=2)
+    update_hourly_counts(spark, landing, db, ck, max_files_per_trigger=2)
     _land(spark, landing + "2", MONTHS[2:])
     for f in (YELLOW, GREEN, HVFHV):
         spark.read.parquet(f.file_path(landing + "2", MONTHS[2])).write.parquet(f.file_path(landing, MONTHS[2]))
-    update_hourly_counts(spark, landing, out, ck)
+    update_hourly_counts(spark, landing, db, ck)
     batch = hourly_counts(union_widen_types(spark, discover(spark, landing)))
-    assert _bag(read_hourly_counts(spark, out)) == _bag(batch)
+    assert _bag(read_hourly_counts(spark, db)) == _bag(batch)
+    assert spark.catalog.tableExists(f"{db}.hourly_trip_counts")
 
 
 def test_run_status_ignores_redelivery_and_order(spark, tmp_path):
@@ -81,6 +82,11 @@ def test_run_status_ignores_redelivery_and_order(spark, tmp_path):
     assert batch == got
 
 
+def test_run_status_state_holds_no_message_text(spark, data_dir):
+    events = spark.read.parquet(f"{data_dir}/sf0.001/load_events.parquet")
+    assert "message" not in _keyed_events(events).columns
+
+
 def test_run_status_keeps_state_across_restarts(spark, tmp_path):
     t = dt.datetime(2023, 7, 1, 9, 0, tzinfo=dt.timezone.utc)
     schema = ("event_id long, run_id long, flow_id string, ts timestamp, level string, event_type string, "

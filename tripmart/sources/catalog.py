@@ -74,8 +74,12 @@ def store_table(df: DataFrame, database: str | None, name: str) -> str:
     home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
     folder = f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(folder)
-    drop_table(spark, database, name)
-    spark.catalog.createTable(table, path=folder, source="parquet")
+    if table_exists(spark, database, name) and spark.table(table).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(folder)}")  # readers always find a table
+        spark.catalog.refreshTable(table)
+    else:
+        drop_table(spark, database, name)
+        spark.catalog.createTable(table, path=folder, source="parquet")
     return table
 
 

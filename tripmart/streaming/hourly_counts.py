@@ -3,9 +3,8 @@
 No watermark is set: late and out-of-month rows must be counted, never
 dropped, so every window stays open. The state is one row per (category,
 hour) ever seen, which grows with the time span covered, not with the
-number of trips. Each trigger writes the complete result to its own batch
-folder (see ``tripmart.streaming.results``), so a rerun after a failure
-rewrites the same answer and earlier answers are never removed.
+number of trips. Each trigger writes the complete result and then lets the
+result table show it, so a rerun after a failure gives the same answer.
 """
 
 from __future__ import annotations
@@ -16,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import FEEDS, Feed
-from tripmart.streaming.results import read_latest, write_batch
+from tripmart.sources import catalog
 from tripmart.streaming.sources import stream_feeds
 
+HOURLY_TABLE = "hourly_trip_counts"
+
 
 def hourly_counts(trips: DataFrame) -> DataFrame:
     """Trips and revenue per category and wall-clock pickup hour (works on batch or stream)."""
@@ -33,15 +34,16 @@ def hourly_counts(trips: DataFrame) -> DataFrame:
 def update_hourly_counts(
     spark: SparkSession,
     landing: str,
-    result_path: str,
+    database: str | None,
     checkpoint: str,
     feeds: Iterable[Feed | str] = FEEDS,
     max_files_per_trigger: int | None = None,
+    name: str = HOURLY_TABLE,
 ) -> None:
-    """Fold every newly landed file into the running counts, then stop."""
+    """Fold every newly landed file into the running counts in table ``name``, then stop."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, batch_id, result_path)
+    def write(batch: DataFrame, _: int) -> None:
+        catalog.store_table(batch, database, name)
 
     query = (
         hourly_counts(stream_feeds(spark, landing, feeds, max_files_per_trigger))
@@ -54,6 +56,6 @@ def update_hourly_counts(
     query.awaitTermination()
 
 
-def read_hourly_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest complete result of the stream."""
-    return read_latest(spark, result_path)
+def read_hourly_counts(spark: SparkSession, database: str | None, name: str = HOURLY_TABLE) -> DataFrame:
+    """The counts over every file that has arrived so far."""
+    return spark.table(catalog.qualified(database, name))

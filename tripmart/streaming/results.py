@@ -1,23 +1,13 @@
-"""Results of complete-mode streams: one folder per micro-batch, read back as the newest.
+"""Results of streams that write one folder per micro-batch.
 
-Each micro-batch of a complete-mode aggregation holds the whole answer, so it
-is written to its own ``batch_id=<n>`` folder. A retried batch replaces only
-its own folder; no other output is ever removed. Readers take the newest
-batch with a partition filter, which skips every older folder.
+A retried batch replaces only its own ``batch_id=<n>`` folder; no other output
+is ever removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def write_batch(batch: DataFrame, batch_id: int, result_path: str) -> None:
     batch.write.mode("overwrite").parquet(f"{result_path.rstrip('/')}/batch_id={batch_id}")
-
-
-def read_latest(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest complete result under ``result_path``."""
-    df = spark.read.parquet(result_path)
-    latest = df.agg(F.max("batch_id")).first()[0]
-    return df.where(F.col("batch_id") == F.lit(latest)).drop("batch_id")
