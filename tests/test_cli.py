@@ -21,3 +21,7 @@ def test_validate_and_refresh(spark, tmp_path, capsys):
     db = scratch_database(spark, "cli")
     main(["refresh", "--landing", landing, "--database", db])
     assert spark.table(f"{db}.silver_unified_trips").count() == 10
+    capsys.readouterr()
+    main(["reconcile", "--database", db])
+    shown = capsys.readouterr().out
+    assert "true" in shown and "false" not in shown

@@ -339,6 +339,23 @@ def test_feed_names_with_underscores_reconcile_and_refresh(spark, tmp_path):
     assert [name for name, _, _ in catalog.raw_tables(spark, db)] == ["bronze_yellow_2023_01"]
 
 
+def test_added_feeds_are_part_of_later_loads(spark, tmp_path):
+    root, db = str(tmp_path / "landing"), scratch_database(spark, "t_added")
+    for_hire = Feed("for_hire", "for_hire", "for_hire", HVFHV.mapping)
+    write_file(spark, root, YELLOW, "2023-01", _rows("yellow", "2023-01", 2))
+    write_file(spark, root, for_hire, "2023-01", _rows("hvfhv", "2023-01", 3), LAYOUTS["hvfhv"])
+    loads.add_feed(spark, root, db, for_hire)
+    loads.add_feed(spark, root, db, for_hire)
+    assert spark.table(f"{db}.trip_feeds").count() == 1
+    write_file(spark, root, for_hire, "2023-02", _rows("hvfhv", "2023-02", 1), LAYOUTS["hvfhv"])
+    both = {("yellow", "2023-01"), ("for_hire", "2023-01"), ("for_hire", "2023-02")}
+    for load in (loads.incremental_update, loads.full_refresh):
+        load(spark, root, db)
+        counts = loads.reconcile_counts(spark, db).collect()
+        assert {(r.trip_category, r.source_month) for r in counts} == both
+        assert all(r.matches for r in counts)
+
+
 def test_replacing_the_unified_table_ignores_the_overwrite_mode_of_the_session(spark, landing):
     db = scratch_database(spark, "t_mode")
     stored = loads.build_unified_trips(spark, landing, db)

@@ -3,10 +3,13 @@
     python -m tripmart refresh   --landing ROOT --database DB [--feeds yellow,green] [--months 2023-01,2023-02]
     python -m tripmart add-month --landing ROOT --database DB --month 2023-06
     python -m tripmart update    --landing ROOT --database DB
-    python -m tripmart validate  --landing ROOT --month-range 2023-01,2023-05
+    python -m tripmart validate  --landing ROOT --month-range 2023-01,2023-05 [--database DB]
+    python -m tripmart reconcile --database DB
     python -m tripmart report NAME --tables ROOT [--out PATH]
 
-``report`` prints the result, or writes it as Parquet under ``--out``.
+Without ``--feeds``, commands cover the built-in feeds and those added to the
+database. ``reconcile`` compares the rows of every raw table with the unified
+table. ``report`` prints the result, or writes it as Parquet under ``--out``.
 """
 
 from __future__ import annotations
@@ -15,9 +18,10 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from tripmart.feeds import FEEDS, feed, months_between
+from tripmart.feeds import months_between
 from tripmart.plans import hvfhv, loads, quality, revenue, ridership, runlog, zones
 from tripmart.sources import files
+from tripmart.sources.known_feeds import chosen_feeds
 
 REPORTS = {
     "monthly_total": revenue.monthly_total_job,
@@ -79,10 +83,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--feeds", help="comma-separated feed names (default: all)")
         p.add_argument("--months", help="comma-separated yyyy-MM months")
         p.add_argument("--month-range", help="first,last yyyy-MM: every month between, both included")
-        if name != "validate":
-            p.add_argument("--database", required=True, help="catalog database for raw and unified tables")
+        p.add_argument("--database", required=name != "validate", help="catalog database for raw and unified tables")
         if name == "add-month":
             p.add_argument("--month", required=True)
+    c = sub.add_parser("reconcile")
+    c.add_argument("--database", required=True, help="catalog database of the raw and unified tables")
     r = sub.add_parser("report")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True, help="folder of landed tables")
@@ -97,7 +102,10 @@ def main(argv: list[str] | None = None) -> None:
         else:
             df.show(200, truncate=False)
         return
-    feeds = [feed(f) for f in (_list(args.feeds) or [f.name for f in FEEDS])]
+    if args.command == "reconcile":
+        loads.reconcile_counts(spark, args.database).orderBy("source_month", "trip_category").show(10_000, truncate=False)
+        return
+    feeds = chosen_feeds(spark, args.database, _list(args.feeds))
     months = _list(args.months)
     if args.month_range:
         first, last = _list(args.month_range)

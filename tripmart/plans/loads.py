@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.feeds import FEEDS, UNIFIED_SCHEMA, UNIFIED_TABLE, Feed, feed
+from tripmart.feeds import UNIFIED_SCHEMA, UNIFIED_TABLE, Feed
 from tripmart.operators.bags import compare_bags
 from tripmart.operators.conform import conform, union_all
 from tripmart.sources import catalog
 from tripmart.sources.files import FeedFile, discover, expected, read_file
+from tripmart.sources.known_feeds import chosen_feeds, remember_feed
 
 BRONZE_REPORT_SCHEMA = T.StructType(
     [
@@ -38,11 +39,15 @@ BRONZE_REPORT_SCHEMA = T.StructType(
 def select_files(
     spark: SparkSession,
     root: str,
-    feeds: Iterable[Feed | str] = FEEDS,
+    database: str | None,
+    feeds: Iterable[Feed | str] | None = None,
     months: Iterable[str] | None = None,
 ) -> list[FeedFile]:
-    """The files to load: all present ones, or exactly the given months (missing ones fail on read)."""
-    feeds = [feed(f) for f in feeds]
+    """The files to load: all present ones, or exactly the given months (missing ones fail on read).
+
+    Without ``feeds``, those of every feed that ``database`` knows.
+    """
+    feeds = chosen_feeds(spark, database, feeds)
     if months is None:
         return discover(spark, root, feeds)
     return expected(root, feeds, sorted(set(months)))
@@ -99,14 +104,14 @@ def bronze_ingest(
     spark: SparkSession,
     root: str,
     database: str | None,
-    feeds: Iterable[Feed | str] = FEEDS,
+    feeds: Iterable[Feed | str] | None = None,
     months: Iterable[str] | None = None,
 ) -> DataFrame:
     """Land every selected feed-month file as its own raw table; report what was written.
 
     A missing or non-Parquet expected file makes the job fail.
     """
-    files = select_files(spark, root, feeds, months)
+    files = select_files(spark, root, database, feeds, months)
     land_all(spark, files, database)
     return raw_summary(spark, database, files)
 
@@ -122,8 +127,9 @@ def build_unified(
     """Make the unified table hold exactly the conformed raw tables of ``files``.
 
     Every monthly file belongs to exactly one (category, month) partition, so
-    each raw table is written into its own partition: scan tasks write their rows straight into that partition and nothing is
-    shuffled. Partitions of files not in ``files`` are dropped afterwards.
+    each raw table is written into its own partition: scan tasks write their
+    rows straight into that partition and nothing is shuffled. Partitions of
+    files not in ``files`` are dropped afterwards.
     Each step is an overwrite, so a rerun after a failure converges to the
     same table.
     """
@@ -141,11 +147,11 @@ def build_unified_trips(
     spark: SparkSession,
     root: str,
     database: str | None,
-    feeds: Iterable[Feed | str] = FEEDS,
+    feeds: Iterable[Feed | str] | None = None,
     months: Iterable[str] | None = None,
 ) -> DataFrame:
     """Files to raw tables to the unified table; returns the stored unified table."""
-    files = select_files(spark, root, feeds, months)
+    files = select_files(spark, root, database, feeds, months)
     land_all(spark, files, database)
     return spark.table(build_unified(spark, database, files))
 
@@ -154,7 +160,7 @@ def full_refresh(
     spark: SparkSession,
     root: str,
     database: str | None,
-    feeds: Iterable[Feed | str] = FEEDS,
+    feeds: Iterable[Feed | str] | None = None,
     months: Iterable[str] | None = None,
 ) -> DataFrame:
     """Rebuild raw and unified tables for exactly the chosen feeds and months.
@@ -163,7 +169,7 @@ def full_refresh(
     partition of the unified table is overwritten and every other one dropped,
     so nothing from an earlier load survives or doubles.
     """
-    files = select_files(spark, root, feeds, months)
+    files = select_files(spark, root, database, feeds, months)
     keep = {ff.table_name for ff in files}
     land_all(spark, files, database)
     for name, _, _ in catalog.raw_tables(spark, database):
@@ -188,14 +194,14 @@ def add_month(
     root: str,
     database: str | None,
     month: str,
-    feeds: Iterable[Feed | str] = FEEDS,
+    feeds: Iterable[Feed | str] | None = None,
 ) -> DataFrame:
     """Load one file month of every feed that has it, replacing only that month's partitions.
 
     Running it again, or after a stop half-way, gives the same table.
     """
     table = catalog.ensure_unified_table(spark, database)
-    load_files(spark, [ff for ff in discover(spark, root, feeds) if ff.month == month], database, table)
+    load_files(spark, [ff for ff in discover(spark, root, chosen_feeds(spark, database, feeds)) if ff.month == month], database, table)
     return spark.table(table)
 
 
@@ -206,9 +212,13 @@ def add_feed(
     new_feed: Feed,
     months: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Bring a further feed (described as data) into the unified table, leaving other feeds untouched."""
+    """Bring a further feed (described as data) into the unified table, leaving other feeds untouched.
+
+    The database remembers the feed, so later loads of all feeds include it.
+    """
     table = catalog.ensure_unified_table(spark, database)
-    load_files(spark, select_files(spark, root, [new_feed], months), database, table)
+    remember_feed(spark, database, new_feed)
+    load_files(spark, select_files(spark, root, database, [new_feed], months), database, table)
     return spark.table(table)
 
 
@@ -228,7 +238,7 @@ def incremental_update(
     spark: SparkSession,
     root: str,
     database: str | None,
-    feeds: Iterable[Feed | str] = FEEDS,
+    feeds: Iterable[Feed | str] | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Load only the landed files not loaded yet; loaded partitions are not rewritten.
@@ -245,7 +255,7 @@ def incremental_update(
     done = catalog.partitions(spark, table)
     todo = [
         ff
-        for ff in discover(spark, root, feeds)
+        for ff in discover(spark, root, chosen_feeds(spark, database, feeds))
         if not ((ff.feed.name, ff.month) in done and catalog.table_exists(spark, database, ff.table_name))
     ]
     state = "FAILED"
@@ -339,7 +349,7 @@ def isolate_bad_layout(
     spark: SparkSession,
     root: str,
     database: str | None,
-    feeds: Iterable[Feed | str] = FEEDS,
+    feeds: Iterable[Feed | str] | None = None,
     months: Iterable[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Land every file, load only the good ones, and report why the others were held back.
@@ -347,7 +357,7 @@ def isolate_bad_layout(
     Returns (problem report, unified table). Every raw table, bad ones
     included, is written and stays readable for exploration.
     """
-    files = select_files(spark, root, feeds, months)
+    files = select_files(spark, root, database, feeds, months)
     land_all(spark, files, database)
     report = layout_problems(spark, database, files)
     rows = report.collect()  # one row per problem: bounded by files x mapped columns
@@ -400,7 +410,7 @@ STEP_SCHEMA = T.StructType(
 
 
 def sequential_month_backfill(
-    spark: SparkSession, root: str, database: str | None, feeds: Iterable[Feed | str] = FEEDS
+    spark: SparkSession, root: str, database: str | None, feeds: Iterable[Feed | str] | None = None
 ) -> DataFrame:
     """Fill an empty unified table month by month, checking after each step that it equals a full build so far.
 
@@ -410,8 +420,7 @@ def sequential_month_backfill(
     before the step. By induction the table then equals a full build of all
     months so far.
     """
-    feeds = [feed(f) for f in feeds]
-    files = discover(spark, root, feeds)
+    files = discover(spark, root, chosen_feeds(spark, database, feeds))
     table = catalog.ensure_unified_table(spark, database)
     for category, month in sorted(catalog.partitions(spark, table)):
         catalog.drop_partition(spark, table, category, month)
