@@ -367,3 +367,19 @@ def test_replacing_the_unified_table_ignores_the_overwrite_mode_of_the_session(s
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     assert _bag(spark.table(table)) == _bag(_expected(spark, landing).where("source_month = '2023-02'"))
+
+
+def test_only_files_that_are_not_parquet_count_as_unreadable(spark, tmp_path, monkeypatch):
+    root = tmp_path / "landing"
+    path = root / "yellow" / "yellow_tripdata_2023-01.parquet"
+    path.parent.mkdir(parents=True)
+    path.write_text("made-up bytes that are not Parquet")
+    ff = files.FeedFile(YELLOW, "2023-01", str(path))
+    assert files.file_status(spark, ff, {path.name}) == ("unreadable", [])
+
+    def refuse(*_):
+        raise OSError("made-up refusal: permission denied")
+
+    monkeypatch.setattr("pyspark.sql.DataFrameReader.parquet", refuse)
+    with pytest.raises(OSError):
+        files.file_status(spark, ff, {path.name})

@@ -80,13 +80,21 @@ VALIDATION_SCHEMA = T.StructType(
 )
 
 
+# What Parquet's reader says of files in another format or with a damaged footer.
+NOT_PARQUET = ("is not a Parquet file", "corrupted file")
+
+
 def file_status(spark: SparkSession, ff: FeedFile, present: set[str]) -> tuple[str, list[str]]:
     """('missing' | 'unreadable' | 'incomplete' | 'ok', missing mapped columns)."""
     if ff.feed.file_name(ff.month) not in present:
         return "missing", []
     try:
         columns = {c.lower() for c in spark.read.parquet(ff.path).columns}
-    except Exception:  # footer or format errors all mean the file cannot be read as Parquet
+    except AnalysisException:  # no data file to take a schema from
+        return "unreadable", []
+    except Exception as error:  # a refused permission or a network fault says nothing about the file
+        if not any(text in str(error) for text in NOT_PARQUET):
+            raise
         return "unreadable", []
     missing = [c for c in ff.feed.required_columns if c.lower() not in columns]
     return ("incomplete", missing) if missing else ("ok", [])
