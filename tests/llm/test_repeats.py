@@ -47,10 +47,10 @@ def test_byte_strings_that_occur_again_are_removed(spark, group_limit):
         assert tuple(found[doc])[1:] == (len(text), len(gone), spans, kept)
 
 
-@pytest.mark.parametrize("seed", [1, 4])
-def test_near_copies_are_grouped(spark, seed):
+@pytest.mark.parametrize("seed, block", [(1, near_copies.BLOCK), (4, near_copies.BLOCK), (1, 40), (4, 90)])  # together, or in parts
+def test_near_copies_are_grouped(spark, seed, block):
     rows = rows_with_repeats(seed)
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.group_near_copies(documents(spark, rows), shingle=2).collect()}
+    found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_copies.group_near_copies(documents(spark, rows), shingle=2, block=block).collect()}
     sets = {}
     for doc, text in rows:
         words = (text or "").translate(LOWER).split()
@@ -66,6 +66,32 @@ def test_near_copies_are_grouped(spark, seed):
     assert found == {doc: (len(sets[doc]), label[doc]) for doc in sets}
 
 
+def test_large_meeting_points_are_dealt_into_bounded_cells(spark):
+    # Made-up texts that all meet: 300 near copies of one, and 30 that are like no other.
+    base = [f"w{i}" for i in range(40)]
+    rows = [(i, " ".join([*base, f"end{i}"])) for i in range(300)] + [(i, " ".join(f"v{i}.{k}" for k in range(40))) for i in range(300, 330)]
+    met = spark.createDataFrame([(i, 40, 0) for i, _ in rows], "doc_id long, size long, point long")
+    cells, links = near_copies.deal_meetings(documents(spark, rows).select("doc_id", "text"), met, 2, 75, 600)
+    assert {r["a"] for r in links.collect()} >= set(range(300))
+    inside = {}
+    for r in cells.collect():
+        inside.setdefault(r["cell"], set()).add(r["doc_id"])
+    assert max(map(len, inside.values())) < 80  # of 330
+    for one in range(300, 330):
+        assert set().union(*(docs for docs in inside.values() if one in docs)) == set(range(330))
+
+
+def test_a_common_passage_does_not_make_texts_meet(spark):
+    # Made-up texts: half of each is the same passage.
+    texts = [(i, " ".join([f"p{k}" for k in range(40)] + [f"own{i}.{k}" for k in range(40)])) for i in range(50)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    common = near_copies._common_shingles(docs, 50, 2)
+    assert len(common) == 39
+    first = near_copies._first_shingles(2, 75, common)
+    batch = docs.toArrow().combine_chunks().to_batches()[0]
+    assert max(Counter(first(batch)[0].tolist()).values()) == 1
+
+
 def test_search_by_inverted_lists_counts_shared_elements():
     import numpy as np
 

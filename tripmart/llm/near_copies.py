@@ -1,11 +1,16 @@
 """Groups of near copies: an exact similarity join on word shingles.
 
 Two texts that share three quarters of their shingles also share some among
-the shingles of smallest code, so only those are compared across the corpus.
-Documents that meet there are searched together in one task. For each document
-in question, those that share enough shingles with it are found from inverted
-lists: short lists are merged with a heap, the longest are only probed for the
-documents that could still reach the count (DivideSkip).
+the first shingles in any fixed order, so only those are compared across the
+corpus. Shingles that many texts hold come last in the order, so that a common
+passage does not make texts meet. Documents that meet are searched together.
+For each document in question, those that share enough shingles with it are
+found from inverted lists: short lists are merged with a heap, the longest are
+only probed for the documents that could still reach the count (DivideSkip).
+
+Where more documents meet than one task should hold, each is first compared
+with a few of them, the hubs. That connects most of a large group of near
+copies. The others are then searched for in blocks, each pair of blocks by itself.
 """
 
 from __future__ import annotations
@@ -29,12 +34,43 @@ SIMILARITY = 75
 SPARE = 15
 """Per cent of a text's shingles compared beyond those needed; texts that match in less than that are no candidates."""
 
+SAMPLE = 10_000
+"""So many texts are looked at to find the shingles that many texts hold."""
+
+COMMON = 10
+"""A shingle held by as many texts of the sample is common."""
+
+MOST_COMMON = 1_000_000
+"""No more common shingles than these are told apart; every task holds them."""
+
+BLOCK = 1_000_000
+"""Shingles of the documents in one block."""
+
+HUBS = 8
+"""Documents that all others at a large meeting point are compared with."""
+
+HUB_SHINGLES = 4_000_000
+"""Shingles of all hubs together; every task holds them."""
+
 GROUP_LIMIT = 200_000
 """Shingles held by more documents are dealt out by their first document without meeting in one task."""
 
 
-def _shingle_sets(column: pa.Array, shingle: int):
-    """(first row, codes of all distinct shingles by text and code, where each text's begin) of each chunk."""
+NONE = np.zeros(0, np.uint64)
+
+
+def _held(codes_sorted: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Which of ``gram`` are among the sorted codes."""
+    if not len(codes_sorted):
+        return np.zeros(len(gram), bool)
+    return codes_sorted[np.minimum(np.searchsorted(codes_sorted, gram), len(codes_sorted) - 1)] == gram
+
+
+def _shingle_sets(column: pa.Array, shingle: int, common: np.ndarray = NONE):
+    """(first row, codes of all distinct shingles by text, where each text's begin) of each chunk.
+
+    A text's codes ascend, first those that are not in ``common``, then those that are.
+    """
     for first, data, offsets in codes.chunks(column):
         word, bounds = codes.words(codes.LOWER[data], offsets)
         gram = codes.grams(word, shingle)
@@ -45,7 +81,7 @@ def _shingle_sets(column: pa.Array, shingle: int):
         for i in np.flatnonzero((sizes > 0) & (sizes < shingle)):  # too short: the whole text is one shingle
             gram = np.append(gram, codes.grams(word[bounds[i] : bounds[i + 1]], int(sizes[i])) ^ np.uint64(sizes[i]))
             row = np.append(row, i)
-        order = np.lexsort((gram, row))
+        order = np.lexsort((gram, _held(common, gram), row) if len(common) else (gram, row))
         gram, row = gram[order], row[order]
         fresh = exchange.changed(gram, row)
         gram, row = gram[fresh], row[fresh]
@@ -67,12 +103,25 @@ def _sets_summed(texts: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(summed, "doc_id long, n_shingles long, sum long, mix long")
 
 
-def _least_shingles(shingle: int, similarity: int):
-    """The shingles of smallest code: as many as a similar text may lack, and some to spare."""
+def _common_shingles(texts: DataFrame, rows: int, shingle: int) -> np.ndarray:
+    """Sorted codes of shingles that many texts hold, judged by a sample."""
+
+    def sampled(batches):
+        for batch in batches:
+            for _, gram, _ in _shingle_sets(batch.column("text"), shingle):
+                yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64))], ["gram"])
+
+    sample = texts.sample(min(1.0, SAMPLE / max(rows, 1)), seed=1).mapInArrow(sampled, "gram long")
+    held = sample.groupBy("gram").count().where(F.col("count") >= COMMON).orderBy(F.desc("count")).limit(MOST_COMMON)
+    return np.sort(held.select("gram").toArrow()["gram"].to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _first_shingles(shingle: int, similarity: int, common: np.ndarray):
+    """A text's first shingles: as many as a similar text may lack, and some to spare."""
 
     def occurrences(batch: pa.RecordBatch):
         ids, found = batch.column("doc_id").to_numpy(), []
-        for first, gram, begins in _shingle_sets(batch.column("text"), shingle):
+        for first, gram, begins in _shingle_sets(batch.column("text"), shingle, common):
             size = np.diff(begins)
             count = np.minimum(size * (100 - similarity) // 100 + _spare(size), size)
             rank = np.arange(len(gram)) - np.repeat(begins[:-1], size)
@@ -170,7 +219,7 @@ def group_links(elements: np.ndarray, begins: np.ndarray, similarity: int = SIMI
     return [find(i) for i in range(len(size))]
 
 
-def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[int, int]) -> DataFrame:
+def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[int, int], common: np.ndarray) -> DataFrame:
     """For every candidate the first document of each shingle it shares, packed as places."""
     buckets = exchange.bucket_count(marked.sparkSession)
     hot_keys = np.array(sorted(hot), np.uint64)
@@ -180,7 +229,7 @@ def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[
         for batch in batches:
             ids, found = batch.column("doc_id").to_numpy(), []
             ranks, edges = exchange.places_in(batch)
-            for first, gram, begins in _shingle_sets(batch.column("text"), shingle):
+            for first, gram, begins in _shingle_sets(batch.column("text"), shingle, common):
                 rows = len(begins) - 1
                 count = np.diff(edges[first : first + rows + 1])
                 mine = ranks[edges[first] : edges[first + rows]]
@@ -228,28 +277,154 @@ def _needed(points: np.ndarray, spare: int) -> list[int]:
     return point[order[2 * np.cumsum(count[order]) >= spare]].tolist()
 
 
-def _links(marked: DataFrame, shingle: int, similarity: int) -> DataFrame:
-    """(a, b): enough links to connect whatever similar documents meet at a common first document."""
-    buckets = exchange.bucket_count(marked.sparkSession)
+def _meetings(points: DataFrame, sizes: DataFrame, similarity: int) -> DataFrame:
+    """(doc_id, size, point): the meeting points each document must go to, and how many shingles it has."""
 
-    def send(batches):
+    def needed(batches):
+        for batch in batches:
+            ids, size = batch.column("doc_id").to_numpy(), batch.column("size").to_numpy()
+            places, edges = exchange.places_in(batch)
+            found = [_needed(places[edges[i] : edges[i + 1]], int(spare)) for i, spare in enumerate(_spare(size * similarity // 100))]
+            row = np.repeat(np.arange(len(ids)), [len(f) for f in found])
+            point = np.array([p for f in found for p in f], np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row]), pa.array(size[row]), pa.array(point)], ["doc_id", "size", "point"])
+
+    return exchange.per_document(points).join(sizes, "doc_id").mapInArrow(needed, "doc_id long, size long, point long")
+
+
+def _hubs(heavy: DataFrame) -> dict[int, list[int]]:
+    """Some documents of each large meeting point, of the largest first while tasks can hold them."""
+    chosen = heavy.where(F.expr(f"pmod(xxhash64(doc_id), greatest(docs div {HUBS}, 1)) = 0")).select("total", "point", "doc_id", "size").collect()
+    hubs: dict[int, list[int]] = {}
+    held = 0
+    for _, point, doc, size in sorted(chosen, key=lambda r: (-r["total"], r["point"], r["doc_id"])):
+        if len(hubs.get(point, ())) < HUBS and held + size <= HUB_SHINGLES:
+            hubs.setdefault(point, []).append(doc)
+            held += size
+    return hubs
+
+
+def _compared_with_hubs(single: DataFrame, heavy: DataFrame, hubs: dict[int, list[int]], shingle: int, similarity: int) -> DataFrame:
+    """(doc_id, point, size, near): bit i of ``near`` is set if the document is linked with the point's hub i."""
+
+    def contents(batches):
         for batch in batches:
             ids = batch.column("doc_id").to_numpy()
+            for first, gram, begins in _shingle_sets(batch.column("text"), shingle):
+                content = [gram[a:b].tobytes() for a, b in zip(begins, begins[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first : first + len(content)]), pa.array(content, pa.binary())], ["doc_id", "content"])
+
+    ids = sorted({doc for docs in hubs.values() for doc in docs})
+    held = single.where(F.col("doc_id").isin(ids)).mapInArrow(contents, "doc_id long, content binary").collect()
+    sets = {r["doc_id"]: np.frombuffer(bytes(r["content"]), np.uint64) for r in held}
+
+    def compare(batches):
+        for batch in batches:
+            ids, out = batch.column("doc_id").to_numpy(), []
             points, edges = exchange.places_in(batch)
+            for first, gram, begins in _shingle_sets(batch.column("text"), shingle):
+                for i in range(len(begins) - 1):
+                    own = gram[begins[i] : begins[i + 1]]
+                    for point in points[edges[first + i] : edges[first + i + 1]].tolist():
+                        near = 0
+                        for bit, hub in enumerate(hubs.get(point, ())):
+                            if linked(int(_held(sets[hub], own).sum()), len(own), len(sets[hub]), similarity):
+                                near |= 1 << bit
+                        out.append((int(ids[first + i]), point, len(own), near))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], ["doc_id", "point", "size", "near"])
+
+    marked = single.join(heavy.groupBy("doc_id").agg(F.collect_list("point").alias("places")), "doc_id")
+    return marked.mapInArrow(compare, "doc_id long, point long, size long, near long")
+
+
+def _classes(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """(hubs, size) of what is connected over common hubs, from (hubs, size) of documents; the largest first."""
+    classes: list[tuple[int, int]] = []
+    for near, size in found:
+        touched = [c for c in classes if c[0] & near]
+        classes = [c for c in classes if not c[0] & near]
+        for other, more in touched:
+            near, size = near | other, size + more
+        classes.append((near, size))
+    return sorted(classes, key=lambda c: -c[1])
+
+
+def deal_meetings(single: DataFrame, met: DataFrame, shingle: int, similarity: int, block: int) -> tuple[DataFrame, DataFrame]:
+    """Cells of bounded size in which documents are searched, (doc_id, size, cell), and links found on the way, (a, b).
+
+    A meeting point of up to ``block`` shingles is one cell. At a larger one,
+    documents connected with most others over the hubs need not be compared
+    with each other. Each of the rest meets every document of the point in
+    some cell: a cell is one block of the rest and one of all.
+    """
+    spark = met.sparkSession
+    gathered = met.groupBy("point").agg(F.sum("size").alias("total"), F.count("*").alias("docs"))
+    large = exchange.stored(gathered.where(F.col("total") > block))
+    cells = met.join(F.broadcast(large), "point", "left_anti").select("doc_id", "size", F.col("point").alias("cell"))
+    if large.isEmpty():
+        return cells, spark.createDataFrame([], "a long, b long")
+    heavy = met.join(F.broadcast(large), "point")
+    hubs = _hubs(heavy)
+    compared = exchange.stored(_compared_with_hubs(single, heavy, hubs, shingle, similarity))
+    by_point: dict[int, list[tuple[int, int]]] = {}
+    for point, near, size in compared.groupBy("point", "near").agg(F.sum("size")).collect():
+        by_point.setdefault(point, []).append((near, size))
+    connected, layout = [], []
+    for point, found in by_point.items():
+        classes = _classes([f for f in found if f[0]])
+        for near, _ in found:
+            for i, (members, _) in enumerate(classes):
+                if near & members:
+                    connected.append((point, near, hubs[point][(members & -members).bit_length() - 1], i == 0))
+        total = sum(size for _, size in found)
+        rest = total - (classes[0][1] if classes else 0)
+        if rest:
+            layout.append((point, -(-rest // block), -(-total // block)))
+    known = F.broadcast(spark.createDataFrame(connected, "point long, near long, hub long, settled boolean"))
+    links = compared.join(known, ["point", "near"]).select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    blocks = F.broadcast(spark.createDataFrame(layout, "point long, down long, across long"))
+    own = "pmod(xxhash64(doc_id, 1), down)", "pmod(xxhash64(doc_id, 2), across)"
+    as_any = f"transform(sequence(0L, down - 1), i -> i * across + {own[1]})"
+    as_rest = f"transform(sequence(0L, across - 1), j -> {own[0]} * across + j)"
+    dealt = compared.join(blocks, "point").join(known, ["point", "near"], "left").select(
+        "doc_id", "size", "point", F.explode(F.expr(f"if(coalesce(settled, false), {as_any}, array_union({as_any}, {as_rest}))")).alias("part")
+    )
+    return cells.unionByName(dealt.select("doc_id", "size", F.xxhash64("point", "part").alias("cell"))), links
+
+
+def _links(single: DataFrame, cells: DataFrame, shingle: int, similarity: int, block: int) -> DataFrame:
+    """(a, b): enough links to connect whatever similar documents meet in a cell."""
+    volume = cells.agg(F.sum("size")).first()[0] or 0
+    buckets = max(exchange.bucket_count(single.sparkSession), -(-volume // (4 * block)))
+
+    def send(batches):
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy()
+            places, edges = exchange.places_in(batch)
+            home = (exchange.spread(places) % np.uint64(buckets)).astype(np.int32)
             out: list[tuple[int, int, int, bytes]] = []
+            held = 0
             for first, gram, begins in _shingle_sets(batch.column("text"), shingle):
                 for i in range(len(begins) - 1):
                     content = gram[begins[i] : begins[i + 1]].tobytes()
-                    for point in _needed(points[edges[first + i] : edges[first + i + 1]], int(_spare(len(content) // 8 * similarity // 100))):
-                        out.append((int(exchange.spread(np.array([point]))[0] % np.uint64(buckets)), point, int(ids[first + i]), content))
+                    for k in range(edges[first + i], edges[first + i + 1]):
+                        out.append((home[k], places[k], ids[first + i], content))
+                        held += len(content)
+                        if held > 2**24:
+                            yield packed(out)
+                            out, held = [], 0
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))], ["bucket", "point", "doc", "content"])
+                yield packed(out)
+
+    def packed(out):
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema.names)
 
     def search(batches):
-        found = pa.Table.from_batches(list(batches), schema).sort_by([("point", "ascending"), ("doc", "ascending")])
-        point, doc = found["point"].to_numpy(), found["doc"].to_numpy()
-        heads = np.flatnonzero(exchange.changed(point, doc))  # repeated rows count once
-        edges = np.append(np.flatnonzero(exchange.changed(point[heads])), len(heads))
+        found = pa.Table.from_batches(list(batches), schema).sort_by([("cell", "ascending"), ("doc", "ascending")])
+        cell, doc = found["cell"].to_numpy(), found["doc"].to_numpy()
+        heads = np.flatnonzero(exchange.changed(cell, doc))  # repeated rows count once
+        edges = np.append(np.flatnonzero(exchange.changed(cell[heads])), len(heads))
         for a, b in zip(edges, edges[1:]):
             if b - a > 1:
                 rows = heads[a:b]
@@ -262,12 +437,13 @@ def _links(marked: DataFrame, shingle: int, similarity: int) -> DataFrame:
                     i, r = np.array(joined).T
                     yield pa.RecordBatch.from_arrays([pa.array(mine[i]), pa.array(mine[r])], ["a", "b"])
 
-    schema = pa.schema([("bucket", pa.int32()), ("point", pa.int64()), ("doc", pa.int64()), ("content", pa.binary())])
-    sent = marked.mapInArrow(send, "bucket int, point long, doc long, content binary")
+    schema = pa.schema([("bucket", pa.int32()), ("cell", pa.int64()), ("doc", pa.int64()), ("content", pa.binary())])
+    marked = single.join(cells.groupBy("doc_id").agg(F.collect_list("cell").alias("places")), "doc_id")
+    sent = marked.mapInArrow(send, "bucket int, cell long, doc long, content binary")
     return sent.repartitionById(buckets, "bucket").mapInArrow(search, "a long, b long")
 
 
-def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY) -> DataFrame:
+def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """Per row: (doc_id, n_shingles, component_id).
 
     A text's shingles are its runs of ``shingle`` words (separated by ASCII
@@ -276,18 +452,22 @@ def group_near_copies(docs: DataFrame, shingle: int = SHINGLE, similarity: int =
     has. ``component_id`` is the smallest id a document reaches over links,
     its own included. Texts that are null or have no word are linked with
     none. Rows that share an id share its component; a null id counts as the
-    smallest. Columns other than ``doc_id`` and ``text`` are ignored.
+    smallest. Columns other than ``doc_id`` and ``text`` are ignored. Where
+    documents of more than ``block`` shingles meet, they are searched in parts.
     """
     texts = exchange.text_column(docs)
     sets = exchange.stored(_sets_summed(texts, shingle))
     alike = ["n_shingles", "sum", "mix"]
     first = sets.where("n_shingles > 0").groupBy(alike).agg(F.min("doc_id").alias("first"))
     single = texts.join(first.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    shared = exchange.stored(exchange.repeated_places(single, _least_shingles(shingle, similarity), hot=GROUP_LIMIT))
+    common = _common_shingles(texts, sets.count(), shingle)
+    shared = exchange.stored(exchange.repeated_places(single, _first_shingles(shingle, similarity, common), hot=GROUP_LIMIT))
     # Each stands for more than GROUP_LIMIT documents, so there are few.
     hot = {r["hot_key"] % 2**64: r["hot_doc"] for r in shared.where("hot_key is not null").collect()}
-    points = _meeting_points(single.join(exchange.per_document(shared), "doc_id"), shingle, similarity, hot)
-    links = _links(single.join(exchange.per_document(points), "doc_id"), shingle, similarity)
+    points = _meeting_points(single.join(exchange.per_document(shared), "doc_id"), shingle, similarity, hot, common)
+    sizes = sets.where("n_shingles > 0").groupBy("doc_id").agg(F.min("n_shingles").alias("size"))
+    cells, links = deal_meetings(single, exchange.stored(_meetings(points, sizes, similarity)), shingle, similarity, block)
+    links = links.unionByName(_links(single, cells, shingle, similarity, block))
     component = connected_components(links)
     own = sets.join(first, alike, "left").withColumn("first", F.coalesce("first", "doc_id"))
     out = own.join(component.withColumnRenamed("doc_id", "first"), "first", "left")
