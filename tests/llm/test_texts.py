@@ -86,6 +86,15 @@ def test_packed_sequences_hold_every_id_once(spark):
     assert found.sequence_id.nunique() <= 1.05 * found.length.sum() / capacity + 1
 
 
+def test_sequences_that_do_not_combine_stay_spread(spark):
+    lengths = [33 + i % 20 for i in range(4000)] + [1] * 40
+    pieces = spark.createDataFrame([(n, bytearray(b"x")) for n in lengths], "length int, members binary")
+    packed = packing.pack(pieces, 64, room=2, task_items=600).withColumn("part", F.spark_partition_id())
+    sizes = [r["count"] for r in packed.groupBy("part").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1000
+    assert packed.agg(F.sum("length"), F.sum(F.length("members"))).first()[:] == (sum(lengths), len(lengths))
+
+
 def test_shards_have_equal_counts_and_all_rows(spark, tmp_path):
     rows = rows_with_repeats(9) + [(None, None)]
     for name in ("one", "two"):

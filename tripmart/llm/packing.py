@@ -1,8 +1,9 @@
 """Packing tokenised documents into sequences of bounded length.
 
-Every partition packs its pieces best-fit and hands on the sequences that are
-nearly full. Those with room left travel as single items to fewer partitions,
-which pack them again, until one partition holds the few that remain.
+Every partition packs its pieces best-fit. Sequences that are nearly full, or
+that no other fits into, are finished. The rest travel as single items to fewer
+partitions, which pack them again, until one partition holds the few that remain
+or many remain that hardly combine.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ ROOM = 8
 FAN_IN = 8
 """So many partitions hand their rest to one of the next round."""
 
+TASK_ITEMS = 200_000
+"""Items that one partition packs after the first round."""
+
+TASK_BYTES = 2**26
+"""Size of their members."""
+
 PIECE = np.dtype([("doc_id", "<i8"), ("piece", "<i8"), ("start", "<i8"), ("length", "<i8"), ("crc", "<i8")])
 
 
@@ -66,7 +73,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, room: int = ROOM, fan_in: int = FAN_IN) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, room: int = ROOM, fan_in: int = FAN_IN, task_items: int = TASK_ITEMS) -> DataFrame:
     """(length, members) of as few sequences as best-fit rounds reach, from pieces of the same form."""
 
     def one_round(batches):
@@ -83,15 +90,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, room: int = ROOM, fan_in:
             )
 
     partitions = bucket_count(pieces.sparkSession)
-    finished, rest = [], pieces.repartition(partitions)
+    finished, rest, items = [], pieces.repartition(partitions), None
     while True:
         packed = stored(rest.mapInArrow(one_round, "length int, members binary"))
-        if partitions == 1:
+        found = packed.groupBy("length").agg(F.count("*"), F.sum(F.length("members"))).collect()
+        longest = min(capacity - room - 1, capacity - min((length for length, *_ in found), default=capacity))
+        left = [(count, size) for length, count, size in found if length <= longest]
+        before, items = items, sum(count for count, _ in left)
+        fewer = max(-(-partitions // fan_in), -(-items // task_items), -(-sum(size for _, size in left) // TASK_BYTES))
+        saved = None if before is None else before - sum(count for _, count, _ in found)
+        if not items or partitions == fewer == 1 or (fewer >= partitions and saved is not None and 100 * saved < before):
             finished.append(packed)
             break
-        finished.append(packed.where(F.col("length") >= capacity - room))
-        partitions = -(-partitions // fan_in)
-        rest = packed.where(F.col("length") < capacity - room).repartition(partitions)
+        finished.append(packed.where(F.col("length") > longest))
+        partitions = fewer
+        rest = packed.where(F.col("length") <= longest).repartition(partitions)
     out = finished[0]
     for more in finished[1:]:
         out = out.unionByName(more)
