@@ -123,6 +123,21 @@ def test_main_text_of_pages(spark):
     }
 
 
+@pytest.mark.parametrize("partitions", [1, 7, 40])
+def test_copies_of_a_page_and_partitions_do_not_change_its_text(spark, partitions):
+    # Made-up pages of one site without an article element, each under three URLs.
+    rows = [(3 * i + k, f"http://a.org/{i:02}{tail}", f"<p>Menu</p><p>Story {i}</p><p>Rights</p>") for i in range(12) for k, tail in enumerate(["", "?utm_source=feed", "?x=1"])]
+    before = {n: spark.conf.get(n) for n in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        spark.conf.set("spark.sql.adaptive.enabled", False)
+        found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r["page_id"], r["text"]) for r in found) == [(i, f"Story {i // 3}") for i in range(36)]
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")

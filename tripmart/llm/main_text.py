@@ -1,8 +1,8 @@
 """Main text of web pages: nearest-URL page differencing.
 
 Pages of one site share what is not their article. Every page is read as lines
-of text, paired with the page of the same host whose URL is nearest, and the
-two are aligned by a longest common subsequence; shared lines go. Markup says
+of text, paired with the page of the same host whose URL is nearest and whose
+lines differ (one page often stands under several URLs), and the two are aligned by a longest common subsequence; shared lines go. Markup says
 more where it can: lines in menus, forms, adverts and the like are no text of
 the page, and lines within an article element belong to it even if another
 page quotes them.
@@ -15,12 +15,16 @@ from bisect import bisect_left
 from collections import defaultdict
 from html.parser import HTMLParser
 from os.path import commonprefix
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.llm.exchange import stored
+
 NO_TEXT = frozenset("head nav header footer aside form script style noscript template iframe object svg select button dialog menu".split())
 NO_TEXT_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header"
@@ -109,10 +113,30 @@ def common_lines(ours: list[str], theirs: list[str]) -> set[int]:
     return found
 
 
-def _nearest(row: dict, others: list[dict | None]) -> dict | None:
-    """Of the pages before and after, the one of the same host whose path has most in common."""
-    same = [o for o in others if o is not None and o["host"] == row["host"]]
-    return max(same, key=lambda o: len(commonprefix([o["path"], row["path"]])), default=None)
+class Copies(NamedTuple):
+    """Neighbours by URL with the same lines: their host, first and last path, and lines."""
+
+    host: str
+    first: str
+    last: str
+    lines: list[str]
+    main: list[bool]
+
+    def same(self, other: Copies | None) -> bool:
+        return other is not None and (self.host, self.lines, self.main) == (other.host, other.lines, other.main)
+
+
+def _text(page: Copies, before: Copies | None, after: Copies | None) -> str:
+    """The page's text, compared with that neighbour of the same host whose path has most in common."""
+    near = [(len(commonprefix(paths)), o) for o, paths in ((before, before and [before.last, page.first]), (after, after and [page.last, after.first])) if o and o.host == page.host != ""]
+    other = max(near, key=lambda n: n[0], default=(0, None))[1]
+    whole = any(page.main)  # with an article element, other lines are not the article
+    loose = [i for i, main in enumerate(page.main) if not main]
+    shared: set[int] = set()
+    if other is not None and loose and not whole:
+        theirs = [t for t, main in zip(other.lines, other.main) if not main]
+        shared = {loose[i] for i in common_lines([page.lines[i] for i in loose], theirs)}
+    return " ".join(t for i, (t, main) in enumerate(zip(page.lines, page.main)) if main or not (whole or i in shared))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -121,7 +145,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     White space within a block becomes one space, blocks are joined by one
     space in page order. A page without text, or null, gives an empty text. A
     page alone on its host has nothing to be compared with and keeps its
-    lines, as does one without URL. Repeated rows are not compared with each
+    lines, as does one without URL. Copies of a page are not compared with each
     other. Columns other than ``page_id``, ``url`` and ``html`` are ignored.
     """
 
@@ -139,45 +163,70 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 ["page_id", "url", "host", "path", "lines", "main"],
             )
 
-    def text(row, before, after):
-        other = _nearest(row, [before, after]) if row["host"] else None
-        whole = any(row["main"])  # with an article element, other lines are not the article
-        loose = [i for i, main in enumerate(row["main"]) if not main]
-        shared: set[int] = set()
-        if other is not None and loose:
-            theirs = [t for t, main in zip(other["lines"], other["main"]) if not main]
-            shared = {loose[i] for i in common_lines([row["lines"][i] for i in loose], theirs)}
-        return " ".join(t for i, (t, main) in enumerate(zip(row["lines"], row["main"])) if main or not (whole or i in shared))
-
     def compare(batches):
-        before = row = None
-        out: list[tuple] = []
-
-        def rows():
-            for batch in batches:
-                for i in range(0, batch.num_rows, 200):
-                    yield from batch.slice(i, 200).to_pylist()
-            yield None
-
-        for after in rows():
-            if row is not None and after is not None and (after["url"], after["lines"]) == (row["url"], row["lines"]):
-                out.append((row["page_id"], row["url"], text(row, before, None)))
-                row = after
-                continue
-            if row is not None:
-                out.append((row["page_id"], row["url"], text(row, before, after)))
-                before = row
-            row = after
-            if len(out) >= 500 or after is None:
-                if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.string()))], ["page_id", "url", "text"])
-                out = []
+        """Texts of pages; those at either end of the partition wait for their neighbours in others."""
+        part = TaskContext.get().partitionId() << 32
+        before = page = None
+        number, rows, out = 0, [], []
+
+        def finish(after):
+            open_end = number == 0 or after is None
+            text = None if open_end else _text(page, before, after)
+            out.extend((doc, url, text, part + number if open_end else None, None) for doc, url in rows)
+            if after is None and number > 2:
+                out.append((None, None, None, part + number - 1, before._asdict()))
+            if open_end or number == 1:
+                out.append((None, None, None, part + number, page._asdict()))
 
+        for batch in batches:
+            for i in range(0, batch.num_rows, 200):
+                for r in batch.slice(i, 200).to_pylist():
+                    new = Copies(r["host"], r["path"], r["path"], r["lines"], r["main"])
+                    if new.same(page):
+                        page = page._replace(last=new.last)
+                    else:
+                        if page is not None:
+                            finish(new)
+                            before, number = page, number + 1
+                        page, rows = new, []
+                    rows.append((r["page_id"], r["url"]))
+                if out:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema.names)
+                    out.clear()
+        if page is not None:
+            finish(None)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema.names)
+
+    def join_ends(batches):
+        """Texts of the pages at the ends of partitions, in order of URL."""
+        groups: list[tuple[Copies, list[int]]] = []
+        for batch in batches:
+            for r in batch.to_pylist():
+                new = Copies(**r["page"])
+                if groups and new.same(groups[-1][0]):
+                    groups[-1] = (groups[-1][0]._replace(last=new.last), [*groups[-1][1], r["end"]])
+                else:
+                    groups.append((new, [r["end"]]))
+        pages = [None, *(page for page, _ in groups), None]
+        found = [(end, _text(*(pages[i + 1], pages[i], pages[i + 2]))) for i, (_, ends) in enumerate(groups) for end in ends]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.string()))], ["end", "end_text"])
+
+    page_type = pa.struct([("host", pa.string()), ("first", pa.string()), ("last", pa.string()), ("lines", pa.list_(pa.string())), ("main", pa.list_(pa.bool_()))])
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string()), ("end", pa.int64()), ("page", page_type)])
     parsed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(
         parse, "page_id long, url string, host string, path string, lines array<string>, main array<boolean>"
     )
     near = parsed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return near.mapInArrow(compare, "page_id long, url string, text string")
+    compared = stored(
+        near.mapInArrow(
+            compare,
+            "page_id long, url string, text string, end long, page struct<host: string, first: string, last: string, lines: array<string>, main: array<boolean>>",
+        )
+    )
+    ends = compared.where("page is not null").select("end", "page").repartition(1).sortWithinPartitions("end")
+    texts = F.broadcast(ends.mapInArrow(join_ends, "end long, end_text string"))
+    return compared.where("page is null").join(texts, "end", "left").select("page_id", "url", F.coalesce("text", "end_text").alias("text"))
 
 
 def _split(url: str):
