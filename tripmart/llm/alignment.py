@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm import codes
-from tripmart.llm.sentence_pieces import SPACE, Pieces
+from tripmart.llm.sentence_pieces import SPACE, pieces
 from tripmart.llm.tokens import tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
@@ -64,6 +65,14 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=2)
+def _byte_level(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
+    """A tokenizer and the bytes that each of its ids stands for."""
+    tokenizer, letters = Tokenizer.from_file(path), _byte_of_letter()
+    tokenizer.encode_special_tokens = True  # in a text their names are ordinary text
+    return tokenizer, {i: bytes(map(letters.get, token)) for token, i in tokenizer.get_vocab().items() if letters.keys() >= set(token)}
+
+
 class KnownWords(dict):
     """(tokens of a, tokens of b, groups, links) of words met before; None where they spell other bytes.
 
@@ -72,11 +81,7 @@ class KnownWords(dict):
     """
 
     def __init__(self, byte_level: str, sentence_piece: str):
-        self.a, self.b = Tokenizer.from_file(byte_level), Pieces(sentence_piece)
-        self.a.encode_special_tokens = True  # in a text their names are ordinary text
-        letters = _byte_of_letter()
-        vocabulary = self.a.get_vocab()
-        self.spelt = {i: bytes(map(letters.get, token)) for token, i in vocabulary.items() if set(token) <= letters.keys()}
+        (self.a, self.spelt), self.b = _byte_level(byte_level), pieces(sentence_piece)
 
     def __missing__(self, word: str) -> tuple[int, int, str, bytes] | None:
         found = self._align(word)

@@ -11,6 +11,7 @@ sentencepiece library gives for its whole texts.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from operator import add
 
@@ -88,11 +89,17 @@ class Pieces:
         return found
 
 
+@lru_cache(maxsize=2)
+def pieces(path: str) -> Pieces:
+    """One vocabulary per model file and Python process."""
+    return Pieces(path)
+
+
 class KnownWords(dict):
     """The ids of words met before, as little-endian unsigned 32-bit integers; others are encoded when asked for."""
 
-    def __init__(self, pieces: Pieces):
-        self.pieces = pieces
+    def __init__(self, model: str):
+        self.pieces = pieces(model)
 
     def __missing__(self, word: str) -> bytes:
         found = np.array(self.pieces.encode_word(word), "<u4").tobytes()
@@ -117,7 +124,7 @@ def encode_documents(docs: DataFrame, model: str, begin: bool = True, end: bool
     """
 
     def encode(batches):
-        library, known = SentencePieceProcessor(model_file=model), KnownWords(Pieces(model))
+        library, known = SentencePieceProcessor(model_file=model), KnownWords(model)
         first, last = (np.array([i] * wanted, "<u4").tobytes() for i, wanted in ((library.bos_id(), begin), (library.eos_id(), end)))
         for batch in batches:
             for row, _, offsets in codes.chunks(batch.column("text")):
