@@ -9,6 +9,7 @@ token of one vocabulary usually stands where a token of the other does.
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_left
 from functools import lru_cache
 from itertools import accumulate
@@ -17,18 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tripmart.llm import codes
-from tripmart.llm.sentence_pieces import SPACE, pieces
+from tripmart.llm.sentence_pieces import SPACE
 from tripmart.llm.tokens import tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
-KNOWN_WORDS = 200_000
-"""Words that a task remembers, about 600 bytes each; beyond that it starts afresh."""
+KNOWN_WORDS = 300_000
+"""Words that a task remembers, about 450 bytes each; beyond that it starts afresh."""
 
-# Both tokenizers end a token before a space that follows another character.
-_WORD_STARTS = re.compile(rf"(?<=[^\s{SPACE}])(?= )")
+# Both tokenizers always end a token before a space that follows another character, between a
+# letter and a punctuation mark or line break, and between a single line break and a letter.
+_WORD_STARTS = re.compile(rf"(?<=[^\s{SPACE}])(?= )|(?<=[A-Za-z])(?=[\n!,.:;?])|(?<=[!,.:;?A-Za-z]\n)(?=[A-Za-z])")
 
 
 def shared_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -42,12 +45,11 @@ def shared_ends(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
     def divide(a0: int, a1: int, b0: int, b1: int) -> None:
         """Tokens a0 to a1 and b0 to b1, whose last ones end together."""
-        last, middle = a1 - 1, (a0 + a1 - 1) // 2
-        for step in range(last - middle + 1 if b1 - b0 > 1 else 0):
-            for i in (middle + step, middle - step - 1):
-                if a0 <= i < last:
-                    j = bisect_left(b, a[i], b0, b1 - 1)
-                    if b[j] == a[i]:
+        if a1 - a0 > 1 and b1 - b0 > 1:
+            last, middle = a1 - 1, (a0 + a1 - 1) // 2
+            for step in range(last - middle + 1):
+                for i in (middle + step, middle - step - 1):
+                    if a0 <= i < last and b[j := bisect_left(b, a[i], b0, b1 - 1)] == a[i]:
                         divide(a0, i + 1, b0, j + 1)
                         divide(i + 1, a1, j + 1, b1)
                         return
@@ -73,6 +75,14 @@ def _byte_level(path: str) -> tuple[Tokenizer, dict[int, bytes]]:
     return tokenizer, {i: bytes(map(letters.get, token)) for token, i in tokenizer.get_vocab().items() if letters.keys() >= set(token)}
 
 
+@lru_cache(maxsize=2)
+def _sentence_piece(path: str) -> tuple[SentencePieceProcessor, list[bytes]]:
+    """The same for a model of sentence pieces."""
+    model = SentencePieceProcessor(model_file=path)
+    pieces = enumerate(map(model.id_to_piece, range(model.get_piece_size())))
+    return model, [bytes([int(piece[3:5], 16)]) if model.is_byte(i) else piece.replace(SPACE, " ").encode() for i, piece in pieces]
+
+
 class KnownWords(dict):
     """(tokens of a, tokens of b, groups, links) of words met before; None where they spell other bytes.
 
@@ -81,7 +91,8 @@ class KnownWords(dict):
     """
 
     def __init__(self, byte_level: str, sentence_piece: str):
-        (self.a, self.spelt), self.b = _byte_level(byte_level), pieces(sentence_piece)
+        (self.a, self.spelt_a), (self.b, self.spelt_b) = _byte_level(byte_level), _sentence_piece(sentence_piece)
+        self.before = len(self.b.encode("\n"))
 
     def __missing__(self, word: str) -> tuple[int, int, str, bytes] | None:
         found = self._align(word)
@@ -92,16 +103,18 @@ class KnownWords(dict):
         return found
 
     def _align(self, word: str) -> tuple[int, int, str, bytes] | None:
-        a, b = self.a.encode(word, add_special_tokens=False).ids, self.b.encode_word(word.replace(" ", SPACE))
-        spelt_a, spelt_b = [self.spelt[i] for i in a], [self.b.spelt[i] for i in b]
+        a = self.a.encode(word, add_special_tokens=False).ids
+        b = self.b.encode("\n" + word)[self.before :]  # the library puts a space before a text; a line break joins nothing
+        spelt_a, spelt_b = list(map(self.spelt_a.__getitem__, a)), list(map(self.spelt_b.__getitem__, b))
         if not b"".join(spelt_a) == b"".join(spelt_b) == word.encode():
             return None
-        groups, links, i, j = [], [], 0, 0
+        groups, links, i, j = [], array("q"), 0, 0
         for end_a, end_b in shared_ends(list(accumulate(map(len, spelt_a))), list(accumulate(map(len, spelt_b)))):
-            groups.append(f"{','.join(map(str, a[i:end_a]))}|{','.join(map(str, b[j:end_b]))}")
+            one = end_a - i == end_b - j == 1
+            groups.append(f"{a[i]}|{b[j]}" if one else f"{','.join(map(str, a[i:end_a]))}|{','.join(map(str, b[j:end_b]))}")
             links.append((a[end_a - 1] << 32) + b[end_b - 1])
             i, j = end_a, end_b
-        return len(a), len(b), ";".join(groups), np.array(links, np.int64).tobytes()
+        return len(a), len(b), ";".join(groups), links.tobytes()
 
     def align(self, text: str) -> tuple[int, int, str, bytes]:
         """All words of a text, which gets a space in front, together."""

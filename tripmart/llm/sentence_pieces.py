@@ -3,9 +3,10 @@
 A text starts as single characters. An agenda holds every pair of neighbours
 that together spell a piece; the pair with the best score is joined first,
 the leftmost of equals, and the new piece enters the agenda with its
-neighbours. No piece of such a vocabulary goes on into the next word, so each
-distinct word is joined once. Every batch is compared with the ids that the
-sentencepiece library gives for its whole texts.
+neighbours. Pieces neither go on into the next word nor mix Latin letters with
+other characters, so each distinct run of either is joined once. Every batch
+is compared with the ids that the sentencepiece library gives for its whole
+texts.
 """
 
 from __future__ import annotations
@@ -30,31 +31,28 @@ SPACE = "▁"
 KNOWN_WORDS = 300_000
 """Words that a task remembers, about 250 bytes each; beyond that it starts afresh."""
 
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_LATIN = "A-Za-zÀ-ɏḀ-ỿ"
+_WORD = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+")
 
 
 class Pieces:
     """The pieces of a model file and their scores.
 
-    The vocabulary must spell unknown characters as bytes, and no piece may
-    hold a space after another character.
+    The vocabulary must spell unknown characters as bytes, and each piece must
+    lie within one word as ``_WORD`` cuts them.
     """
 
     def __init__(self, path: str):
         model = SentencePieceProcessor(model_file=path)
-        self.scores, self.ids, self.spelt = {}, {}, []
+        self.scores, self.ids = {}, {}
         self.byte_ids = np.zeros(256, np.uint32)
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 self.byte_ids[int(piece[3:5], 16)] = i
-                self.spelt.append(bytes([int(piece[3:5], 16)]))
-            elif model.is_control(i) or model.is_unknown(i):
-                self.spelt.append(b"")
-            else:
+            elif not (model.is_control(i) or model.is_unknown(i)):
                 self.scores[piece], self.ids[piece] = model.get_score(i), i
-                self.spelt.append(piece.replace(SPACE, " ").encode())
-        if not self.byte_ids.all() or any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
+        if not self.byte_ids.all() or any(len(_WORD.findall(piece)) > 1 for piece in self.ids):
             raise ValueError(f"{path} is not a vocabulary of pieces within words with bytes for the rest")
 
     def join(self, word: str) -> list[str]:
