@@ -150,8 +150,9 @@ def test_incremental_update_loads_only_new_files(spark, landing, tmp_path):
     table = loads.incremental_update(spark, root2, db)
     assert _bag(table) == _bag(_expected(spark, root2))
     assert first <= _files_by_partition(spark, db)
-    log = spark.table(f"{db}.load_log").orderBy("started_at").collect()
-    assert [len(r.loaded_tables) for r in log] == [3, 6, 0]
+    runs = [r.run_id for r in spark.table(f"{db}.load_runs").orderBy("started_at").collect()]
+    written = spark.table(f"{db}.load_events").where("level = 'METRICS' AND table_name LIKE 'bronze%'").collect()
+    assert [sum(e.run_id == run for e in written) for run in runs] == [3, 6, 0]
 
 
 def test_partition_filters_skip_other_slices(spark, landing):

@@ -62,7 +62,7 @@ def test_incremental_update_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     table = loads.incremental_update(spark, root, db)
     want = loads.union_widen_types(spark, files.discover(spark, root))
     assert _bag(table) == _bag(want)
-    states = [r.state for r in spark.table(f"{db}.load_log").orderBy("started_at").collect()]
+    states = [r.state for r in spark.table(f"{db}.load_runs").orderBy("started_at").collect()]
     assert states == ["FAILED", "COMPLETED"]
 
 

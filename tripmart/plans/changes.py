@@ -53,13 +53,22 @@ APPLIED_SCHEMA = T.StructType(
 )
 
 
-def _applied(spark: SparkSession, database: str | None, target: str, change_set: str) -> bool:
+def change_set_applied(spark: SparkSession, database: str | None, target: str, change_set: str) -> bool:
+    """Whether the log says that table ``target`` has taken in the change set."""
     if not catalog.table_exists(spark, database, APPLIED_LOG):
         return False
     log = spark.table(catalog.qualified(database, APPLIED_LOG))
     return bool(log.where((F.col("target_table") == target) & (F.col("change_set") == change_set)).limit(1).count())
 
 
+def log_change_set(spark: SparkSession, database: str | None, target: str, change_set: str) -> None:
+    """Note that table ``target`` has taken in the change set."""
+    now = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame([(target, change_set, now)], APPLIED_SCHEMA).write.mode("append").format(
+        "parquet"
+    ).saveAsTable(catalog.qualified(database, APPLIED_LOG))
+
+
 def apply_change_feed(
     spark: SparkSession,
     database: str | None,
@@ -78,7 +87,7 @@ def apply_change_feed(
     """
     target_table = catalog.qualified(database, target)
     stage_name = "staged_" + re.sub(r"\W", "_", f"{target}_{change_set}").lower()
-    if _applied(spark, database, target, change_set):
+    if change_set_applied(spark, database, target, change_set):
         # A stop between logging and clean-up may have left this change set's list behind.
         catalog.drop_table(spark, database, stage_name)
         return spark.table(target_table)
@@ -98,9 +107,6 @@ def apply_change_feed(
             catalog.point_partition(spark, target_table, cat, month, folder)
         else:  # all its rows were deleted
             catalog.drop_partition(spark, target_table, cat, month)
-    now = dt.datetime.now(dt.timezone.utc)
-    spark.createDataFrame([(target, change_set, now)], APPLIED_SCHEMA).write.mode("append").format(
-        "parquet"
-    ).saveAsTable(catalog.qualified(database, APPLIED_LOG))
+    log_change_set(spark, database, target, change_set)
     catalog.drop_table(spark, database, stage_name)
     return spark.table(target_table)

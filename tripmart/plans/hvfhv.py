@@ -59,6 +59,23 @@ def hvfhv_wait_times(hvfhv: DataFrame) -> DataFrame:
     )
 
 
+def shared_ride_match_rates(hvfhv: DataFrame) -> DataFrame:
+    """Shared rides asked for and matched per file month and licensee; a match nobody asked for does not count."""
+    requested = F.col("shared_request_flag") == "Y"
+    counts = hvfhv.groupBy(
+        file_month(SOURCE_FILE).alias("source_month"), normalised_code("hvfhs_license_num").alias("licensee")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(requested).alias("requested"),
+        F.count_if(requested & (F.col("shared_match_flag") == "Y")).alias("matched"),
+    )
+    return counts.withColumn("match_rate", F.try_divide("matched", "requested"))
+
+
+def shared_ride_match_rates_job(spark: SparkSession, root: str) -> DataFrame:
+    return shared_ride_match_rates(read_feed(spark, root, HVFHV))
+
+
 def hvfhv_pay_by_licensee_job(spark: SparkSession, root: str) -> DataFrame:
     return hvfhv_pay_by_licensee(read_feed(spark, root, HVFHV))
 
@@ -71,6 +88,16 @@ def top_dispatch_bases_job(spark: SparkSession, root: str) -> DataFrame:
     return top_dispatch_bases(read_feed(spark, root, HVFHV))
 
 
+# Reference SQL: shared rides per licensee and file month.
+SHARED_RIDE_MATCH_RATES_SQL = r"""
+SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,
+       upper(trim(hvfhs_license_num, E' \t\n\x0b\f\r')) AS licensee, COUNT(*) AS trips,
+       COUNT(*) FILTER (shared_request_flag = 'Y') AS requested,
+       COUNT(*) FILTER (shared_request_flag = 'Y' AND shared_match_flag = 'Y') AS matched,
+       CAST(matched AS DOUBLE) / NULLIF(requested, 0) AS match_rate
+FROM hvfhv_trips GROUP BY 1, 2
+"""
+
 # Reference SQL: pay per licensee and file month.
 HVFHV_PAY_BY_LICENSEE_SQL = r"""
 SELECT regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month,

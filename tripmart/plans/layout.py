@@ -16,7 +16,7 @@ from tripmart.feeds import UNIFIED_TABLE
 from tripmart.plans.loads import read_category_month
 from tripmart.plans.unified import UNIFIED_TRIPS_CTE, unified_trips
 from tripmart.sources import catalog
-from tripmart.sources.export import export_partitioned, read_export
+from tripmart.sources.export import export_whole, read_export
 from tripmart.sources.workspace import new_work_dir, scratch_database
 
 
@@ -47,7 +47,7 @@ def read_category_month_job(
 def export_by_year_month_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the landed trips as category/month Parquet folders and read the export back."""
     out = out or new_work_dir(spark, "export")
-    export_partitioned(unified_trips(spark, root), out)
+    export_whole(unified_trips(spark, root), out)
     return read_export(spark, out)
 
 

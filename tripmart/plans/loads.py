@@ -5,16 +5,16 @@ table, read with its own inferred schema so that a file with a defective
 layout can still be explored; the raw tables are conformed and written into
 the unified table, partitioned by (category, month). Every write replaces
 whole partitions (one per monthly file) and never appends, so any load can
-be repeated or resumed after a stop without doubling rows.
+be repeated or resumed after a stop without doubling rows. Each load is
+recorded as a run (see ``tripmart.sources.run_record``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,9 @@ from tripmart.feeds import UNIFIED_SCHEMA, UNIFIED_TABLE, Feed
 from tripmart.operators.bags import compare_bags
 from tripmart.operators.conform import conform, union_all
 from tripmart.sources import catalog
-from tripmart.sources.files import FeedFile, discover, expected, read_file
-from tripmart.sources.known_feeds import chosen_feeds, remember_feed
+from tripmart.sources.files import FeedFile, discover, expected, read_file, validate_sources
+from tripmart.sources.known_feeds import chosen_feeds, known_feeds, remember_feed
+from tripmart.sources.run_record import LoadRun, recorded_run
 
 BRONZE_REPORT_SCHEMA = T.StructType(
     [
@@ -48,13 +49,24 @@ def select_files(
     Without ``feeds``, those of every feed that ``database`` knows.
     """
     feeds = chosen_feeds(spark, database, feeds)
+    present = discover(spark, root, feeds)
     if months is None:
-        return discover(spark, root, feeds)
-    return expected(root, feeds, sorted(set(months)))
+        return present
+    known = {ff: ff for ff in present}
+    return [known.get(ff, ff) for ff in expected(root, feeds, sorted(set(months)))]
 
 
-def land_raw(spark: SparkSession, ff: FeedFile, database: str | None) -> str:
-    """Store one file unchanged as its raw table, with comment and properties."""
+def asked_tables(
+    feeds: Iterable[Feed | str] | None, months: Iterable[str] | None, files: Iterable[FeedFile], unified: bool = True
+) -> list[str] | None:
+    """The tables that a load was asked for, for its record; None if it was to take whatever there is."""
+    if feeds is None and months is None:
+        return None
+    return [ff.table_name for ff in files] + [UNIFIED_TABLE] * unified
+
+
+def land_raw(spark: SparkSession, ff: FeedFile, database: str | None) -> int:
+    """Store one file unchanged as its raw table, with comment and properties; returns its rows."""
     comment = f"{ff.feed.name} trips of {ff.month}, as delivered in {ff.feed.file_name(ff.month)}"
     return catalog.write_raw_table(read_file(spark, ff), database, ff.table_name, comment)
 
@@ -64,21 +76,38 @@ def land_raw(spark: SparkSession, ff: FeedFile, database: str | None) -> str:
 LANDING_THREADS = 4
 
 
-def land_all(spark: SparkSession, files: Iterable[FeedFile], database: str | None) -> list[str]:
+def land_all(spark: SparkSession, files: Iterable[FeedFile], database: str | None, run: LoadRun | None = None) -> None:
     """Land several files as raw tables, a few at a time; the first failure is raised."""
+    run = run or LoadRun("")
+
+    def land(ff: FeedFile) -> None:
+        with run.writing(ff.table_name) as rows:
+            rows.append(land_raw(spark, ff, database))
+
     with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
-        return list(pool.map(lambda ff: land_raw(spark, ff, database), files))
+        list(pool.map(land, files))
 
 
-def write_months(spark: SparkSession, files: Iterable[FeedFile], database: str | None, table: str) -> None:
+def write_months(
+    spark: SparkSession, files: Iterable[FeedFile], database: str | None, table: str, run: LoadRun | None = None
+) -> None:
     """Write the landed raw tables of ``files`` into their unified partitions, a few at a time.
 
     Conforming resolves every mapped column from the schemas alone, so a file
-    lacking one fails the load here, before any partition is replaced.
+    lacking one fails the load here, before any partition is replaced. The
+    version of a file is noted last, when both of its tables hold its rows.
     """
-    conformed = [(ff, conformed_raw(spark, database, ff)) for ff in files]
-    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
-        list(pool.map(lambda x: catalog.overwrite_partition(x[1], table, x[0].feed.name, x[0].month), conformed))
+
+    def write(part: tuple[FeedFile, DataFrame]) -> int:
+        ff, rows = part
+        written = catalog.overwrite_partition(rows, table, ff.feed.name, ff.month)
+        if ff.version:
+            catalog.note_version(spark, database, ff.table_name, ff.version)
+        return written
+
+    with (run or LoadRun("")).writing(UNIFIED_TABLE) as rows, ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
+        conformed = [(ff, conformed_raw(spark, database, ff)) for ff in files]
+        rows.extend(pool.map(write, conformed))
 
 
 def raw_summary(spark: SparkSession, database: str | None, files: Iterable[FeedFile]) -> DataFrame:
@@ -112,7 +141,8 @@ def bronze_ingest(
     A missing or non-Parquet expected file makes the job fail.
     """
     files = select_files(spark, root, database, feeds, months)
-    land_all(spark, files, database)
+    with recorded_run(spark, database, asked_tables(feeds, months, files, unified=False)) as run:
+        land_all(spark, files, database, run)
     return raw_summary(spark, database, files)
 
 
@@ -122,7 +152,7 @@ def conformed_raw(spark: SparkSession, database: str | None, ff: FeedFile) -> Da
 
 
 def build_unified(
-    spark: SparkSession, database: str | None, files: Iterable[FeedFile], name: str = UNIFIED_TABLE
+    spark: SparkSession, database: str | None, files: Iterable[FeedFile], name: str = UNIFIED_TABLE, run: LoadRun | None = None
 ) -> str:
     """Make the unified table hold exactly the conformed raw tables of ``files``.
 
@@ -135,7 +165,7 @@ def build_unified(
     """
     files = list(files)
     table = catalog.ensure_unified_table(spark, database, name)
-    write_months(spark, files, database, table)
+    write_months(spark, files, database, table, run)
     keep = {(ff.feed.name, ff.month) for ff in files}
     for category, month in sorted(catalog.partitions(spark, table) - keep):
         catalog.drop_partition(spark, table, category, month)
@@ -152,8 +182,22 @@ def build_unified_trips(
 ) -> DataFrame:
     """Files to raw tables to the unified table; returns the stored unified table."""
     files = select_files(spark, root, database, feeds, months)
-    land_all(spark, files, database)
-    return spark.table(build_unified(spark, database, files))
+    with recorded_run(spark, database, asked_tables(feeds, months, files)) as run:
+        land_all(spark, files, database, run)
+        return spark.table(build_unified(spark, database, files, run=run))
+
+
+def loaded_raw_tables(spark: SparkSession, database: str | None) -> list[tuple[str, str, str]]:
+    """(table name, feed name, yyyy-MM) of every raw table, the feed spelt as it was when loaded.
+
+    Catalogs lower-case table names. The unified table keeps the feeds'
+    spelling in its partitions, and the database that of the feeds it knows.
+    """
+    names = [*known_feeds(spark, database)]
+    if catalog.table_exists(spark, database, UNIFIED_TABLE):
+        names += sorted({c for c, _ in catalog.partitions(spark, catalog.qualified(database, UNIFIED_TABLE))})
+    spelt = {name.lower(): name for name in names}
+    return [(table, spelt.get(name.lower(), name), month) for table, name, month in catalog.raw_tables(spark, database)]
 
 
 def full_refresh(
@@ -170,23 +214,26 @@ def full_refresh(
     so nothing from an earlier load survives or doubles.
     """
     files = select_files(spark, root, database, feeds, months)
-    keep = {ff.table_name for ff in files}
-    land_all(spark, files, database)
-    for name, _, _ in catalog.raw_tables(spark, database):
-        if name not in keep:
-            catalog.drop_table(spark, database, name)
-    return spark.table(build_unified(spark, database, files))
-
-
-def load_files(spark: SparkSession, files: Iterable[FeedFile], database: str | None, table: str) -> None:
+    keep = {ff.table_name.lower() for ff in files}
+    with recorded_run(spark, database, asked_tables(feeds, months, files), full_refresh=True) as run:
+        land_all(spark, files, database, run)
+        for name, _, _ in catalog.raw_tables(spark, database):
+            if name.lower() not in keep:
+                catalog.drop_table(spark, database, name)
+        return spark.table(build_unified(spark, database, files, run=run))
+
+
+def load_files(
+    spark: SparkSession, files: Iterable[FeedFile], database: str | None, table: str, run: LoadRun | None = None
+) -> None:
     """Raw tables of all ``files``, then their unified partitions, a few at a time.
 
     A file's partition is written only after its raw table, so a stop at any
     point leaves every file either loaded or to be redone by overwrites.
     """
     files = list(files)
-    land_all(spark, files, database)
-    write_months(spark, files, database, table)
+    land_all(spark, files, database, run)
+    write_months(spark, files, database, table, run)
 
 
 def add_month(
@@ -198,10 +245,16 @@ def add_month(
 ) -> DataFrame:
     """Load one file month of every feed that has it, replacing only that month's partitions.
 
-    Running it again, or after a stop half-way, gives the same table.
+    Running it again, or after a stop half-way, gives the same table. Fails if
+    no feed has a file of that month.
     """
     table = catalog.ensure_unified_table(spark, database)
-    load_files(spark, [ff for ff in discover(spark, root, chosen_feeds(spark, database, feeds)) if ff.month == month], database, table)
+    feeds = chosen_feeds(spark, database, feeds)
+    with recorded_run(spark, database, asked_tables(feeds, [month], expected(root, feeds, [month]))) as run:
+        files = [ff for ff in discover(spark, root, feeds) if ff.month == month]
+        if not files:
+            raise FileNotFoundError(f"no feed has a file of {month} under {root}")
+        load_files(spark, files, database, table, run)
     return spark.table(table)
 
 
@@ -218,20 +271,19 @@ def add_feed(
     """
     table = catalog.ensure_unified_table(spark, database)
     remember_feed(spark, database, new_feed)
-    load_files(spark, select_files(spark, root, database, [new_feed], months), database, table)
+    files = select_files(spark, root, database, [new_feed], months)
+    with recorded_run(spark, database, asked_tables([new_feed], months, files)) as run:
+        load_files(spark, files, database, table, run)
     return spark.table(table)
 
 
-LOAD_LOG = "load_log"
-LOAD_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType(), False),
-        T.StructField("started_at", T.TimestampType(), False),
-        T.StructField("ended_at", T.TimestampType(), False),
-        T.StructField("state", T.StringType(), False),
-        T.StructField("loaded_tables", T.ArrayType(T.StringType(), False), False),
-    ]
-)
+def _loaded(spark: SparkSession, database: str | None, table: str, files: Iterable[FeedFile]) -> list[FeedFile]:
+    """Those of ``files`` whose raw table and unified partition both exist.
+
+    Both appear only once all their rows are written.
+    """
+    done = catalog.partitions(spark, table)
+    return [ff for ff in files if (ff.feed.name, ff.month) in done and catalog.table_exists(spark, database, ff.table_name)]
 
 
 def incremental_update(
@@ -239,34 +291,40 @@ def incremental_update(
     root: str,
     database: str | None,
     feeds: Iterable[Feed | str] | None = None,
-    run_id: str | None = None,
 ) -> DataFrame:
     """Load only the landed files not loaded yet; loaded partitions are not rewritten.
 
-    A file counts as loaded when its raw table exists and its partition is
-    registered in the unified table; both appear only once all their rows are
-    written. A stop leaves a file loaded or not, and the next run redoes those
-    that are not, replacing and never appending. Each run, completed or
-    failed, is recorded in the ``load_log`` table.
+    A stop leaves a file loaded or not, and the next run redoes those that
+    are not, replacing and never appending.
     """
-    started = dt.datetime.now(dt.timezone.utc)
-    run = run_id or f"update-{started:%Y%m%dT%H%M%S%f}"
     table = catalog.ensure_unified_table(spark, database)
-    done = catalog.partitions(spark, table)
-    todo = [
-        ff
-        for ff in discover(spark, root, chosen_feeds(spark, database, feeds))
-        if not ((ff.feed.name, ff.month) in done and catalog.table_exists(spark, database, ff.table_name))
-    ]
-    state = "FAILED"
-    try:
-        load_files(spark, todo, database, table)
-        state = "COMPLETED"
-    finally:
-        ended = dt.datetime.now(dt.timezone.utc)
-        loaded = [ff.table_name for ff in todo] if state == "COMPLETED" else []
-        log = spark.createDataFrame([(run, started, ended, state, loaded)], LOAD_LOG_SCHEMA)
-        log.write.mode("append").format("parquet").saveAsTable(catalog.qualified(database, LOAD_LOG))
+    with recorded_run(spark, database) as run:
+        landed = discover(spark, root, chosen_feeds(spark, database, feeds))
+        loaded = set(_loaded(spark, database, table, landed))
+        if todo := [ff for ff in landed if ff not in loaded]:
+            load_files(spark, todo, database, table, run)
+    return spark.table(table)
+
+
+def reload_revised_files(
+    spark: SparkSession,
+    root: str,
+    database: str | None,
+    feeds: Iterable[Feed | str] | None = None,
+) -> DataFrame:
+    """Load again the files that were published anew under their old names since they were loaded.
+
+    A file is revised when the names, sizes or modification times of its parts
+    differ from those noted when it was loaded; its contents are not read to
+    find out. Files never loaded are left to :func:`incremental_update`. The
+    noted version changes last, so a file whose reload was stopped counts as
+    revised again.
+    """
+    table = catalog.ensure_unified_table(spark, database)
+    with recorded_run(spark, database) as run:
+        loaded = _loaded(spark, database, table, discover(spark, root, chosen_feeds(spark, database, feeds)))
+        if revised := [ff for ff in loaded if catalog.noted_version(spark, database, ff.table_name) != ff.version]:
+            load_files(spark, revised, database, table, run)
     return spark.table(table)
 
 
@@ -358,13 +416,65 @@ def isolate_bad_layout(
     included, is written and stays readable for exploration.
     """
     files = select_files(spark, root, database, feeds, months)
-    land_all(spark, files, database)
-    report = layout_problems(spark, database, files)
-    rows = report.collect()  # one row per problem: bounded by files x mapped columns
-    held_back = {r.table_name for r in rows}
-    good = [ff for ff in files if ff.table_name not in held_back]
-    table = build_unified(spark, database, good)
-    return spark.createDataFrame(rows, PROBLEM_SCHEMA), spark.table(table)
+    with recorded_run(spark, database, asked_tables(feeds, months, files)) as run:
+        land_all(spark, files, database, run)
+        good, problems = hold_back(spark, database, files, run)
+        table = build_unified(spark, database, good, run=run)
+    return spark.createDataFrame(problems, PROBLEM_SCHEMA), spark.table(table)
+
+
+def hold_back(
+    spark: SparkSession, database: str | None, files: list[FeedFile], run: LoadRun
+) -> tuple[list[FeedFile], list[Row]]:
+    """The landed files fit for the unified table, and the problems of the others, which the run logs."""
+    problems = layout_problems(spark, database, files).collect()  # bounded by files x mapped columns
+    for r in problems:
+        run.log("WARN", "flow_progress", f"Held back: {r.problem} in {r.column_name} ({r.bad_values} values)", r.table_name)
+    held_back = {r.table_name for r in problems}
+    return [ff for ff in files if ff.table_name not in held_back], problems
+
+
+CHECKED_LOAD_SCHEMA = "trip_category string, source_month string, outcome string, raw_rows bigint, unified_rows bigint"
+
+
+def checked_load(
+    spark: SparkSession,
+    root: str,
+    database: str | None,
+    months: Iterable[str],
+    feeds: Iterable[Feed | str] | None = None,
+) -> DataFrame:
+    """Load the expected files if all are there, hold back those with a bad layout, and count the result.
+
+    Fails before any trip table changes if an expected file is missing or not
+    Parquet. Every file becomes a raw table. One with a problem (see
+    :func:`layout_problems`) is held back from the unified table, which then
+    has no rows of its feed and month, whatever was loaded before; the reasons
+    are in the load events. Fails if a loaded file has other counts in its two
+    tables. Returns one row per expected file; doing it again, also after a
+    stop, gives the same rows and tables.
+    """
+    feeds, months = chosen_feeds(spark, database, feeds), sorted(set(months))
+    files = select_files(spark, root, database, feeds, months)
+    with recorded_run(spark, database, asked_tables(feeds, months, files)) as run:
+        unusable = validate_sources(spark, root, feeds, months).where("status IN ('missing', 'unreadable')").collect()
+        if unusable:
+            raise FileNotFoundError("; ".join(f"{r.trip_category} {r.source_month} is {r.status}" for r in unusable))
+        table = catalog.ensure_unified_table(spark, database)
+        land_all(spark, files, database, run)
+        good, _ = hold_back(spark, database, files, run)
+        write_months(spark, good, database, table, run)
+        for ff in files:
+            if ff not in good:
+                catalog.drop_partition(spark, table, ff.feed.name, ff.month)
+        counts = {(r.trip_category, r.source_month): r for r in reconcile_counts(spark, database).collect()}  # a row per file
+        rows = []
+        for ff in files:
+            count = counts[ff.feed.name, ff.month]
+            if ff in good and not count.matches:
+                raise RuntimeError(f"{ff.table_name} has {count.bronze_rows} rows, but {count.silver_rows} in {UNIFIED_TABLE}")
+            rows.append((ff.feed.name, ff.month, "loaded" if ff in good else "held back", count.bronze_rows, count.silver_rows))
+    return spark.createDataFrame(rows, CHECKED_LOAD_SCHEMA)
 
 
 DRIFT_SCHEMA = T.StructType(
@@ -427,7 +537,8 @@ def sequential_month_backfill(
     steps, rows_so_far, consistent, before = [], 0, True, {}
     for i, month in enumerate(sorted({ff.month for ff in files}), start=1):
         month_files = [ff for ff in files if ff.month == month]
-        load_files(spark, month_files, database, table)
+        with recorded_run(spark, database, asked_tables(feeds, [month], month_files)) as run:
+            load_files(spark, month_files, database, table, run)
         after = catalog.partition_folders(spark, table)
         untouched = {k: v for k, v in after.items() if k[1] != month} == before
         stored = spark.table(table).where(F.col("source_month") == month).select(*UNIFIED_SCHEMA.names)
@@ -441,7 +552,7 @@ def sequential_month_backfill(
 
 def reconcile_counts(spark: SparkSession, database: str | None, name: str = UNIFIED_TABLE) -> DataFrame:
     """Rows of every raw feed-month table beside the unified rows carrying its tags."""
-    raw = catalog.raw_tables(spark, database)
+    raw = loaded_raw_tables(spark, database)
     bronze_parts = [
         spark.table(catalog.qualified(database, t))
         .agg(F.count(F.lit(1)).alias("bronze_rows"))

@@ -3,8 +3,8 @@
 Each report first aggregates trips by zone id, which shrinks any volume of
 trips to at most one row per zone (or zone pair) per group, and only then
 joins the lookup; a hot pickup zone is therefore combined map-side and never
-meets the join as a skewed key. The lookup is broadcast only when its row
-count is proven small (see ``tripmart.operators.lookup``).
+meets the join as a skewed key. Spark chooses how the lookup is joined, from
+its size.
 """
 
 from __future__ import annotations
@@ -72,6 +72,25 @@ def revenue_by_dropoff_borough(zoned: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def airport_fee_trips(tables: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
+    """Trips with an airport fee per category, file month and pickup borough (NULL borough is its own group).
+
+    ``tables`` holds landed feeds that carry the fee. A negative fee is a
+    refund, which lowers ``fee_sum``.
+    """
+    fees = union_all(conform_landed(df.where("airport_fee != 0"), name, ["PULocationID", "airport_fee"]) for name, df in tables.items())
+    per_zone = fees.groupBy("trip_category", "source_month", "PULocationID").agg(
+        F.count_if(F.col("airport_fee") > 0).alias("charged"),
+        F.count_if(F.col("airport_fee") < 0).alias("refunded"),
+        F.sum("airport_fee").alias("fees"),
+    )
+    return (
+        per_zone.join(_zone_attr(zones, "PULocationID", pickup_borough="Borough"), "PULocationID", "left")
+        .groupBy("trip_category", "source_month", "pickup_borough")
+        .agg(F.sum("charged").alias("charged_trips"), F.sum("refunded").alias("refunded_trips"), F.sum("fees").alias("fee_sum"))
+    )
+
+
 def fare_per_mile_by_borough(tables: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     """Revenue per mile by pickup borough, per category and file month.
 
@@ -230,6 +249,23 @@ def unknown_zone_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return unknown_zone_trips(_zoned(spark, root), read_zones(spark, root))
 
 
+def airport_fee_trips_job(spark: SparkSession, root: str) -> DataFrame:
+    return airport_fee_trips(read_feeds(spark, root, ["yellow", "hvfhv"]), read_zones(spark, root))
+
+
+# Reference SQL: trips with an airport fee, refunds apart.
+AIRPORT_FEE_TRIPS_SQL = r"""
+WITH fees AS (
+  SELECT 'yellow' AS trip_category, source_file, PULocationID, airport_fee FROM yellow_trips
+  UNION ALL SELECT 'hvfhv', source_file, PULocationID, airport_fee FROM hvfhv_trips
+)
+SELECT trip_category, regexp_extract(source_file, '(\d{4}-\d{2})', 1) AS source_month, Borough AS pickup_borough,
+       COUNT(*) FILTER (airport_fee > 0) AS charged_trips, COUNT(*) FILTER (airport_fee < 0) AS refunded_trips,
+       SUM(airport_fee) AS fee_sum
+FROM fees LEFT JOIN taxi_zones ON PULocationID = LocationID
+WHERE airport_fee <> 0 GROUP BY 1, 2, 3
+"""
+
 # Reference SQL: trips and revenue per pickup borough.
 AMOUNT_STATS_BY_PICKUP_BOROUGH_SQL = ZONED_TRIPS_CTE + """
 SELECT t.trip_category, t.source_month, z.Borough AS pickup_borough, COUNT(*) AS trips,

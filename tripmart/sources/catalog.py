@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.feeds import LAYOUT_COLUMNS, MAPPED_COLUMNS, TABLE_PROPERTIES, UNIFIED_SCHEMA, UNIFIED_TABLE
@@ -68,12 +68,28 @@ def table_exists(spark: SparkSession, database: str | None, name: str) -> bool:
     return spark.catalog.tableExists(f"{database}.{name}" if database else name)
 
 
+def write_rows(df: DataFrame, folder: str) -> int:
+    """Write ``df`` to a new folder; returns how many rows it had, counted while they were written."""
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+    return written.get["rows"]
+
+
 def store_table(df: DataFrame, database: str | None, name: str) -> str:
     """Store ``df`` as table ``name``; a table of that name is replaced once all rows are written."""
-    spark, table = df.sparkSession, qualified(database, name)
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    folder = f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    folder = _folder_beside_tables(df.sparkSession, database, name)
     df.write.parquet(folder)
+    return point_table(df, database, name, folder)
+
+
+def _folder_beside_tables(spark: SparkSession, database: str | None, name: str) -> str:
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{home.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def point_table(df: DataFrame, database: str | None, name: str, folder: str) -> str:
+    """Let table ``name`` hold the rows of ``df``, which were written to ``folder``."""
+    spark, table = df.sparkSession, qualified(database, name)
     if table_exists(spark, database, name) and spark.table(table).dtypes == df.dtypes:
         spark.sql(f"ALTER TABLE {table} SET LOCATION {_quote(folder)}")  # readers always find a table
         spark.catalog.refreshTable(table)
@@ -83,15 +99,32 @@ def store_table(df: DataFrame, database: str | None, name: str) -> str:
     return table
 
 
-def write_raw_table(df: DataFrame, database: str | None, name: str, comment: str) -> str:
-    """Store ``df`` unchanged (its own columns and types) as table ``name``, replacing it."""
-    table = store_table(df, database, name)
-    set_table_metadata(df.sparkSession, table, comment)
-    return table
+def write_raw_table(df: DataFrame, database: str | None, name: str, comment: str) -> int:
+    """Store ``df`` unchanged (its own columns and types) as table ``name``, replacing it; returns its rows."""
+    folder = _folder_beside_tables(df.sparkSession, database, name)
+    rows = write_rows(df, folder)
+    set_table_metadata(df.sparkSession, point_table(df, database, name, folder), comment)
+    return rows
+
+
+LOADED_VERSION = "loaded_version"
+
+
+def note_version(spark: SparkSession, database: str | None, name: str, version: str) -> None:
+    """Remember with a raw table which version of its file both it and the unified table hold."""
+    spark.sql(f"ALTER TABLE {qualified(database, name)} SET TBLPROPERTIES ({_quote(LOADED_VERSION)} = {_quote(version)})")
+
+
+def noted_version(spark: SparkSession, database: str | None, name: str) -> str | None:
+    properties = dict(map(tuple, spark.sql(f"SHOW TBLPROPERTIES {qualified(database, name)}").collect()))
+    return properties.get(LOADED_VERSION)
 
 
 def raw_tables(spark: SparkSession, database: str | None) -> list[tuple[str, str, str]]:
-    """(table name, feed name, yyyy-MM) of every raw feed-month table in ``database``."""
+    """(table name, feed name, yyyy-MM) of every raw feed-month table in ``database``.
+
+    Catalogs may return names in lower case, whatever they were written in.
+    """
     out = []
     for t in spark.catalog.listTables(database) if database else spark.catalog.listTables():
         m = _RAW_NAME.fullmatch(t.name)
@@ -148,24 +181,28 @@ def write_partitions(df: DataFrame, table: str) -> list[tuple[str, str, str]]:
     folder = _new_folder(spark, table)
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in UNIFIED_SCHEMA.fields])
     rows.hint("rebalance", *[F.col(c) for c in LAYOUT_COLUMNS]).write.partitionBy(*LAYOUT_COLUMNS).parquet(folder)
-    written = spark.read.schema(UNIFIED_SCHEMA).parquet(folder)
-    path = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]+$", 1)
-    # One row per partition.
-    return [(c, m, unquote(p)) for c, m, p in written.select(*LAYOUT_COLUMNS, path).distinct().collect()]
+    # One row per partition, from a listing; no data is read.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path")
+    parts = files.select(F.regexp_extract("path", "^(.*)/[^/]+$", 1)).distinct().collect()
+    return [(*(unquote(key.split("=", 1)[1]) for key in part.split("/")[-2:]), part) for (part,) in parts]
 
 
 def overwrite_unified(df: DataFrame, table: str) -> None:
     """Replace the whole unified table with ``df`` (seven unified columns)."""
     spark = df.sparkSession
-    written = write_partitions(df, table)
+    written, present = write_partitions(df, table), partitions(spark, table)
+    new = [f"{_partition(c, m)} LOCATION {_quote(folder)}" for c, m, folder in written if (c, m) not in present]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}")
     for category, month, folder in written:
-        point_partition(spark, table, category, month, folder)
-    for category, month in sorted(partitions(spark, table) - {w[:2] for w in written}):
+        if (category, month) in present:
+            point_partition(spark, table, category, month, folder)
+    for category, month in sorted(present - {w[:2] for w in written}):
         drop_partition(spark, table, category, month)
 
 
-def overwrite_partition(df: DataFrame, table: str, category: str, month: str) -> None:
-    """Replace one (category, month) partition of the unified table with ``df``'s mapped columns.
+def overwrite_partition(df: DataFrame, table: str, category: str, month: str) -> int:
+    """Replace one (category, month) partition of the unified table with ``df``'s mapped columns; returns its rows.
 
     No shuffle is added: each task of ``df`` writes its rows into the one
     target partition, so files come out about as large as the input splits.
@@ -173,8 +210,9 @@ def overwrite_partition(df: DataFrame, table: str, category: str, month: str) ->
     """
     spark = df.sparkSession
     folder = f"{_new_folder(spark, table)}/trip_category={category}/source_month={month}"
-    df.select(*[F.col(c).cast(UNIFIED_SCHEMA[c].dataType) for c in MAPPED_COLUMNS]).write.parquet(folder)
+    rows = write_rows(df.select(*[F.col(c).cast(UNIFIED_SCHEMA[c].dataType) for c in MAPPED_COLUMNS]), folder)
     point_partition(spark, table, category, month, folder)
+    return rows
 
 
 def drop_partition(spark: SparkSession, table: str, category: str, month: str) -> None:

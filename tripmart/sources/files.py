@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,31 +25,43 @@ class FeedFile:
     feed: Feed
     month: str
     path: str
+    version: str | None = field(default=None, compare=False)
+    """Changes whenever the file is written again; None if it was not looked up."""
 
     @property
     def table_name(self) -> str:
         return self.feed.table_name(self.month)
 
 
-def landed_names(spark: SparkSession, folder: str) -> set[str]:
-    """Names of the entries directly under ``folder`` that hold data (empty if it does not exist)."""
+def landed_versions(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The entries directly under ``folder`` that hold data (none if it does not exist), each with its version.
+
+    A version sums up the names, sizes and modification times of an entry's files.
+    """
     try:
         listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     except AnalysisException:
-        return set()
+        return {}
     base = re.escape(folder.rstrip("/").split("/")[-1])
     # A monthly file is either a file right under the folder or a folder of part files.
     first = F.regexp_extract("path", rf"/{base}/([^/]+)(?:/[^/]+)?$", 1)
-    return {r[0] for r in listing.select(first.alias("name")).distinct().collect() if r[0]}
+    parts = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38, 0)")).cast("string")
+    version = F.concat_ws(":", F.count(F.lit(1)), F.sum("length"), parts)
+    return {name: version for name, version in listing.groupBy(first).agg(version).collect() if name}
+
+
+def landed_names(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the entries directly under ``folder`` that hold data (empty if it does not exist)."""
+    return set(landed_versions(spark, folder))
 
 
 def discover(spark: SparkSession, root: str, feeds: Iterable[Feed | str] = FEEDS) -> list[FeedFile]:
     """Every monthly file present for the given feeds, in feed then month order."""
     found = []
     for f in (feed(x) for x in feeds):
-        folder = f"{root.rstrip('/')}/{f.folder}"
-        months = sorted(m for m in (f.month_of(n) for n in landed_names(spark, folder)) if m)
-        found.extend(FeedFile(f, m, f.file_path(root, m)) for m in months)
+        landed = landed_versions(spark, f"{root.rstrip('/')}/{f.folder}")
+        months = sorted((m, version) for name, version in landed.items() if (m := f.month_of(name)))
+        found.extend(FeedFile(f, m, f.file_path(root, m), version) for m, version in months)
     return found
 
 

@@ -13,9 +13,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.feeds import FEEDS, UNIFIED_SCHEMA, UNIFIED_TABLE, Feed, feed
-from tripmart.plans.loads import load_files
+from tripmart.plans.loads import asked_tables, load_files
 from tripmart.sources import catalog
-from tripmart.sources.files import expected
+from tripmart.sources.files import discover
+from tripmart.sources.run_record import recorded_run
 from tripmart.streaming.sources import stream_arrivals
 
 
@@ -33,9 +34,10 @@ def ingest_available(
 
     def load(arrived: DataFrame, _: int) -> None:
         # One row per monthly file.
-        months = sorted(tuple(r) for r in arrived.distinct().collect())
-        files = [ff for category, month in months for ff in expected(landing, [by_name[category]], [month])]
-        load_files(spark, files, database, table)
+        months = {tuple(r) for r in arrived.distinct().collect()}
+        files = [ff for ff in discover(spark, landing, by_name.values()) if (ff.feed.name, ff.month) in months]
+        with recorded_run(spark, database, asked_tables(by_name, None, files), cause="SCHEDULE") as run:
+            load_files(spark, files, database, table, run)
 
     query = (
         stream_arrivals(spark, landing, by_name.values())
