@@ -25,3 +25,8 @@ def test_validate_and_refresh(spark, tmp_path, capsys):
     main(["reconcile", "--database", db])
     shown = capsys.readouterr().out
     assert "true" in shown and "false" not in shown
+    main(["reload", "--landing", landing, "--database", db])
+    main(["reconcile", "--database", db, "--contents"])
+    main(["runs", "--database", db])
+    shown = capsys.readouterr().out
+    assert "false" not in shown.split("run_id")[0] and shown.count("COMPLETED") == 2

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tripmart.plans import hvfhv, layout, quality, revenue, ridership, runlog, unified, zones
+from tripmart.plans import hvfhv, layout, quality, revenue, ridership, runlog, travel, unified, zones
 from tripmart.streaming import run_status
 from tests.support import check_against_sql
 
@@ -72,6 +72,10 @@ CASES = {
     "load_events_by_table": (runlog.load_events_by_table_job, runlog.LOAD_EVENTS_BY_TABLE_SQL, False),
     "top_zone_pairs": (zones.top_zone_pairs_job, zones.TOP_ZONE_PAIRS_SQL, False),
     "fare_per_mile_by_borough": (zones.fare_per_mile_by_borough_job, zones.FARE_PER_MILE_BY_BOROUGH_SQL, False),
+    "shared_ride_match_rates": (hvfhv.shared_ride_match_rates_job, hvfhv.SHARED_RIDE_MATCH_RATES_SQL, False),
+    "airport_fee_trips": (zones.airport_fee_trips_job, zones.AIRPORT_FEE_TRIPS_SQL, False),
+    "zone_travel_times": (travel.zone_travel_times_job, travel.ZONE_TRAVEL_TIMES_SQL, False),
+    "trips_under_way": (travel.trips_under_way_job, travel.TRIPS_UNDER_WAY_SQL, False),
     "cluster_layout": (layout.cluster_layout_job, unified.UNIFIED_TRIPS_SQL, False),
     "read_category_month": (layout.read_category_month_job, layout.READ_CATEGORY_MONTH_SQL, False),
     "export_by_year_month": (layout.export_by_year_month_job, unified.UNIFIED_TRIPS_SQL, False),

@@ -3,13 +3,18 @@
     python -m tripmart refresh   --landing ROOT --database DB [--feeds yellow,green] [--months 2023-01,2023-02]
     python -m tripmart add-month --landing ROOT --database DB --month 2023-06
     python -m tripmart update    --landing ROOT --database DB
+    python -m tripmart reload    --landing ROOT --database DB
+    python -m tripmart check     --landing ROOT --database DB --month-range 2023-01,2023-05
     python -m tripmart validate  --landing ROOT --month-range 2023-01,2023-05 [--database DB]
-    python -m tripmart reconcile --database DB
+    python -m tripmart reconcile --database DB [--contents]
+    python -m tripmart runs      --database DB
     python -m tripmart report NAME --tables ROOT [--out PATH]
 
 Without ``--feeds``, commands cover the built-in feeds and those added to the
-database. ``reconcile`` compares the rows of every raw table with the unified
-table. ``report`` prints the result, or writes it as Parquet under ``--out``.
+database. ``reload`` loads files again that were revised since; ``check`` loads
+the expected files after checking them. ``reconcile`` compares the row counts of
+every raw table with the unified table, or the rows themselves; ``runs`` lists
+the loads so far. ``report`` prints the result, or writes it as Parquet under ``--out``.
 """
 
 from __future__ import annotations
@@ -19,9 +24,10 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tripmart.feeds import months_between
-from tripmart.plans import hvfhv, loads, quality, revenue, ridership, runlog, zones
+from tripmart.plans import contents, demand, hvfhv, loads, quality, revenue, ridership, runlog, travel, zones
 from tripmart.sources import files
 from tripmart.sources.known_feeds import chosen_feeds
+from tripmart.sources.run_record import read_load_runs
 
 REPORTS = {
     "monthly_total": revenue.monthly_total_job,
@@ -57,6 +63,11 @@ REPORTS = {
     "hvfhv_pay_by_licensee": hvfhv.hvfhv_pay_by_licensee_job,
     "hvfhv_wait_times": hvfhv.hvfhv_wait_times_job,
     "top_dispatch_bases": hvfhv.top_dispatch_bases_job,
+    "airport_fee_trips": zones.airport_fee_trips_job,
+    "shared_ride_match_rates": hvfhv.shared_ride_match_rates_job,
+    "zone_travel_times": travel.zone_travel_times_job,
+    "trips_under_way": travel.trips_under_way_job,
+    "forecast_zone_demand": demand.forecast_zone_demand_job,
     "run_status_lookup": runlog.run_status_lookup_job,
     "latest_run": runlog.latest_run_job,
     "run_durations": runlog.run_durations_job,
@@ -77,7 +88,7 @@ def _list(text: str | None) -> list[str] | None:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tripmart", description="Trip-records loads and reports on Spark")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("refresh", "add-month", "update", "validate"):
+    for name in ("refresh", "add-month", "update", "reload", "check", "validate"):
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True, help="root of the per-feed landing folders")
         p.add_argument("--feeds", help="comma-separated feed names (default: all)")
@@ -86,8 +97,11 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--database", required=name != "validate", help="catalog database for raw and unified tables")
         if name == "add-month":
             p.add_argument("--month", required=True)
-    c = sub.add_parser("reconcile")
-    c.add_argument("--database", required=True, help="catalog database of the raw and unified tables")
+    for name in ("reconcile", "runs"):
+        c = sub.add_parser(name)
+        c.add_argument("--database", required=True, help="catalog database of the raw and unified tables")
+        if name == "reconcile":
+            c.add_argument("--contents", action="store_true", help="compare the rows themselves, not only their number")
     r = sub.add_parser("report")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True, help="folder of landed tables")
@@ -103,7 +117,11 @@ def main(argv: list[str] | None = None) -> None:
             df.show(200, truncate=False)
         return
     if args.command == "reconcile":
-        loads.reconcile_counts(spark, args.database).orderBy("source_month", "trip_category").show(10_000, truncate=False)
+        compare = contents.reconcile_contents if args.contents else loads.reconcile_counts
+        compare(spark, args.database).orderBy("source_month", "trip_category").show(10_000, truncate=False)
+        return
+    if args.command == "runs":
+        read_load_runs(spark, args.database).orderBy("started_at").show(10_000, truncate=False)
         return
     feeds = chosen_feeds(spark, args.database, _list(args.feeds))
     months = _list(args.months)
@@ -111,13 +129,19 @@ def main(argv: list[str] | None = None) -> None:
         first, last = _list(args.month_range)
         months = months_between(first, last)
     if args.command == "refresh":
-        loads.full_refresh(spark, args.landing, args.database, feeds, months).groupBy(
+        loads.full_refresh(spark, args.landing, args.database, _list(args.feeds) and feeds, months).groupBy(
             "trip_category", "source_month"
         ).count().orderBy("source_month", "trip_category").show(200)
     elif args.command == "add-month":
         loads.add_month(spark, args.landing, args.database, args.month, feeds)
     elif args.command == "update":
         loads.incremental_update(spark, args.landing, args.database, feeds)
+    elif args.command == "reload":
+        loads.reload_revised_files(spark, args.landing, args.database, feeds)
+    elif args.command == "check":
+        if not months:
+            parser.error("check needs --months or --month-range")
+        loads.checked_load(spark, args.landing, args.database, months, feeds).show(10_000, truncate=False)
     elif args.command == "validate":
         if not months:
             parser.error("validate needs --months or --month-range")
