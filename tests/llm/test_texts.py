@@ -138,6 +138,53 @@ def test_copies_of_a_page_and_partitions_do_not_change_its_text(spark, partition
     assert sorted((r["page_id"], r["text"]) for r in found) == [(i, f"Story {i // 3}") for i in range(36)]
 
 
+# Made-up pages whose markup leaves out tags or names parts by class.
+@pytest.mark.parametrize("html, text", [
+    ("<title>t</title><p>No end of head", "No end of head"),
+    ("<html><head><title>t</title><body><article>Story</article>", "Story"),
+    ("<head><title>t</title>Bare text", "Bare text"),
+    ('<body class="home header-fixed"><article class="post has-sidebar"><p>Story</article>', "Story"),
+    ('<div class="page with-sidebar"><p>Story</div><div class="site-sidebar">Links</div>', "Story"),
+    ('<p class="ad">Buy<p>Real text.', "Real text."),
+    ('<ul><li class="ad">Buy<li>Real<ul><li class="promo">Buy</ul> item</ul>', "Real item"),
+    ("<nav><a>Menu</nav></a><p>One</b> two</i></p>", "One two"),
+    ("<table><tr><td class=ad>Buy<td>Cell<tr><td>Next</table>", "Cell Next"),
+    ("<p/>One<br/>two<article/>", "One two"),
+])
+def test_markup_that_browsers_accept_keeps_its_text(html, text):
+    assert " ".join(line for line, _ in main_text.page_lines(html)) == text
+
+
+def test_common_lines_are_a_longest_common_subsequence():
+    rng = random.Random(2)
+    for size in [12] * 300 + [700]:
+        ours, theirs = (rng.choices("abcdefg"[: rng.randrange(1, 8)], k=rng.randrange(size)) for _ in "ab")
+        best = [0] * (len(theirs) + 1)
+        for line in ours:
+            best = _next_row(best, line, theirs)
+        found = [ours[i] for i in sorted(main_text.common_lines(ours, theirs))]
+        rest = iter(theirs)
+        assert all(line in rest for line in found) and len(found) == best[-1]
+    repeated = ["the same line"] * 20_000
+    assert len(main_text.common_lines(repeated, repeated[1:])) == 19_999
+
+
+def _next_row(row, line, theirs):
+    out = [0]
+    for j, other in enumerate(theirs):
+        out.append(row[j] + 1 if line == other else max(row[j + 1], out[-1]))
+    return out
+
+
+def test_a_page_whose_copies_fill_partitions_is_compared_with_its_neighbours(spark):
+    # Made-up pages: one story stands under many URLs between two others.
+    story = "<p>Menu</p><p>Story {}</p><p>Rights</p>"
+    rows = [(0, "http://a.org/a", story.format(0))] + [(i, f"http://a.org/b{i:04}", story.format(1)) for i in range(1, 300)] + [(300, "http://a.org/c", story.format(2))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("host", F.lit("of the table")).withColumn("key", F.lit(1))
+    found = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
+    assert found == {i: f"Story {0 if not i else 2 if i == 300 else 1}" for i in range(301)}
+
+
 def test_empty_tables_give_empty_results(spark, tmp_path):
     docs = documents(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
