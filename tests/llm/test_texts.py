@@ -37,8 +37,10 @@ def test_ids_equal_those_of_whole_texts(name):
     rng = random.Random(1)
     parts = ["a", "The", "é", " ", "  ", "\n", " \n", "\t", "'s", "'", "'re", ".", "!!", "23", "«", "\xa0", "<|endoftext|>", "　", "é", "漢", "\x1c", "\r\n", "\x00", "İ"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(3000)]
+    # Made-up words whose letters are chosen so that simple polynomial codes of both are equal.
+    swapped = ["".join("ab"[(i.bit_count() + k) % 2] for i in range(2048)) for k in (0, 1)]
+    texts += [" ".join(swapped), *swapped, "a<|ENDOFTEXT|>b"]
     whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
     found = [ids.tolist() for ids in PieceEncoder(tokenizer_file(name)).encode(pa.array(texts))]
     assert found == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.exchange import bucket_count, stored, text_column, with_missing_ids
-from tripmart.llm.tokens import encoder, tokenizer_file
+from tripmart.llm.tokens import PieceEncoder, tokenizer_file
 
 CAPACITY = 2048
 ROOM = 8
@@ -38,9 +38,10 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     """(length, members): every document's ids with ``end_id`` after them, cut only where longer than ``capacity``."""
 
     def pieces(batches):
+        encoder = PieceEncoder(tokenizer)
         for batch in batches:
             found = []
-            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).encode(batch.column("text"))):
+            for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 raw = np.append(ids, np.uint32(end_id)).astype("<u4").tobytes()
                 for piece, start in enumerate(range(0, len(raw) // 4, capacity)):
                     part = raw[4 * start : 4 * (start + capacity)]

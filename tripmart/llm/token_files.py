@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.exchange import text_column, with_missing_ids
-from tripmart.llm.tokens import encoder, tokenizer_file
+from tripmart.llm.tokens import PieceEncoder, tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
 FRAME_IDS = 1 << 16
@@ -117,9 +117,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
         fs, path = pyarrow.fs.FileSystem.from_uri(folder)
         fs.create_dir(path, recursive=True)
 
+        encoder = PieceEncoder(tokenizer)
+
         def documents():
             for batch in batches:
-                for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder(tokenizer).encode(batch.column("text"))):
+                for doc, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                     yield doc, np.append(ids, np.uint32(end_id))
 
         draft = f"{path}/.{name}-{TaskContext.get().taskAttemptId()}"  # another attempt never sees half a file

@@ -14,12 +14,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from tokenizers import Tokenizer
 
 from tripmart.llm import codes
 
-KNOWN_PIECES = 3_000_000
-"""Pieces a task remembers, about 40 bytes each; beyond that it starts afresh."""
+KNOWN_PIECES = 1_000_000
+"""Pieces a task remembers, about 100 bytes each while more are learnt; beyond that it starts afresh."""
+
+LONG_PIECE = 512
 
 CHUNK = 4 << 20
 
@@ -32,12 +35,21 @@ _WIDE_SPACE = np.zeros(256, bool)
 _WIDE_SPACE[[0x1C, 0x1D, 0x1E, 0x1F]] = True
 
 
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> Tokenizer:
+    """One tokenizer per file and Python process."""
+    return Tokenizer.from_file(path)
+
+
 class PieceEncoder:
-    """Encodes batches of texts with a tokenizer file whose pieces never span a word's end."""
+    """Encodes batches of texts with a tokenizer file whose pieces never span a word's end.
+
+    A text that spells one of the tokenizer's added tokens is encoded as a whole.
+    """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text their names are ordinary text
+        self.tokenizer = _tokenizer(path)
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.normalizer, self.splitter = self.tokenizer.model, self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         self.drops_space = not self._parts(" ")
         self.gap = "".join(self._parts(" "))
@@ -110,6 +122,8 @@ class PieceEncoder:
         bounds = np.searchsorted(starts, offsets)
         code = codes.span_codes(data, starts)
         ends = np.append(starts[1:], len(data))
+        for i in np.flatnonzero(ends - starts >= LONG_PIECE):  # so long, different pieces can be made to share a code
+            code[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes())
         distinct, sample, which = np.unique(code, return_index=True, return_inverse=True)
         if len(self.edges) > KNOWN_PIECES:
             self._forget()
@@ -127,7 +141,10 @@ class PieceEncoder:
         return flat, to[bounds]
 
     def _whole(self, data: np.ndarray) -> bool:
-        """Whether a text has white space beyond ASCII, which may join pieces."""
+        """Whether a text has added tokens, or white space beyond ASCII, which may join pieces."""
+        spelt = codes.LOWER[data].tobytes()
+        if any(token in spelt for token in self.added):
+            return True
         if self.drops_space:
             return False
         if _WIDE_SPACE[data].any():
@@ -147,12 +164,6 @@ class PieceEncoder:
                     yield flat[bounds[i] : bounds[i + 1]]
 
 
-@lru_cache(maxsize=2)
-def encoder(path: str) -> PieceEncoder:
-    """One encoder per tokenizer file and Python process, so tasks share what they have learnt."""
-    return PieceEncoder(path)
-
-
 def tokenizer_file(name: str) -> str:
     """A file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
