@@ -27,7 +27,7 @@ from tripmart.llm.tokens import tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
 KNOWN_WORDS = 300_000
-"""Words that a task remembers, about 450 bytes each; beyond that it starts afresh."""
+"""Words that a task remembers, about 450 bytes each. The frequent ones come first; later ones are forgotten after use."""
 
 # Both tokenizers always end a token before a space that follows another character, between a
 # letter and a punctuation mark or line break, and between a single line break and a letter.
@@ -94,18 +94,16 @@ class KnownWords(dict):
         (self.a, self.spelt_a), (self.b, self.spelt_b) = _byte_level(byte_level), _sentence_piece(sentence_piece)
         self.before = len(self.b.encode("\n"))
 
-    def __missing__(self, word: str) -> tuple[int, int, str, bytes] | None:
-        found = self._align(word)
-        if len(word) < 100:  # rarely met again if longer
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = found
-        return found
-
-    def _align(self, word: str) -> tuple[int, int, str, bytes] | None:
-        a = self.a.encode(word, add_special_tokens=False).ids
-        b = self.b.encode("\n" + word)[self.before :]  # the library puts a space before a text; a line break joins nothing
-        spelt_a, spelt_b = list(map(self.spelt_a.__getitem__, a)), list(map(self.spelt_b.__getitem__, b))
+    def _learn(self, words: list[str]) -> None:
+        encoded = self.a.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, edges = encoded.ids, np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)).tolist()
+        # The library puts a space before a text; a line break joins nothing.
+        found = self.b.encode(["\n" + word for word in words], num_threads=1)
+        for word, begin, end, b in zip(words, edges, edges[1:], found):
+            self[word] = self._align(word, ids[begin:end], b[self.before :])
+
+    def _align(self, word: str, a: list[int], b: list[int]) -> tuple[int, int, str, bytes] | None:
+        spelt_a, spelt_b = [self.spelt_a[i] for i in a], [self.spelt_b[i] for i in b]
         if not b"".join(spelt_a) == b"".join(spelt_b) == word.encode():
             return None
         groups, links, i, j = [], array("q"), 0, 0
@@ -116,13 +114,24 @@ class KnownWords(dict):
             i, j = end_a, end_b
         return len(a), len(b), ";".join(groups), links.tobytes()
 
-    def align(self, text: str) -> tuple[int, int, str, bytes]:
-        """All words of a text, which gets a space in front, together."""
-        words = list(map(self.__getitem__, _WORD_STARTS.split(" " + text))) if text else []
-        if not words or None in words:
-            return 0, 0, "", b""
-        a, b, groups, links = zip(*words)
-        return sum(a), sum(b), ";".join(groups), b"".join(links)
+    def align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
+        """All words of each text, which gets a space in front, together."""
+        split = [_WORD_STARTS.split(" " + text) if text else [] for text in texts]
+        new = set().union(*split) - self.keys()
+        if new:
+            self._learn(list(new))
+        out = []
+        for found in (list(map(self.__getitem__, words)) for words in split):
+            if not found or None in found:
+                out.append((0, 0, "", b""))
+            else:
+                a, b, groups, links = zip(*found)
+                out.append((sum(a), sum(b), ";".join(groups), b"".join(links)))
+        full = len(self) > KNOWN_WORDS
+        for word in new:
+            if full or len(word) > 100:  # long words are rarely met again
+                del self[word]
+        return out
 
 
 def align_documents(docs: DataFrame, byte_level: str, sentence_piece: str) -> DataFrame:
@@ -140,7 +149,7 @@ def align_documents(docs: DataFrame, byte_level: str, sentence_piece: str) -> Da
         for batch in batches:
             for row, _, offsets in codes.chunks(batch.column("text")):
                 part = batch.slice(row, len(offsets) - 1)
-                a, b, groups, links = zip(*map(known.align, part.column("text").to_pylist()))
+                a, b, groups, links = zip(*known.align(part.column("text").to_pylist()))
                 edges = np.concatenate([[0], np.cumsum([len(x) // 8 for x in links])])
                 links = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(np.frombuffer(b"".join(links), np.int64)))
                 yield pa.RecordBatch.from_arrays(
