@@ -20,22 +20,27 @@ from tripmart.sources.workspace import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop texts without a recognised language, null and empty ones included."""
     return keep_identified(docs, train(docs))
 
 
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep one of all texts that are equal but for white space, repeated rows included."""
     return drop_exact_copies(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep one of each group of texts that share three quarters of their shingles."""
     return drop_near_copies(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Drop documents that hold a passage of the benchmark."""
     return drop_leaking_documents(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Say where each document goes when all are packed into sequences; an empty table gives an empty result."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
