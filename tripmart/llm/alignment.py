@@ -27,7 +27,7 @@ from tripmart.llm.tokens import tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
 KNOWN_WORDS = 300_000
-"""Words that a task remembers, about 450 bytes each. The frequent ones come first; later ones are forgotten after use."""
+"""Words that a task remembers, about 450 bytes each; beyond that it starts afresh."""
 
 # Both tokenizers always end a token before a space that follows another character, between a
 # letter and a punctuation mark or line break, and between a single line break and a letter.
@@ -117,6 +117,8 @@ class KnownWords(dict):
     def align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
         """All words of each text, which gets a space in front, together."""
         split = [_WORD_STARTS.split(" " + text) if text else [] for text in texts]
+        if len(self) > KNOWN_WORDS:
+            self.clear()
         new = set().union(*split) - self.keys()
         if new:
             self._learn(list(new))
@@ -127,9 +129,8 @@ class KnownWords(dict):
             else:
                 a, b, groups, links = zip(*found)
                 out.append((sum(a), sum(b), ";".join(groups), b"".join(links)))
-        full = len(self) > KNOWN_WORDS
         for word in new:
-            if full or len(word) > 100:  # long words are rarely met again
+            if len(word) > 100:  # rarely met again
                 del self[word]
         return out
 

@@ -28,8 +28,8 @@ from tripmart.llm.tokens import tokenizer_file
 SPACE = "▁"
 """How vocabularies write a space."""
 
-KNOWN_WORDS = 300_000
-"""Words that a task remembers, about 250 bytes each. The frequent ones come first; later ones are not kept."""
+KNOWN_WORDS = 600_000
+"""Words that a task remembers, about 250 bytes each; beyond that it starts afresh."""
 
 _LATIN = "A-Za-zÀ-ɏḀ-ỿ"
 _WORD = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+")
@@ -101,7 +101,9 @@ class KnownWords(dict):
 
     def __missing__(self, word: str) -> bytes:
         found = np.array(self.pieces.encode_word(word), "<u4").tobytes()
-        if len(word) < 100 and len(self) < KNOWN_WORDS:  # longer words are rarely met again
+        if len(word) < 100:  # rarely met again if longer
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
             self[word] = found
         return found
 
