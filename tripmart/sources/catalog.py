@@ -99,6 +99,23 @@ def point_table(df: DataFrame, database: str | None, name: str, folder: str) ->
     return table
 
 
+def store_partitioned(df: DataFrame, database: str | None, name: str, by: list[str]) -> str:
+    """Store ``df`` as table ``name`` with a folder for each value of the columns ``by``.
+
+    A table of that name is replaced once all rows are written and listed.
+    """
+    spark = df.sparkSession
+    folder = _folder_beside_tables(spark, database, name)
+    df.write.partitionBy(*by).parquet(folder)
+    staged = qualified(database, f"{name}_{uuid.uuid4().hex}")
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE {staged} ({cols}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION {_quote(folder)}")
+    spark.sql(f"ALTER TABLE {staged} RECOVER PARTITIONS")
+    drop_table(spark, database, name)
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified(database, name)}")
+    return qualified(database, name)
+
+
 def write_raw_table(df: DataFrame, database: str | None, name: str, comment: str) -> int:
     """Store ``df`` unchanged (its own columns and types) as table ``name``, replacing it; returns its rows."""
     folder = _folder_beside_tables(df.sparkSession, database, name)
@@ -156,10 +173,13 @@ def _partition(category: str, month: str) -> str:
     return f"PARTITION (trip_category = {_quote(category)}, source_month = {_quote(month)})"
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
 def _new_folder(spark: SparkSession, table: str) -> str:
     """A fresh folder under a table's own, which Spark removes with the table."""
-    home = spark.sql(f"DESCRIBE FORMATTED {table}").where("col_name = 'Location'").first()["data_type"]
-    return f"{home.rstrip('/')}/write-{uuid.uuid4().hex}"
+    return f"{table_folder(spark, table).rstrip('/')}/write-{uuid.uuid4().hex}"
 
 
 def point_partition(spark: SparkSession, table: str, category: str, month: str, folder: str) -> None:
