@@ -27,7 +27,7 @@ from tripmart.llm.tokens import tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
 KNOWN_WORDS = 300_000
-"""Words that a task remembers, about 450 bytes each; beyond that it starts afresh."""
+"""A Python process remembers up to twice as many words, about 450 bytes each, and forgets those not met for longest."""
 
 # Both tokenizers always end a token before a space that follows another character, between a
 # letter and a punctuation mark or line break, and between a single line break and a letter.
@@ -93,6 +93,7 @@ class KnownWords(dict):
     def __init__(self, byte_level: str, sentence_piece: str):
         (self.a, self.spelt_a), (self.b, self.spelt_b) = _byte_level(byte_level), _sentence_piece(sentence_piece)
         self.before = len(self.b.encode("\n"))
+        self.older: dict[str, tuple | None] = {}
 
     def _learn(self, words: list[str]) -> None:
         encoded = self.a.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -118,8 +119,11 @@ class KnownWords(dict):
         """All words of each text, which gets a space in front, together."""
         split = [_WORD_STARTS.split(" " + text) if text else [] for text in texts]
         if len(self) > KNOWN_WORDS:
+            self.older = self.copy()
             self.clear()
-        new = set().union(*split) - self.keys()
+        unmet = set().union(*split) - self.keys()
+        self.update((word, self.older[word]) for word in unmet & self.older.keys())
+        new = unmet - self.keys()
         if new:
             self._learn(list(new))
         out = []
@@ -135,6 +139,12 @@ class KnownWords(dict):
         return out
 
 
+@lru_cache(maxsize=1)
+def known_words(byte_level: str, sentence_piece: str) -> KnownWords:
+    """What one Python process has learnt, for all its tasks: they share about half of their words."""
+    return KnownWords(byte_level, sentence_piece)
+
+
 def align_documents(docs: DataFrame, byte_level: str, sentence_piece: str) -> DataFrame:
     """Per document: (doc_id, n_a, n_b, groups, links) of a byte-level and a sentence-piece tokenizer.
 
@@ -146,7 +156,7 @@ def align_documents(docs: DataFrame, byte_level: str, sentence_piece: str) -> Da
     """
 
     def align(batches):
-        known = KnownWords(byte_level, sentence_piece)
+        known = known_words(byte_level, sentence_piece)
         for batch in batches:
             for row, _, offsets in codes.chunks(batch.column("text")):
                 part = batch.slice(row, len(offsets) - 1)

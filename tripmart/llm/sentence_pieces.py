@@ -28,8 +28,8 @@ from tripmart.llm.tokens import tokenizer_file
 SPACE = "▁"
 """How vocabularies write a space."""
 
-KNOWN_WORDS = 600_000
-"""Words that a task remembers, about 250 bytes each; beyond that it starts afresh."""
+KNOWN_WORDS = 400_000
+"""A Python process remembers up to twice as many words, about 250 bytes each, and forgets those not met for longest."""
 
 _LATIN = "A-Za-zÀ-ɏḀ-ỿ"
 _WORD = re.compile(f"{SPACE}*[{_LATIN}]+|{SPACE}*[^{SPACE}{_LATIN}]+|{SPACE}+")
@@ -98,11 +98,15 @@ class KnownWords(dict):
 
     def __init__(self, model: str):
         self.pieces = pieces(model)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        found = np.array(self.pieces.encode_word(word), "<u4").tobytes()
+        found = self.older.get(word)
+        if found is None:
+            found = np.array(self.pieces.encode_word(word), "<u4").tobytes()
         if len(word) < 100:  # rarely met again if longer
             if len(self) >= KNOWN_WORDS:
+                self.older = self.copy()
                 self.clear()
             self[word] = found
         return found
@@ -112,6 +116,12 @@ class KnownWords(dict):
         return b"".join(map(self.__getitem__, _WORD.findall(SPACE + text.replace(" ", SPACE)))) if text else b""
 
 
+@lru_cache(maxsize=1)
+def known_words(model: str) -> KnownWords:
+    """What one Python process has learnt, for all its tasks: they share about half of their words."""
+    return KnownWords(model)
+
+
 def encode_documents(docs: DataFrame, model: str, begin: bool = True, end: bool = True) -> DataFrame:
     """Per document: (doc_id, ids), the ids as little-endian unsigned 32-bit integers in one binary value.
 
@@ -122,7 +132,7 @@ def encode_documents(docs: DataFrame, model: str, begin: bool = True, end: bool
     """
 
     def encode(batches):
-        library, known = SentencePieceProcessor(model_file=model), KnownWords(model)
+        library, known = SentencePieceProcessor(model_file=model), known_words(model)
         first, last = (np.array([i] * wanted, "<u4").tobytes() for i, wanted in ((library.bos_id(), begin), (library.eos_id(), end)))
         for batch in batches:
             for row, _, offsets in codes.chunks(batch.column("text")):
