@@ -26,7 +26,7 @@ from tripmart.llm.sentence_pieces import SPACE
 from tripmart.llm.tokens import tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 180_000
 """A Python process remembers up to twice as many words, about 450 bytes each, and forgets those not met for longest."""
 
 # Both tokenizers always end a token before a space that follows another character, between a
@@ -201,6 +201,7 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     kept = [name for name in aligned.columns if name != "links"]
 
     def rate(batches):
+        known_words.cache_clear()  # all texts are encoded; leave the memory to this step
         link, count, best = shared.value
         for batch in batches:
             links = batch.column("links")
