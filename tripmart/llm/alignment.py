@@ -26,7 +26,7 @@ from tripmart.llm.sentence_pieces import SPACE
 from tripmart.llm.tokens import tokenizer_file
 from tripmart.sources.workspace import new_work_dir
 
-KNOWN_WORDS = 180_000
+KNOWN_WORDS = 80_000
 """A Python process remembers up to twice as many words, about 450 bytes each, and forgets those not met for longest."""
 
 # Both tokenizers always end a token before a space that follows another character, between a
