@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 
 from tests.builders import feed_row, write_file
 from tripmart.feeds import GREEN, HVFHV, YELLOW, months_between
@@ -10,7 +11,9 @@ from tripmart.sources.files import discover
 from tripmart.sources.workspace import scratch_database
 from tripmart.streaming.file_ingest import ingest_available, read_ingested
 from tripmart.streaming.hourly_counts import hourly_counts, read_hourly_counts, update_hourly_counts
-from tripmart.streaming.run_status import _keyed_events, read_run_status, run_status, update_run_status
+from tripmart.streaming.run_status import (
+    _keyed_events, read_run_status, run_status, run_status_stream_job, update_run_status,
+)
 
 MONTHS = months_between("2023-01", "2023-03")
 
@@ -125,3 +128,18 @@ def test_run_status_counts_a_hot_event_once(spark, tmp_path):
         update_run_status(spark, folder, out, ck)
     got = [(r.run_id, r.events, r.errors, r.final_state) for r in read_run_status(spark, out).collect()]
     assert got == [(9, 2, 1, "FAILED")]
+
+
+def test_run_status_reads_a_file_or_a_folder_of_part_files(spark, tmp_path):
+    t = dt.datetime(2023, 9, 1, 7, 0, tzinfo=dt.timezone.utc)
+    schema = "event_id long, run_id long, ts timestamp, level string, event_type string, message string"
+    # made-up log events of four runs
+    rows = [(i, i % 4, t + dt.timedelta(minutes=i), "INFO", "update_progress", f"Update {i % 4} is RUNNING.") for i in range(12)]
+    log = spark.createDataFrame(rows, schema)
+    log.repartition(3).write.parquet(str(tmp_path / "parts" / "load_events.parquet"))
+    log.limit(5).write.parquet(str(tmp_path / "parts" / "other_events.parquet"))  # not part of the log
+    (tmp_path / "single").mkdir()
+    pq.write_table(log.toArrow(), tmp_path / "single" / "load_events.parquet")
+    for folder in ("parts", "single"):
+        found = run_status_stream_job(spark, str(tmp_path / folder)).collect()
+        assert sorted((r.run_id, r.events, r.final_state) for r in found) == [(i, 3, "RUNNING") for i in range(4)]

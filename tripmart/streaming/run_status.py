@@ -89,11 +89,9 @@ def update_run_status(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if any(c in file_glob for c in "*?["):
-        # a glob in the path also matches folders of part files named like the pattern
-        events = reader.parquet(f"{folder}/{file_glob}")
-    else:
-        events = reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # A glob in the path matches single files and folders of part files alike; braces make one of a plain name.
+    pattern = file_glob if any(c in file_glob for c in "*?[{") else f"{{{file_glob}}}"
+    events = reader.parquet(f"{folder}/{pattern}")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col("_first_seen") == F.col("_last_seen"))
