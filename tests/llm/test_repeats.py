@@ -105,6 +105,44 @@ def test_search_by_inverted_lists_counts_shared_elements():
             assert lists.search(i, least) == {j: n for j, n in shared.items() if n >= least}
 
 
+def test_search_counts_widely_held_elements():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    sets = [np.unique(np.concatenate([rng.choice(20, 15), rng.integers(20, 200, 8)])).astype(np.uint64) for _ in range(60)]
+    begins = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    lists = near_copies.InvertedLists(np.concatenate(sets), begins, wide=5)
+    assert 0 < lists.wide.sum() < len(lists.wide)
+    for i, one in enumerate(sets):
+        for least in {1, 2, len(one) // 2, len(one)}:
+            shared = {j: len(np.intersect1d(one, other)) for j, other in enumerate(sets) if j != i}
+            assert lists.search(i, least) == {j: n for j, n in shared.items() if n >= least}
+
+
+def test_a_large_group_of_near_copies_merges_short_lists_only(monkeypatch):
+    import numpy as np
+
+    # Made-up sets: 400 variants of one, a tenth to a third of each its own.
+    rng = np.random.default_rng(4)
+    sets = []
+    for i in range(400):
+        own = int(rng.integers(10, 34))
+        sets.append(np.concatenate([np.sort(rng.choice(100, 100 - own, replace=False)), 1000 * (i + 1) + np.arange(own)]).astype(np.uint64))
+    merge, merged = near_copies.heapq.merge, []
+    monkeypatch.setattr(near_copies.heapq, "merge", lambda *lists: merged.append(sum(map(len, lists))) or merge(*lists))
+    root = near_copies.group_links(np.concatenate(sets), np.arange(0, 40_001, 100))
+    assert merged and max(merged) <= 100
+    holds = np.zeros((400, 100))
+    for i, one in enumerate(sets):
+        holds[i, one[one < 100].astype(int)] = 1
+    shared = holds @ holds.T
+    near = 100 * shared >= 75 * (200 - shared)
+    label = np.arange(400)
+    for _ in range(400):
+        label = np.minimum(label, np.where(near, label, 400).min(axis=1))
+    assert root == label.tolist()
+
+
 def test_one_of_equal_texts_stays(spark):
     rows = rows_with_repeats(5)
     docs = documents(spark, rows)

@@ -7,6 +7,8 @@ passage does not make texts meet. Documents that meet are searched together.
 For each document in question, those that share enough shingles with it are
 found from inverted lists: short lists are merged with a heap, the longest are
 only probed for the documents that could still reach the count (DivideSkip).
+In a large group of near copies most lists name a large part of the group. These
+are probed for many documents at once, as a product of matrices.
 
 Where more documents meet than one task should hold, each is first compared
 with a few of them, the hubs. That connects most of a large group of near
@@ -52,6 +54,15 @@ HUBS = 8
 HUB_SHINGLES = 4_000_000
 """Shingles of all hubs together; every task holds them."""
 
+WIDE = 64
+"""Shorter inverted lists are never probed as a matrix."""
+
+WIDE_SHARE = 8
+"""A list is probed as a matrix if it names more than one in so many sets."""
+
+SEARCHED = 64
+"""Sets searched for at once."""
+
 GROUP_LIMIT = 200_000
 """Shingles held by more documents are dealt out by their first document without meeting in one task."""
 
@@ -143,7 +154,7 @@ def linked(shared: int, one: int, other: int, similarity: int) -> bool:
 class InvertedLists:
     """Finds the sets that share at least a given number of elements with one of them."""
 
-    def __init__(self, elements: np.ndarray, begins: np.ndarray):
+    def __init__(self, elements: np.ndarray, begins: np.ndarray, wide: int = WIDE):
         self.begins, self.size = begins, np.diff(begins)
         owner = np.repeat(np.arange(len(self.size)), self.size)
         self.element = np.unique(elements, return_inverse=True)[1]
@@ -151,23 +162,40 @@ class InvertedLists:
         self.owners = owner[order]
         self.heads = np.searchsorted(self.element[order], np.arange(int(self.element.max(initial=-1)) + 2))
         self.places = self.element[order].astype(np.int64) * len(self.size) + self.owners
-
-    def search(self, query: int, least: int) -> dict[int, int]:
-        """Sets that share ``least`` elements or more with set ``query``, and how many."""
+        self.wide = np.diff(self.heads) > max(wide, len(self.size) // WIDE_SHARE)
+        # Few elements are held so widely: the matrix has at most WIDE_SHARE cells for each element of each set.
+        self.holds = np.zeros((len(self.size), int(self.wide.sum())), np.float32)
+        inside = self.wide[self.element]
+        self.holds[owner[inside], (np.cumsum(self.wide) - 1)[self.element[inside]]] = 1
+
+    def shared_widely(self, queries: list[int]) -> np.ndarray:
+        """For each query, how many widely held elements every set shares with it."""
+        return (self.holds[queries] @ self.holds.T).astype(np.int64)
+
+    def search(self, query: int, least: int, widely: np.ndarray | None = None) -> dict[int, int]:
+        """Sets that share ``least`` elements or more with set ``query``, and how many.
+
+        ``widely`` is the query's row of :meth:`shared_widely`.
+        """
+        total = self.shared_widely([query])[0] if widely is None else widely.copy()
         element = self.element[self.begins[query] : self.begins[query + 1]]
+        needed = least - int(self.wide[element].sum())
+        element = element[~self.wide[element]]
         length = self.heads[element + 1] - self.heads[element]
         element = element[np.argsort(length, kind="stable")]
-        long = min(least - 1, int(least / (0.01 * log(int(length.max()) + 1) + 1)))
+        long = max(0, min(needed - 1, int(needed / (0.01 * log(int(length.max(initial=0)) + 1) + 1))))
         short, long_ones = element[: len(element) - long], element[len(element) - long :]
         lists = [self.owners[self.heads[e] : self.heads[e + 1]].tolist() for e in short]
-        counts = {owner: sum(1 for _ in same) for owner, same in groupby(heapq.merge(*lists))}
-        able = np.array([o for o, n in counts.items() if n >= least - long and o != query], np.int64)
-        if not len(able):
-            return {}
-        probes = long_ones.astype(np.int64)[:, None] * len(self.size) + able
-        at = np.minimum(np.searchsorted(self.places, probes), len(self.places) - 1)
-        total = (self.places[at] == probes).sum(axis=0) + [counts[o] for o in able.tolist()]
-        return {o: n for o, n in zip(able.tolist(), total.tolist()) if n >= least}
+        for owner, same in groupby(heapq.merge(*lists)):
+            total[owner] += sum(1 for _ in same)
+        total[query] = 0
+        able = np.flatnonzero(total >= least - long)
+        if long and len(able):
+            probes = long_ones.astype(np.int64)[:, None] * len(self.size) + able
+            at = np.minimum(np.searchsorted(self.places, probes), len(self.places) - 1)
+            total[able] += (self.places[at] == probes).sum(axis=0)
+            able = able[total[able] >= least]
+        return dict(zip(able.tolist(), total[able].tolist()))
 
 
 def group_links(elements: np.ndarray, begins: np.ndarray, similarity: int = SIMILARITY) -> list[int]:
@@ -209,13 +237,16 @@ def group_links(elements: np.ndarray, begins: np.ndarray, similarity: int = SIMI
         if len(members[find(0)]) < len(size):
             compare_with_all(i * len(size) // min(8, len(size)))
     largest = max(members, key=lambda r: len(members[r]))
-    for i in range(len(size)):
-        if asked[i] or find(i) == find(largest):
-            continue
-        asked[i] = True
-        for j, shared in lists.search(i, ceil(similarity * size[i] / 100)).items():
-            if linked(shared, size[i], size[j], similarity):
-                unite(i, j)
+    for first in range(0, len(size), SEARCHED):
+        outside = [i for i in range(first, min(first + SEARCHED, len(size))) if not asked[i] and find(i) != find(largest)]
+        for i, widely in zip(outside, lists.shared_widely(outside) if outside else ()):
+            if find(i) == find(largest):
+                continue
+            for j, shared in lists.search(i, ceil(similarity * size[i] / 100), widely).items():
+                if linked(shared, size[i], size[j], similarity):
+                    unite(i, j)
+                    if find(i) == find(largest):
+                        break
     return [find(i) for i in range(len(size))]
 
 
