@@ -4,10 +4,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -15,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, rows_with_repeats
 from tripmart.llm import alignment, infilling, sentence_pieces
-from tripmart.llm.tokens import tokenizer_file
+from tripmart.llm.tokens import PieceEncoder, tokenizer_file
 
 # Made-up fragments that meet in odd ways: marks, added tokens, spaces of several kinds, wide characters.
 FRAGMENTS = [
@@ -147,3 +149,15 @@ def test_jobs_cover_every_document(spark, data_dir):
     texts = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     restored = infilling.infilling_job(spark, root).select("doc_id", "restored_sha256")
     assert restored.exceptAll(texts).count() == 0
+
+
+def test_encoding_many_texts_takes_little_memory():
+    texts = pa.array(["a few words that stand in every text " * 100] * 2000)
+    encoder = PieceEncoder(tokenizer_file("word_bpe_49k.json"))
+    tracemalloc.start()
+    try:
+        assert len({ids.tobytes() for ids in encoder.encode(texts)}) == 1
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 100e6

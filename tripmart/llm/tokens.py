@@ -24,8 +24,6 @@ KNOWN_PIECES = 1_000_000
 
 LONG_PIECE = 512
 
-CHUNK = 4 << 20
-
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(65, 91), *range(97, 123)]] = True
 _PUNCTUATION = np.zeros(256, bool)
@@ -154,7 +152,7 @@ class PieceEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text."""
-        for _, data, offsets in codes.chunks(column, CHUNK):
+        for _, data, offsets in codes.chunks(column):
             odd = self._whole(data)
             flat, bounds = self._encode_chunk(data, offsets)
             for i in range(len(offsets) - 1):
