@@ -3,6 +3,7 @@
 import io
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -32,6 +33,26 @@ def test_texts_without_letters_have_no_language(spark):
     assert languages.keep_identified(docs, model).columns == docs.columns
 
 
+def test_scoring_many_texts_takes_little_memory():
+    texts = pa.array(["a few words that stand in every text " * 100] * 1000)
+    columns = [np.zeros(languages.FEATURES, np.float32), np.ones(languages.FEATURES, np.float32)]
+    tracemalloc.start()
+    try:
+        assert set(languages._score(texts, ["en", "fr"], columns)[0]) == {"fr"}
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 25e6
+
+
+def test_known_languages_keep_rows_of_large_batches(spark):
+    # Made-up texts: every third has no letter.
+    model = languages.train(spark.createDataFrame([(1, "the cat", "en"), (2, "le chat", "fr")], "doc_id long, text string, lang string"))
+    rows = [(i, (None, "the cat", "le chat")[i % 3]) for i in range(2500)]
+    kept = languages.keep_identified(documents(spark, rows).coalesce(1), model)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [i for i in range(2500) if i % 3]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     rng = random.Random(1)

@@ -16,12 +16,19 @@ TRAINING_ROWS = 5_000
 
 FEATURES = 1 << 16
 UNKNOWN = "und"
+
+CHUNK = 1 << 18
+"""Bytes of text handled together. Each takes some fifty bytes of memory, much of which stays with the Python process."""
+
+ROWS_OUT = 1_000
+"""Rows that are looked at, and passed on, together."""
+
 _LETTER = re.compile(r"[^\W\d_]")
 
 
 def _features(column: pa.Array):
     """(first row, n-gram hashes by length of n-gram, first character of each text) of each chunk of texts."""
-    for first, data, offsets in codes.chunks(column):
+    for first, data, offsets in codes.chunks(column, CHUNK):
         data = codes.LOWER[data]
         begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
         char = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
@@ -122,8 +129,10 @@ def keep_identified(docs: DataFrame, model: tuple[list[str], np.ndarray], least:
 
     def keep(batches):
         for batch in batches:
-            best, probability = _score(batch.column("text").fill_null(""), langs, shared.value)
-            yield batch.filter(pa.array([b != UNKNOWN and p >= least for b, p in zip(best, probability)], pa.bool_()))
+            for first in range(0, batch.num_rows, ROWS_OUT):
+                part = batch.slice(first, ROWS_OUT)
+                best, probability = _score(part.column("text").fill_null(""), langs, shared.value)
+                yield part.filter(pa.array([b != UNKNOWN and p >= least for b, p in zip(best, probability)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
