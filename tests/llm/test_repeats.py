@@ -3,13 +3,16 @@
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, rows_with_repeats
 from tests.support import check_against_sql
-from tripmart.llm import benchmark_leaks, byte_repeats, exact_copies, near_copies, passages
+from tripmart.llm import benchmark_leaks, byte_repeats, exact_copies, exchange, near_copies, passages
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -187,3 +190,34 @@ def test_benchmark_windows_are_found_and_removed(spark):
     cut = benchmark_leaks.remove_leaked_spans(docs, benchmark, window=4)
     assert cut.columns == docs.columns
     assert dict(cut.select("doc_id", "text").collect())[5] == ""
+
+
+def _most_memory(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_shingles_of_many_texts_take_little_memory_at_once():
+    texts = pa.array([" ".join(f"w{i * k % 9973}" for k in range(1000)) for i in range(1, 201)])
+    assert texts.nbytes > 1_000_000
+
+    def code_all():
+        for _ in near_copies._shingle_sets(texts, 5):
+            pass
+
+    assert _most_memory(code_all) < 20 * texts.nbytes
+
+
+def test_entries_are_joined_one_column_at_a_time():
+    many, parts = 50_000, 10
+
+    def join():
+        found = [(np.full(many, i, np.uint64), np.arange(many), np.arange(many)) for i in range(parts)]
+        key, doc, place = exchange.joined(found)
+        assert len(key) == len(doc) == len(place) == many * parts and key[-1] == parts - 1
+
+    assert _most_memory(join) < 5 * 8 * many * parts  # three columns, and less than two more

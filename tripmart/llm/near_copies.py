@@ -63,6 +63,12 @@ WIDE_SHARE = 8
 SEARCHED = 64
 """Sets searched for at once."""
 
+CHUNK = 1 << 18
+"""Bytes of text whose shingles are coded together. Each takes some forty bytes of memory."""
+
+SENT = 1 << 22
+"""Bytes of shingle sets sent on together."""
+
 GROUP_LIMIT = 200_000
 """Shingles held by more documents are dealt out by their first document without meeting in one task."""
 
@@ -82,7 +88,7 @@ def _shingle_sets(column: pa.Array, shingle: int, common: np.ndarray = NONE):
 
     A text's codes ascend, first those that are not in ``common``, then those that are.
     """
-    for first, data, offsets in codes.chunks(column):
+    for first, data, offsets in codes.chunks(column, CHUNK):
         word, bounds = codes.words(codes.LOWER[data], offsets)
         gram = codes.grams(word, shingle)
         start = np.flatnonzero(codes.windows(bounds, shingle, len(gram)))
@@ -267,17 +273,17 @@ def _meeting_points(marked: DataFrame, shingle: int, similarity: int, hot: dict[
                 # A similar text may be smaller, and have fewer to spare.
                 enough = np.repeat(count >= _spare(np.diff(begins) * similarity // 100), count)
                 at = np.minimum(mine + np.repeat(begins[:-1], count), len(gram) - 1)[enough]
-                found.append((gram[at], np.repeat(ids[first : first + rows], count)[enough], at))
+                found.append((gram[at], np.repeat(ids[first : first + rows], count)[enough], at[:0]))  # places are not needed
             key, doc, _ = exchange.joined(found)
+            known, first_doc = np.zeros(len(key), bool), np.zeros(len(key), np.int64)
+            home = (key % np.uint64(buckets)).astype(np.int32)
             if len(hot_keys):
                 at = np.minimum(np.searchsorted(hot_keys, key), len(hot_keys) - 1)
                 known = hot_keys[at] == key
-            else:
-                at, known = np.zeros(len(key), np.int64), np.zeros(len(key), bool)
-            first_doc = np.where(known, hot_first[at] if len(hot_keys) else 0, 0)
-            home = np.where(known, exchange.spread(doc), key) % np.uint64(buckets)
+                first_doc[known] = hot_first[at[known]]
+                home[known] = exchange.spread(doc[known]) % np.uint64(buckets)
             if len(key):
-                yield exchange.pack(home.astype(np.int32), buckets, key=key, doc=doc, known=known, first=first_doc)
+                yield exchange.pack(home, buckets, key=key, doc=doc, known=known, first=first_doc)
 
     def answer(batches):
         x = exchange.unpack(batches, key="u8", doc="i8", known="?", first="i8")
@@ -442,7 +448,7 @@ def _links(single: DataFrame, cells: DataFrame, shingle: int, similarity: int, b
                     for k in range(edges[first + i], edges[first + i + 1]):
                         out.append((home[k], places[k], ids[first + i], content))
                         held += len(content)
-                        if held > 2**24:
+                        if held > SENT:
                             yield packed(out)
                             out, held = [], 0
             if out:
